@@ -397,3 +397,15 @@ SELECT CAST(CASE WHEN trip_distance < 0 THEN -1 WHEN trip_distance >= 50 THEN 50
                  ELSE floor(trip_distance) END AS INTEGER) AS bucket, count(*) AS trips
 FROM zone_trips WHERE trip_distance IS NOT NULL GROUP BY 1
 """
+
+HOURLY_TRIP_COUNTS_SQL = """
+SELECT date_trunc('hour', tpep_pickup_datetime) AS window_start,
+       date_trunc('hour', tpep_pickup_datetime) + INTERVAL 1 HOUR AS window_end, count(*) AS trips
+FROM zone_trips GROUP BY 1, 2
+"""
+
+ROWS_PER_PICKUP_MONTH_SQL = """
+SELECT CAST(year(tpep_pickup_datetime) AS INTEGER) AS pickup_year,
+       CAST(month(tpep_pickup_datetime) AS INTEGER) AS pickup_month, count(*) AS rows
+FROM zone_trips GROUP BY 1, 2
+"""
