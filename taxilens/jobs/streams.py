@@ -20,10 +20,10 @@ def _base(spark: SparkSession, name: str, data_dir: str, out_dir: str | None) ->
     return (out_dir or work_path(spark, "streams", keyed_name(name, data_dir))).rstrip("/")
 
 
-def stream_ingest_zone_trips(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_ingest_zone_trips(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int = 64) -> DataFrame:
     """Append the 2024 trips to a Parquet table as a stream; return the table."""
     base = _base(spark, "stream_ingest_zone_trips", data_dir, out_dir)
-    trips = streaming.read_stream(spark, data_dir, "zone_trips")
+    trips = streaming.read_stream(spark, data_dir, "zone_trips", max_files_per_trigger)
     streaming.ingest_zone_trips(trips, f"{base}/table", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/table").select(*ZONE_TRIP_COLUMNS)
 
@@ -33,42 +33,45 @@ def _maintained(spark: SparkSession, base: str, aggregate: DataFrame) -> DataFra
     return spark.read.parquet(f"{base}/result")
 
 
-def stream_hourly_trip_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_hourly_trip_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int = 64) -> DataFrame:
     """Trips per one-hour pickup window, maintained over the streamed 2024 trips."""
     base = _base(spark, "stream_hourly_trip_counts", data_dir, out_dir)
-    trips = streaming.read_stream(spark, data_dir, "zone_trips")
+    trips = streaming.read_stream(spark, data_dir, "zone_trips", max_files_per_trigger)
     return _maintained(spark, base, streaming.hourly_trip_counts(trips))
 
 
-def stream_night_trips_per_vendor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_night_trips_per_vendor(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int = 64) -> DataFrame:
     """Night trips per vendor, maintained over the streamed 2024 trips."""
     base = _base(spark, "stream_night_trips_per_vendor", data_dir, out_dir)
-    trips = streaming.read_stream(spark, data_dir, "zone_trips")
+    trips = streaming.read_stream(spark, data_dir, "zone_trips", max_files_per_trigger)
     return _maintained(spark, base, streaming.night_trips_per_vendor(trips))
 
 
 def stream_revenue_by_pickup_borough(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None,
+    max_files_per_trigger: int = 64,
 ) -> DataFrame:
     """Money totals per pickup borough, maintained over the streamed 2024 trips."""
     base = _base(spark, "stream_revenue_by_pickup_borough", data_dir, out_dir)
-    trips = streaming.read_stream(spark, data_dir, "zone_trips")
+    trips = streaming.read_stream(spark, data_dir, "zone_trips", max_files_per_trigger)
     zones = read_table(spark, data_dir, "zones")
     result = _maintained(spark, base, streaming.revenue_by_pickup_borough(trips, zones))
     return result.orderBy(F.col("Total_Revenue").desc_nulls_last(), F.col("Borough").asc_nulls_last())
 
 
 def stream_hourly_pickup_centroid_lines(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None,
+    max_files_per_trigger: int = 64,
 ) -> DataFrame:
     """Hourly pickup centroid, maintained over the raw 2015 lines read as a stream."""
     base = _base(spark, "stream_hourly_pickup_centroid_lines", data_dir, out_dir)
-    lines = streaming.read_stream(spark, data_dir, "geo_trip_lines")
+    lines = streaming.read_stream(spark, data_dir, "geo_trip_lines", max_files_per_trigger)
     return _maintained(spark, base, streaming.hourly_pickup_centroid_lines(lines)).orderBy("hour")
 
 
 def stream_quarantine_zone_trips(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None,
+    max_files_per_trigger: int = 64,
 ) -> DataFrame:
     """Route streamed 2024 trips to clean and quarantine tables; return rows per outcome.
 
@@ -77,7 +80,7 @@ def stream_quarantine_zone_trips(
     ``reasons``).  Both outcomes are always reported.
     """
     base = _base(spark, "stream_quarantine_zone_trips", data_dir, out_dir)
-    trips = streaming.read_stream(spark, data_dir, "zone_trips")
+    trips = streaming.read_stream(spark, data_dir, "zone_trips", max_files_per_trigger)
     zones = read_table(spark, data_dir, "zones")
     routed = streaming.route_zone_trips(trips, zones)
     streaming.append_to_table(routed, f"{base}/table", f"{base}/checkpoint", ["outcome"])
