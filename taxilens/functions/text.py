@@ -25,12 +25,11 @@ STRICT_TIME_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9
 LENIENT_TIME_PATTERN = (
     r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([ T][0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}(\.[0-9]+)?)?$"
 )
-# Whitespace around a field.
-_EDGE_SPACE = r"^\s+|\s+$"
 
 
 def _stripped(c: Column) -> Column:
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    """The text without surrounding spaces."""
+    return F.trim(c)
 
 
 def is_decimal_text(c: Column, allow_special: bool = True) -> Column:
@@ -81,12 +80,15 @@ def strict_time(c: Column) -> Column:
     separators or fractions.  The result is ``timestamp_ntz``.
     """
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, STRICT_TIME_PATTERN, i).try_cast("int")
-
-    year, month, day, hour, minute, second = (part(i) for i in range(1, 7))
-    valid = c.rlike(STRICT_TIME_PATTERN) & (hour <= 23) & (minute <= 59) & (second <= 59)
-    return F.when(valid, F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
+    # Once the shape is confirmed, the six fields are the pieces between
+    # the separators.
+    parts = F.split(c, "[- :]", 6)
+    year, month, day, hour, minute, second = (parts[i].try_cast("int") for i in range(6))
+    in_range = (hour <= 23) & (minute <= 59) & (second <= 59)
+    return F.when(
+        c.rlike(STRICT_TIME_PATTERN) & in_range,
+        F.try_make_timestamp_ntz(year, month, day, hour, minute, second),
+    )
 
 
 def lenient_time(c: Column) -> Column:

@@ -9,6 +9,7 @@ large share of all trips causes no skew.
 
 from __future__ import annotations
 
+import weakref
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -20,13 +21,26 @@ from taxilens.functions.text import int_from_text
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``dim`` with a broadcast hint if it holds at most ``max_rows`` rows.
+# Outcome of the size check per lookup DataFrame, so that joining one lookup
+# several times (both ends of a trip) checks it once.
+_checked: weakref.WeakKeyDictionary[DataFrame, dict[int, bool]] = weakref.WeakKeyDictionary()
+
+
+def fits_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether ``dim`` holds at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows of ``dim``.
+    Reads at most ``max_rows + 1`` rows of ``dim``; the answer is remembered
+    for the same DataFrame object.
     """
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
+    known = _checked.setdefault(dim, {})
+    if max_rows not in known:
+        known[max_rows] = dim.limit(max_rows + 1).count() <= max_rows
+    return known[max_rows]
+
+
+def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``dim`` with a broadcast hint if it holds at most ``max_rows`` rows."""
+    return F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
 
 
 def lookup_join(
@@ -48,7 +62,8 @@ def lookup_join(
     side = dim.select(
         F.col(dim_key).alias(key), *(F.col(src).alias(out) for out, src in columns.items())
     )
-    side = bounded_broadcast(side, max_broadcast_rows)
+    if fits_broadcast(dim, max_broadcast_rows):
+        side = F.broadcast(side)
     return fact.join(side, F.col(fact_key) == F.col(key), how).drop(key)
 
 
@@ -89,6 +104,8 @@ def lookup_join_text_key(
     (rather than failing the query under ANSI mode).
     """
     typed = dim.withColumn(dim_key, int_from_text(F.col(dim_key), "bigint"))
+    if fits_broadcast(dim):
+        _checked.setdefault(typed, {})[BROADCAST_ROW_LIMIT] = True
     return lookup_join(fact, typed, fact_key, dim_key, columns, how)
 
 
@@ -102,7 +119,9 @@ def known_key_flag(
     """
     key = f"__{flag}_key"
     keys = dim.select(F.col(dim_key).alias(key)).where(F.col(key).isNotNull()).distinct()
-    keys = bounded_broadcast(keys.withColumn(flag, F.lit(True)))
+    keys = keys.withColumn(flag, F.lit(True))
+    if fits_broadcast(dim):
+        keys = F.broadcast(keys)
     joined = fact.join(keys, F.col(fact_key) == F.col(key), "left").drop(key)
     return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
@@ -110,7 +129,9 @@ def known_key_flag(
 def semi_join_known(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str) -> DataFrame:
     """Keep fact rows whose key occurs in the dimension (no columns added)."""
     keys = dim.select(F.col(dim_key).alias("__semi_key"))
-    return fact.join(bounded_broadcast(keys), F.col(fact_key) == F.col("__semi_key"), "left_semi")
+    if fits_broadcast(dim):
+        keys = F.broadcast(keys)
+    return fact.join(keys, F.col(fact_key) == F.col("__semi_key"), "left_semi")
 
 
 def equal_strings(a: Column, b: Column) -> Column:

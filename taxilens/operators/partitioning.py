@@ -1,0 +1,19 @@
+"""Task layout helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread ``df`` over all task slots when it arrives in fewer partitions.
+
+    A table stored as one file with one row group is read by one task, so
+    per-row parsing of it would use one core.  Inputs that already arrive in
+    at least as many partitions as the session has task slots (any large
+    table) are returned unchanged, without a shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)

@@ -107,17 +107,22 @@ def parse_pickup_fields_from_lines(lines: DataFrame, header: str = GEO_TRIP_HEAD
     and 6 are numbers; other lines are dropped.  Zero coordinates stay.
     """
     fields = F.split(F.col("value"), ",", -1)
-    parsed = (
+    f = F.col("f")
+    parsed = F.struct(
+        strict_time(F.get(f, LINE_TIME_FIELD)).alias(PICKUP),
+        decimal_from_text(F.get(f, LINE_LON_FIELD)).alias(PU_LON),
+        decimal_from_text(F.get(f, LINE_LAT_FIELD)).alias(PU_LAT),
+    )
+    # The parsed fields come out of a one-row generator, so the NULL test
+    # below stays after the parse instead of being pushed under it (which
+    # would split and parse every line twice).
+    typed = (
         drop_header_lines(lines, header)
         .select(fields.alias("f"))
         .where(F.size("f") >= LINE_MIN_FIELDS)
-        .select(
-            strict_time(F.get(F.col("f"), LINE_TIME_FIELD)).alias(PICKUP),
-            decimal_from_text(F.get(F.col("f"), LINE_LON_FIELD)).alias(PU_LON),
-            decimal_from_text(F.get(F.col("f"), LINE_LAT_FIELD)).alias(PU_LAT),
-        )
+        .select(F.inline(F.array(parsed)))
     )
-    return parsed.where(F.col(PICKUP).isNotNull() & F.col(PU_LON).isNotNull() & F.col(PU_LAT).isNotNull())
+    return typed.where(F.col(PICKUP).isNotNull() & F.col(PU_LON).isNotNull() & F.col(PU_LAT).isNotNull())
 
 
 def hourly_pickup_centroid_lines(lines: DataFrame, header: str = GEO_TRIP_HEADER) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxilens.functions.text import DECIMAL_PATTERN, INTEGER_PATTERN
+from taxilens.operators.partitioning import spread_small_input
 from taxilens.sources.tables import read_csv_inferred, write_parquet
 
 # Candidate column types, narrowest first; a column takes the first one that
@@ -86,38 +87,45 @@ def split_csv_lines(lines: DataFrame, names: list[str], header: str, column: str
     return parsed.select(*(F.col(f"r.c{i}").alias(n) for i, n in enumerate(names)))
 
 
-def _fits(c: Column, dtype: str) -> Column:
-    stripped = F.regexp_replace(c, r"^\s+|\s+$", "")
-    if dtype in ("int", "bigint"):
-        return c.rlike(INTEGER_PATTERN) & c.try_cast(dtype).isNotNull()
-    if dtype == "double":
-        return stripped.rlike(DECIMAL_PATTERN) | (stripped == F.lit("NaN"))
-    return c.rlike(INFERRED_TIME_PATTERN) & c.try_cast("timestamp_ntz").isNotNull()
+def _narrowest_kind(c: Column) -> Column:
+    """Index in :data:`TYPE_ORDER` of the narrowest type the value parses as.
+
+    ``len(TYPE_ORDER)`` when it parses as none of them; NULL for NULL.
+    """
+    stripped = F.trim(c)
+    integer = c.rlike(INTEGER_PATTERN)
+    return (
+        F.when(c.isNull(), F.lit(None))
+        .when(integer & c.try_cast("int").isNotNull(), F.lit(0))
+        .when(integer & c.try_cast("bigint").isNotNull(), F.lit(1))
+        .when(stripped.rlike(DECIMAL_PATTERN) | (stripped == F.lit("NaN")), F.lit(2))
+        .when(c.rlike(INFERRED_TIME_PATTERN) & c.try_cast("timestamp_ntz").isNotNull(), F.lit(3))
+        .otherwise(F.lit(len(TYPE_ORDER)))
+    )
 
 
 def infer_types(df: DataFrame) -> dict[str, str]:
     """The narrowest type every non-NULL value of each string column parses as.
 
-    Evaluated as one aggregate over the table (partial in every task); only
-    one row of flags per column reaches the driver.
+    Each value gets the index of its own narrowest type; numbers widen
+    (int, bigint, double), so a column's type is the largest index, unless
+    it mixes numbers with times or holds other text, which makes it a
+    string.  Evaluated as one aggregate over the table (partial in every
+    task); two small numbers per column reach the driver.
     """
-    flags = []
-    for name in df.columns:
-        c = F.col(name)
-        flags.append(F.count(c).alias(f"{name}__n"))
-        for dtype in TYPE_ORDER:
-            ok = F.when(c.isNull(), F.lit(True)).otherwise(_fits(c, dtype))
-            flags.append(F.bool_and(ok).alias(f"{name}__{dtype}"))
-    row = df.agg(*flags).first()
+    aggs = []
+    for i, name in enumerate(df.columns):
+        kind = _narrowest_kind(F.col(f"`{name}`"))
+        aggs += [F.min(kind).alias(f"lo{i}"), F.max(kind).alias(f"hi{i}")]
+    row = df.agg(*aggs).first()
+    time_kind = TYPE_ORDER.index("timestamp_ntz")
     types = {}
-    for name in df.columns:
-        chosen = "string"
-        if row[f"{name}__n"]:
-            for dtype in TYPE_ORDER:
-                if row[f"{name}__{dtype}"]:
-                    chosen = dtype
-                    break
-        types[name] = chosen
+    for i, name in enumerate(df.columns):
+        lo, hi = row[f"lo{i}"], row[f"hi{i}"]
+        if hi is None or hi >= len(TYPE_ORDER) or (hi == time_kind and lo < time_kind):
+            types[name] = "string"
+        else:
+            types[name] = TYPE_ORDER[hi]
     return types
 
 
@@ -128,7 +136,7 @@ def apply_types(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
         dtype = types[name]
         c = F.col(name)
         if dtype == "double":
-            stripped = F.regexp_replace(c, r"^\s+|\s+$", "")
+            stripped = F.trim(c)
             c = F.when(stripped == F.lit("NaN"), F.lit(float("nan"))).otherwise(stripped.try_cast("double"))
         elif dtype != "string":
             c = c.try_cast(dtype)
@@ -162,7 +170,7 @@ def convert_lines_to_parquet(lines: DataFrame, out_path: str, column: str = "val
     if header is None:
         raise ValueError("the table of lines is empty; there is no header")
     columns = header_names(header)
-    fields = split_csv_lines(lines, columns, header, column)
+    fields = split_csv_lines(spread_small_input(lines), columns, header, column)
     typed = apply_types(fields, infer_types(fields))
     write_parquet(typed, out_path)
     return column_profile(lines.sparkSession.read.parquet(out_path))
