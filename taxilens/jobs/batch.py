@@ -238,3 +238,8 @@ def duplicate_trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_trip_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.zone_trip_quality_report(_zone_trips(spark, data_dir), _zones(spark, data_dir))
+
+
+def intra_borough_trips_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips within one borough, computed through SQL over views named trips and zones."""
+    return zones.intra_borough_trips_sql(spark, _zone_trips(spark, data_dir), _zones(spark, data_dir))

@@ -70,6 +70,7 @@ CASES = {
     "validate_trip_text": (outputs.validate_trip_text, coordinates.VALIDATE_TRIP_TEXT_SQL),
     "partition_trips_by_month": (outputs.partition_trips_by_month, calendar.ROWS_PER_PICKUP_MONTH_SQL),
     "trip_report_suite": (outputs.trip_report_suite, outputs.TRIP_REPORT_SUITE_SQL),
+    "intra_borough_trips_sql": (batch.intra_borough_trips_sql, zones.INTRA_BOROUGH_TRIPS_SQL),
 }
 
 
