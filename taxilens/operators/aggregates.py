@@ -118,19 +118,44 @@ def exact_quantiles(
 ) -> DataFrame:
     """Exact quantiles per group with linear interpolation.
 
-    The q-quantile of n sorted values is the value at one-based position
-    ``1 + q(n - 1)``, interpolated between neighbours.  Spark's
-    ``percentile`` aggregate keeps one count per distinct value, merged
-    across tasks, so memory grows with the number of distinct values in a
-    group rather than its row count.
+    The q-quantile of n sorted values is the value at zero-based position
+    ``q(n - 1)``, interpolated linearly between its two neighbours.
+
+    Rows are first counted per (group, distinct value), which shuffles by
+    both and is partially aggregated, so a group holding a large share of
+    all rows is spread over many tasks.  Only the distinct values of a group
+    then meet in one task, where a running count gives each value its range
+    of positions; the value at position ``k`` is the largest value whose
+    range starts at or before ``k``.
     """
-    qs = list(quantiles.values())
-    aggs = [F.percentile(F.col(value), qs).alias("__q")]
+    grouped = df.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).alias("__v")).agg(
+        F.count(F.lit(1)).alias("__c")
+    )
+    key_names = grouped.columns[: len(keys)]
+    running = Window.partitionBy(*key_names).orderBy("__v").rowsBetween(Window.unboundedPreceding, 0)
+    ranged = grouped.select(
+        *key_names,
+        "__v",
+        (F.sum("__c").over(running) - F.col("__c")).alias("__start"),
+        F.sum("__c").over(Window.partitionBy(*key_names)).alias("__n"),
+    )
+    aggs = [F.max("__n").alias("__n")]
+    for i, q in enumerate(quantiles.values()):
+        position = F.lit(q) * (F.col("__n") - 1)
+        below = F.floor(position)
+        aggs += [
+            F.max(F.when(F.col("__start") <= below, F.col("__v"))).alias(f"__lo{i}"),
+            F.max(F.when(F.col("__start") <= below + 1, F.col("__v"))).alias(f"__hi{i}"),
+            F.max(position - below).alias(f"__f{i}"),
+        ]
+    per_group = ranged.groupBy(*key_names).agg(*aggs)
+    out = [*key_names]
     if count_name:
-        aggs.insert(0, F.count(F.col(value)).alias(count_name))
-    out = df.where(F.col(value).isNotNull()).groupBy(*keys).agg(*aggs)
-    keep = [c for c in out.columns if c != "__q"]
-    return out.select(*keep, *(F.col("__q")[i].alias(name) for i, name in enumerate(quantiles)))
+        out.append(F.col("__n").alias(count_name))
+    for i, name in enumerate(quantiles):
+        lo, hi, frac = F.col(f"__lo{i}"), F.col(f"__hi{i}"), F.col(f"__f{i}")
+        out.append(F.when(frac == 0, lo).otherwise(lo + frac * (hi - lo)).alias(name))
+    return per_group.select(*out)
 
 
 def approx_quantiles(

@@ -6,16 +6,22 @@ an aggregate by destination, all distributed.  Dangling nodes spread their
 rank evenly over all nodes; that mass is restored with a one-row aggregate
 joined back by broadcast, so no dangling edges are materialised.  Several
 steps are chained into one Spark job and the result is cut from its lineage
-with ``checkpoint()`` into the session's checkpoint folder; only one number
-per block of steps (the size of the last step) reaches the driver.
+by writing it as a Parquet table in the session's shared folder and reading
+it back.  (A checkpoint would keep the plan's size estimate, which Catalyst
+multiplies at every join, so the estimate would grow without bound from one
+block to the next; a table read back carries its true size.)  Only one
+number per block of steps (the size of the last step) reaches the driver.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxilens.operators.lookups import BROADCAST_ROW_LIMIT
+from taxilens.session import work_path
 
 
 def _step(
@@ -48,9 +54,9 @@ def pagerank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-7,
+    tolerance: float = 5e-7,
     max_steps: int = 1000,
-    steps_per_job: int = 10,
+    steps_per_job: int = 5,
 ) -> DataFrame:
     """Ranks ``(id, pagerank)`` summing to 1.
 
@@ -61,6 +67,13 @@ def pagerank(
     ``tolerance`` times the smallest rank, which bounds every rank's
     relative error by ``tolerance``.
     """
+    spark = nodes.sparkSession
+    run = work_path(spark, "pagerank", uuid.uuid4().hex)
+
+    def materialise(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{run}/{name}")
+        return spark.read.parquet(f"{run}/{name}")
+
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("id"), F.lit(0.0).alias("pagerank"))
@@ -69,13 +82,13 @@ def pagerank(
         # Each step then reads its input twice; materialise every step.
         steps_per_job = 1
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("total"))
-    transitions = (
+    transitions = materialise(
         edges.join(out_weight, "src")
         .where(F.col("total") > 0)
-        .select("src", "dst", (F.col("weight") / F.col("total")).alias("p"))
-        .checkpoint()
+        .select("src", "dst", (F.col("weight") / F.col("total")).alias("p")),
+        "transitions",
     )
-    node_ids = nodes.select("id").distinct().checkpoint()
+    node_ids = materialise(nodes.select("id").distinct(), "nodes")
     ranks = node_ids.select("id", F.lit(1.0 / n).alias("rank"))
     done = 0
     while done < max_steps:
@@ -84,10 +97,11 @@ def pagerank(
             previous = _step(previous, transitions, node_ids, n, damping, small)
         current = _step(previous, transitions, node_ids, n, damping, small)
         done += steps_per_job
-        block = (
-            current.join(previous.withColumnRenamed("rank", "before"), "id")
-            .select("id", "rank", F.abs(F.col("rank") - F.col("before")).alias("delta"))
-            .checkpoint()
+        block = materialise(
+            current.join(previous.withColumnRenamed("rank", "before"), "id").select(
+                "id", "rank", F.abs(F.col("rank") - F.col("before")).alias("delta")
+            ),
+            f"step-{done}",
         )
         stats = block.agg(F.sum("delta").alias("step"), F.min("rank").alias("smallest")).first()
         ranks = block.select("id", "rank")

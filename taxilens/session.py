@@ -14,6 +14,8 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
+from taxilens import __version__
+
 _WORK_DIR_KEY = "taxilens.work.dir"
 
 
@@ -80,10 +82,12 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 
 
 def keyed_name(name: str, *keys: str) -> str:
-    """``name`` suffixed with a short digest of ``keys``.
+    """``name`` suffixed with a short digest of ``keys`` and the library version.
 
-    Streaming progress is kept per job and per input, so that rerunning a
-    job on the same input resumes it while another input starts afresh.
+    Streaming progress and job output are kept per job, per input and per
+    library version, so that rerunning a job on the same input resumes it,
+    while another input, or a version that may keep different state, starts
+    afresh.
     """
-    digest = hashlib.sha1("\0".join(keys).encode()).hexdigest()[:12]
+    digest = hashlib.sha1("\0".join((__version__, *keys)).encode()).hexdigest()[:12]
     return f"{name}-{digest}"

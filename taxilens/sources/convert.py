@@ -55,14 +55,18 @@ def csv_to_parquet(spark: SparkSession, inputs: Mapping[str, str], out_dir: str)
 def first_line(lines: DataFrame, column: str = "value") -> str | None:
     """The first line of a Parquet table of lines stored in file order.
 
-    Uses the row position Spark records for each Parquet row, so the answer
-    does not depend on how the scan is split into tasks.  Only one line
-    reaches the driver.
+    Reads only the first file of the table (by path) and takes its row at
+    position 0, using the row position Spark records for each Parquet row,
+    so the answer does not depend on how the scan is split into tasks.
+    Only one line reaches the driver.
     """
+    files = sorted(lines.inputFiles())
+    if not files:
+        return None
+    first_file = lines.sparkSession.read.parquet(files[0])
     first = (
-        lines.select(column, "_metadata.file_path", "_metadata.row_index")
+        first_file.select(column, "_metadata.row_index")
         .where(F.col("row_index") == 0)
-        .orderBy("file_path")
         .limit(1)
         .collect()
     )
