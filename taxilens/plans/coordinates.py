@@ -21,13 +21,20 @@ from taxilens.functions.text import (
 from taxilens.functions.time import duration_minutes, hour_start
 from taxilens.operators.aggregates import mean_by, sort_by_key, sum_count_mean_by, top_row_per_group
 from taxilens.operators.filters import drop_header_lines as _drop_header
-from taxilens.operators.filters import filter_nonzero_coords, filter_text_sentinel
+from taxilens.operators.columns import cast_columns
+from taxilens.operators.filters import (
+    filter_nonzero_coords,
+    filter_text_sentinel,
+    filter_valid_trips,
+    records_from_lines,
+)
 from taxilens.schemas import (
     GEO_DOUBLE_COLUMNS,
     GEO_INT_COLUMNS,
     GEO_TIME_COLUMNS,
     GEO_TRIP_COLUMNS,
     GEO_TRIP_HEADER,
+    GEO_TRIP_TYPES,
 )
 
 PICKUP = "tpep_pickup_datetime"
@@ -106,23 +113,12 @@ def parse_pickup_fields_from_lines(lines: DataFrame, header: str = GEO_TRIP_HEAD
     when it has at least seven fields, field 1 is a strict time and fields 5
     and 6 are numbers; other lines are dropped.  Zero coordinates stay.
     """
-    fields = F.split(F.col("value"), ",", -1)
-    f = F.col("f")
-    parsed = F.struct(
-        strict_time(F.get(f, LINE_TIME_FIELD)).alias(PICKUP),
-        decimal_from_text(F.get(f, LINE_LON_FIELD)).alias(PU_LON),
-        decimal_from_text(F.get(f, LINE_LAT_FIELD)).alias(PU_LAT),
-    )
-    # The parsed fields come out of a one-row generator, so the NULL test
-    # below stays after the parse instead of being pushed under it (which
-    # would split and parse every line twice).
-    typed = (
-        drop_header_lines(lines, header)
-        .select(fields.alias("f"))
-        .where(F.size("f") >= LINE_MIN_FIELDS)
-        .select(F.inline(F.array(parsed)))
-    )
-    return typed.where(F.col(PICKUP).isNotNull() & F.col(PU_LON).isNotNull() & F.col(PU_LAT).isNotNull())
+    fields = {
+        PICKUP: (LINE_TIME_FIELD, "strict_timestamp"),
+        PU_LON: (LINE_LON_FIELD, "double"),
+        PU_LAT: (LINE_LAT_FIELD, "double"),
+    }
+    return records_from_lines(drop_header_lines(lines, header), fields)
 
 
 def hourly_pickup_centroid_lines(lines: DataFrame, header: str = GEO_TRIP_HEADER) -> DataFrame:
@@ -157,16 +153,8 @@ def trip_duration_and_distance(trips: DataFrame) -> DataFrame:
 
 
 def _longest(trips: DataFrame) -> DataFrame:
-    # The distance is NULL exactly when a coordinate is NULL, so the test is
-    # made on the coordinates and the distance is computed only once.
-    located = trips.where(
-        F.col(PU_LAT).isNotNull()
-        & F.col(PU_LON).isNotNull()
-        & F.col(DO_LAT).isNotNull()
-        & F.col(DO_LON).isNotNull()
-    )
-    measured = with_duration_and_distance(located, distance="haversine_distance")
-    valid = measured.where(F.col("duration_min") > 0)
+    measured = with_duration_and_distance(trips, distance="haversine_distance")
+    valid = filter_valid_trips(measured, (PU_LAT, PU_LON, DO_LAT, DO_LON))
     return top_row_per_group(
         valid,
         ["VendorID"],
@@ -250,7 +238,7 @@ def typed_text_columns() -> list[Column]:
 
 def type_trip_text(text: DataFrame) -> DataFrame:
     """Text trips with the column types of the typed table; bad values NULL."""
-    return text.select(*typed_text_columns())
+    return cast_columns(text.select(*GEO_TRIP_COLUMNS), GEO_TRIP_TYPES)
 
 
 # Order in which text rows are checked; the first failing rule is the reason.
