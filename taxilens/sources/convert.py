@@ -74,8 +74,29 @@ def first_line(lines: DataFrame, column: str = "value") -> str | None:
 
 
 def header_names(header: str) -> list[str]:
-    """Column names of a CSV header line, with enclosing quotes dropped."""
-    return next(csv.reader([header]))
+    """Column names of a CSV header line, with enclosing quotes dropped.
+
+    Names are made safe as Spark's CSV reader makes them: an empty name
+    becomes ``_c<position>`` and a name that occurs more than once (ignoring
+    case) gets its position appended.
+    """
+    names = next(csv.reader([header]), [])
+    lowered = [n.lower() for n in names if n]
+    repeated = {n for n in lowered if lowered.count(n) > 1}
+    safe = []
+    for i, name in enumerate(names):
+        if not name:
+            safe.append(f"_c{i}")
+        elif name.lower() in repeated:
+            safe.append(f"{name}{i}")
+        else:
+            safe.append(name)
+    return safe
+
+
+def _col(name: str) -> Column:
+    """A column by its exact name, even one holding dots or spaces."""
+    return F.col("`" + name.replace("`", "``") + "`")
 
 
 def split_csv_lines(lines: DataFrame, names: list[str], header: str, column: str = "value") -> DataFrame:
@@ -119,7 +140,7 @@ def infer_types(df: DataFrame) -> dict[str, str]:
     """
     aggs = []
     for i, name in enumerate(df.columns):
-        kind = _narrowest_kind(F.col(f"`{name}`"))
+        kind = _narrowest_kind(_col(name))
         aggs += [F.min(kind).alias(f"lo{i}"), F.max(kind).alias(f"hi{i}")]
     row = df.agg(*aggs).first()
     time_kind = TYPE_ORDER.index("timestamp_ntz")
@@ -138,7 +159,7 @@ def apply_types(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     out = []
     for name in df.columns:
         dtype = types[name]
-        c = F.col(name)
+        c = _col(name)
         if dtype == "double":
             stripped = F.trim(c)
             c = F.when(stripped == F.lit("NaN"), F.lit(float("nan"))).otherwise(stripped.try_cast("double"))
@@ -150,7 +171,7 @@ def apply_types(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 def column_profile(df: DataFrame) -> DataFrame:
     """One row per column: name, type in simple form and non-NULL count."""
-    counts = df.agg(*(F.count(F.col(f"`{f.name}`")).alias(f"n{i}") for i, f in enumerate(df.schema.fields)))
+    counts = df.agg(*(F.count(_col(f.name)).alias(f"n{i}") for i, f in enumerate(df.schema.fields)))
     rows = F.array(
         *(
             F.struct(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import shutil
 import tempfile
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from taxilens.jobs import outputs, streams
 from taxilens.plans import calendar, coordinates, zones
 from taxilens.schemas import GEO_TRIP_HEADER, ZONE_TRIP_COLUMNS
-from taxilens.sources.convert import csv_to_parquet
+from taxilens.sources.convert import convert_lines_to_parquet, csv_to_parquet
 from taxilens.sources.tables import read_table
 from tests.oracle import assert_same
 
@@ -185,3 +186,36 @@ def test_csv_files_convert_with_wall_clock_times(spark):
         assert spark.read.parquet(written["trips"]).count() == 2
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_line_conversion_of_a_small_made_up_file(spark):
+    folder = _fresh("taxilens-lines-")
+    # A made-up CSV file as raw lines: repeated and empty header names, a
+    # quoted comma, a short line, a long line, an empty line and a repeated header.
+    lines = [
+        "id,when,amount,,id,note",
+        '1,2015-01-02 03:04:05,1.5,x,7,"a,b"',
+        "2,2015-01-02T03:04:06.5, 2 ,,8",
+        "",
+        "id,when,amount,,id,note",
+        "3,2015-01-02 03:04:07,NaN,z,9,c,extra,fields",
+        "4",
+    ]
+    spark.createDataFrame([(v,) for v in lines], "value string").coalesce(1).write.parquet(
+        os.path.join(folder, "lines")
+    )
+    table = spark.read.parquet(os.path.join(folder, "lines"))
+    profile = convert_lines_to_parquet(table, os.path.join(folder, "out")).collect()
+    assert [(r["column_name"], r["data_type"], r["non_null"]) for r in profile] == [
+        ("id0", "int", 4),
+        ("when", "timestamp_ntz", 3),
+        ("amount", "double", 3),
+        ("_c3", "string", 2),
+        ("id4", "int", 3),
+        ("note", "string", 2),
+    ]
+    written = spark.read.parquet(os.path.join(folder, "out")).orderBy("id0").collect()
+    assert written[0]["note"] == "a,b"
+    assert written[1]["when"].microsecond == 500000 and written[1]["amount"] == 2.0
+    assert math.isnan(written[2]["amount"])
+    assert written[3]["when"] is None
