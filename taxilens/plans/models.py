@@ -188,56 +188,77 @@ def hourly_demand_forecast(
 ) -> DataFrame:
     """Forecast pickups per borough for every hour of ``month`` from the earlier months.
 
-    Seasonal profile times recent level: the mean count of each (borough,
-    weekday, hour) cell over the months before ``month`` (zero hours
-    included), scaled by how the last ``recent_weeks`` weeks compare with
-    that profile.  Returns the forecast beside the actual count.
+    Seasonal profile times recent level: the profile is the mean count of
+    each (borough, weekday, hour) cell over the months of ``year`` before
+    ``month``, zero hours included; the level is how the last
+    ``recent_weeks`` weeks before ``month`` compare with that profile.
+    Returns the forecast beside the actual count of each hour.
+
+    Everything is aggregated first (one row per borough and hour), so the
+    grids and joins below grow with the calendar, not with the trips.
     """
+
+    def ntz(y: int, m: int) -> Column:
+        return F.make_timestamp_ntz(F.lit(y), F.lit(m), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+
+    start, end = ntz(year, month), ntz(year + month // 12, month % 12 + 1)
+    one_hour = F.expr("INTERVAL 1 HOUR")
     located = lookup_join(trips.select(PU, PICKUP), zones, PU, ZONE_ID, {"Borough": "Borough"})
     located = located.where(in_year(F.col(PICKUP), year))
     hourly = count_by(located, ["Borough", hour_start(F.col(PICKUP)).alias("hour_start")], "trips")
-    start = F.make_timestamp_ntz(F.lit(year), F.lit(month), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
-    end = F.make_timestamp_ntz(
-        F.lit(year + month // 12), F.lit(month % 12 + 1), F.lit(1), F.lit(0), F.lit(0), F.lit(0)
-    )
-    year_start = F.make_timestamp_ntz(F.lit(year), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
-    boroughs = hourly.select("Borough").distinct()
-    every_hour = boroughs.withColumn(
-        "hour_start", F.explode(F.sequence(year_start, end - F.expr("INTERVAL 1 HOUR"), F.expr("INTERVAL 1 HOUR")))
+
+    # Every hour of the year up to the end of the forecast month, per borough.
+    hours = hourly.select("Borough").distinct().withColumn(
+        "hour_start", F.explode(F.sequence(ntz(year, 1), end - one_hour, one_hour))
     )
-    filled = every_hour.join(
-        hourly.withColumnRenamed("Borough", "__b").withColumnRenamed("hour_start", "__h"),
+    filled = hours.join(
+        hourly.select(F.col("Borough").alias("__b"), F.col("hour_start").alias("__h"), "trips"),
         F.col("Borough").eqNullSafe(F.col("__b")) & (F.col("hour_start") == F.col("__h")),
         "left",
-    ).select("Borough", "hour_start", F.coalesce(F.col("trips"), F.lit(0)).alias("trips"))
-    cell = [F.col("Borough"), iso_weekday(F.col("hour_start")).alias("weekday"), F.hour("hour_start").alias("hour")]
+    ).select(
+        "Borough",
+        "hour_start",
+        iso_weekday(F.col("hour_start")).alias("weekday"),
+        F.hour("hour_start").alias("hour"),
+        F.coalesce(F.col("trips"), F.lit(0)).alias("trips"),
+    )
     history = filled.where(F.col("hour_start") < start)
-    profile = history.groupBy(*cell).agg(F.avg("trips").alias("profile"))
+    profile = history.groupBy("Borough", "weekday", "hour").agg(F.avg("trips").alias("profile"))
+
+    def with_profile(df: DataFrame, how: str) -> DataFrame:
+        cells = profile.select(
+            F.col("Borough").alias("__b"), F.col("weekday").alias("__w"), F.col("hour").alias("__hr"), "profile"
+        )
+        cond = (
+            F.col("Borough").eqNullSafe(F.col("__b"))
+            & (F.col("weekday") == F.col("__w"))
+            & (F.col("hour") == F.col("__hr"))
+        )
+        return df.join(cells, cond, how).drop("__b", "__w", "__hr")
+
     recent = history.where(F.col("hour_start") >= start - F.expr(f"INTERVAL {7 * recent_weeks} DAYS"))
-    recent = recent.select("Borough", "trips", iso_weekday(F.col("hour_start")).alias("weekday"), F.hour("hour_start").alias("hour"))
-    recent_cells = recent.join(
-        profile.select(F.col("Borough").alias("__b"), F.col("weekday").alias("__w"), F.col("hour").alias("__hr"), "profile"),
-        F.col("Borough").eqNullSafe(F.col("__b")) & (F.col("weekday") == F.col("__w")) & (F.col("hour") == F.col("__hr")),
-    )
-    levels = recent_cells.groupBy("Borough").agg(
+    levels = with_profile(recent, "inner").groupBy(F.col("Borough").alias("__b")).agg(
         (F.sum("trips") / F.sum("profile")).alias("level")
     )
-    target = filled.where((F.col("hour_start") >= start) & (F.col("hour_start") < end)).select(
-        "Borough", "hour_start", F.col("trips").alias("actual_trips"),
-        iso_weekday(F.col("hour_start")).alias("weekday"), F.hour("hour_start").alias("hour"),
-    )
-    with_profile = target.join(
-        profile.select(F.col("Borough").alias("__b"), F.col("weekday").alias("__w"), F.col("hour").alias("__hr"), "profile"),
-        F.col("Borough").eqNullSafe(F.col("__b")) & (F.col("weekday") == F.col("__w")) & (F.col("hour") == F.col("__hr")),
-        "left",
-    ).drop("__b", "__w", "__hr")
-    forecast = with_profile.join(
-        levels.withColumnRenamed("Borough", "__b"), F.col("Borough").eqNullSafe(F.col("__b")), "left"
+    target = with_profile(
+        filled.where((F.col("hour_start") >= start) & (F.col("hour_start") < end)), "left"
     )
-    level_col = F.coalesce(F.when(F.col("level").isNull() | F.isnan("level"), None).otherwise(F.col("level")), F.lit(1.0))
+    forecast = target.join(levels, F.col("Borough").eqNullSafe(F.col("__b")), "left")
+    level = F.when(F.col("level").isNull() | F.isnan("level"), F.lit(1.0)).otherwise(F.col("level"))
     return forecast.select(
         "Borough",
         "hour_start",
-        (F.coalesce(F.col("profile"), F.lit(0.0)) * level_col).alias("forecast_trips"),
-        F.col("actual_trips").cast("bigint").alias("actual_trips"),
+        (F.coalesce(F.col("profile"), F.lit(0.0)) * level).alias("forecast_trips"),
+        F.col("trips").cast("bigint").alias("actual_trips"),
     )
+
+
+def score_trips(model_path: str, trips: DataFrame, zones: DataFrame, target: str) -> DataFrame:
+    """Score trips with a model saved by the tip or duration job.
+
+    ``target`` is ``tip_amount`` or ``duration_min``; the trips get the same
+    feature columns the model was trained on and a ``prediction`` column.
+    """
+    builders = {"tip_amount": tip_model_data, "duration_min": duration_model_data}
+    data, features = builders[target](trips, zones)
+    return PipelineModel.load(model_path).transform(data.na.fill(-1.0, subset=features))

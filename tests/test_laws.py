@@ -9,6 +9,7 @@ from taxilens.functions.geo import on_earth
 from taxilens.plans import calendar, coordinates, models, quality, zones
 from taxilens.schemas import ZONE_TRIP_COLUMNS
 from taxilens.sources.tables import read_table
+from tests.conftest import scale_dir
 
 
 def _same_multiset(a, b):
@@ -192,3 +193,26 @@ def test_demand_forecast_covers_every_december_hour(spark, small_dir):
     boroughs = forecast.select("Borough").distinct().count()
     assert forecast.count() == boroughs * 31 * 24
     assert forecast.where(F.col("forecast_trips").isNull() | (F.col("forecast_trips") < 0)).count() == 0
+
+
+def test_demand_forecast_beats_a_flat_forecast_on_december(spark):
+    data_dir = scale_dir("sf0.1")
+    forecast = models.hourly_demand_forecast(read_table(spark, data_dir, "zone_trips"), read_table(spark, data_dir, "zones"))
+    flat = forecast.groupBy(F.col("Borough").alias("__b")).agg(F.avg("actual_trips").alias("flat"))
+    scored = forecast.join(flat, F.col("Borough").eqNullSafe(F.col("__b")))
+    errors = scored.agg(
+        F.avg(F.abs(F.col("forecast_trips") - F.col("actual_trips"))).alias("model"),
+        F.avg(F.abs(F.col("flat") - F.col("actual_trips"))).alias("flat"),
+    ).first()
+    assert errors["model"] < errors["flat"]
+
+
+def test_saved_model_scores_new_trips(spark, small_dir, tmp_path_factory):
+    trips = read_table(spark, small_dir, "zone_trips")
+    lookup = read_table(spark, small_dir, "zones")
+    fitted = models.trip_duration_model(trips, lookup, max_iter=5)
+    path = str(tmp_path_factory.mktemp("model") / "duration")
+    fitted.model.write().overwrite().save(path)
+    scored = models.score_trips(path, trips.limit(50), lookup, "duration_min")
+    assert scored.where(F.col("prediction").isNull()).count() == 0
+    assert scored.count() > 0
