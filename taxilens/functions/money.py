@@ -14,8 +14,13 @@ from pyspark.sql import functions as F
 
 
 def cents(c: Column) -> Column:
-    """The amount in whole cents as a long."""
-    return F.round(c * 100.0).cast("bigint")
+    """The amount in whole cents as a long.
+
+    ``rint`` rounds to the nearest integer in floating point; for amounts
+    held as whole cents it gives the same integer as decimal rounding
+    without the cost of ``round``, which goes through ``BigDecimal``.
+    """
+    return F.rint(c * 100.0).cast("bigint")
 
 
 def sum_cents(c: Column) -> Column:
