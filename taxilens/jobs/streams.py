@@ -7,8 +7,10 @@ folder, so rerunning a job on the same input resumes it.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from taxilens.schemas import ZONE_TRIP_COLUMNS
 from taxilens.session import keyed_name, work_path
@@ -25,12 +27,20 @@ def stream_ingest_zone_trips(spark: SparkSession, data_dir: str, out_dir: str |
     base = _base(spark, "stream_ingest_zone_trips", data_dir, out_dir)
     trips = streaming.read_stream(spark, data_dir, "zone_trips", max_files_per_trigger)
     streaming.ingest_zone_trips(trips, f"{base}/table", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/table").select(*ZONE_TRIP_COLUMNS)
+    return _read_or_empty(spark, f"{base}/table", trips.select(*ZONE_TRIP_COLUMNS).schema)
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table at ``path``, or an empty one when no micro-batch has written it yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
 
 
 def _maintained(spark: SparkSession, base: str, aggregate: DataFrame) -> DataFrame:
     streaming.maintain_result(aggregate, f"{base}/result", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/result")
+    return _read_or_empty(spark, f"{base}/result", aggregate.schema)
 
 
 def stream_hourly_trip_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int = 64) -> DataFrame:
@@ -84,7 +94,7 @@ def stream_quarantine_zone_trips(
     zones = read_table(spark, data_dir, "zones")
     routed = streaming.route_zone_trips(trips, zones)
     streaming.append_to_table(routed, f"{base}/table", f"{base}/checkpoint", ["outcome"])
-    counts = spark.read.parquet(f"{base}/table").groupBy("outcome").agg(F.count(F.lit(1)).alias("rows"))
+    counts = _read_or_empty(spark, f"{base}/table", routed.schema).groupBy("outcome").agg(F.count(F.lit(1)).alias("rows"))
     outcomes = spark.range(1).select(F.explode(F.array(F.lit("valid"), F.lit("quarantined"))).alias("outcome"))
     return outcomes.join(counts, "outcome", "left").select(
         "outcome", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows")

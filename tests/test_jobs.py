@@ -219,3 +219,14 @@ def test_line_conversion_of_a_small_made_up_file(spark):
     assert written[1]["when"].microsecond == 500000 and written[1]["amount"] == 2.0
     assert math.isnan(written[2]["amount"])
     assert written[3]["when"] is None
+
+
+def test_streams_over_an_empty_input_return_empty_results(spark, small_dir):
+    data = _fresh("taxilens-empty-input-")
+    trips = read_table(spark, small_dir, "zone_trips")
+    trips.where(F.lit(False)).write.parquet(os.path.join(data, "zone_trips.parquet"))
+    read_table(spark, small_dir, "zones").write.parquet(os.path.join(data, "zones.parquet"))
+    assert streams.stream_ingest_zone_trips(spark, data, _fresh("taxilens-e1-")).count() == 0
+    assert streams.stream_night_trips_per_vendor(spark, data, _fresh("taxilens-e2-")).count() == 0
+    routed = {r["outcome"]: r["rows"] for r in streams.stream_quarantine_zone_trips(spark, data, _fresh("taxilens-e3-")).collect()}
+    assert routed == {"valid": 0, "quarantined": 0}
