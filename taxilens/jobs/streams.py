@@ -22,7 +22,12 @@ def _base(spark: SparkSession, name: str, data_dir: str, out_dir: str | None) ->
     return (out_dir or work_path(spark, "streams", keyed_name(name, data_dir))).rstrip("/")
 
 
-def stream_ingest_zone_trips(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int = 64) -> DataFrame:
+def stream_ingest_zone_trips(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_files_per_trigger: int = 64,
+) -> DataFrame:
     """Append the 2024 trips to a Parquet table as a stream; return the table."""
     base = _base(spark, "stream_ingest_zone_trips", data_dir, out_dir)
     trips = streaming.read_stream(spark, data_dir, "zone_trips", max_files_per_trigger)
@@ -43,14 +48,24 @@ def _maintained(spark: SparkSession, base: str, aggregate: DataFrame) -> DataFra
     return _read_or_empty(spark, f"{base}/result", aggregate.schema)
 
 
-def stream_hourly_trip_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int = 64) -> DataFrame:
+def stream_hourly_trip_counts(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_files_per_trigger: int = 64,
+) -> DataFrame:
     """Trips per one-hour pickup window, maintained over the streamed 2024 trips."""
     base = _base(spark, "stream_hourly_trip_counts", data_dir, out_dir)
     trips = streaming.read_stream(spark, data_dir, "zone_trips", max_files_per_trigger)
     return _maintained(spark, base, streaming.hourly_trip_counts(trips))
 
 
-def stream_night_trips_per_vendor(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int = 64) -> DataFrame:
+def stream_night_trips_per_vendor(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_files_per_trigger: int = 64,
+) -> DataFrame:
     """Night trips per vendor, maintained over the streamed 2024 trips."""
     base = _base(spark, "stream_night_trips_per_vendor", data_dir, out_dir)
     trips = streaming.read_stream(spark, data_dir, "zone_trips", max_files_per_trigger)
@@ -58,7 +73,9 @@ def stream_night_trips_per_vendor(spark: SparkSession, data_dir: str, out_dir: s
 
 
 def stream_revenue_by_pickup_borough(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None,
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
     max_files_per_trigger: int = 64,
 ) -> DataFrame:
     """Money totals per pickup borough, maintained over the streamed 2024 trips."""
@@ -70,7 +87,9 @@ def stream_revenue_by_pickup_borough(
 
 
 def stream_hourly_pickup_centroid_lines(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None,
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
     max_files_per_trigger: int = 64,
 ) -> DataFrame:
     """Hourly pickup centroid, maintained over the raw 2015 lines read as a stream."""
@@ -80,7 +99,9 @@ def stream_hourly_pickup_centroid_lines(
 
 
 def stream_quarantine_zone_trips(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None,
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
     max_files_per_trigger: int = 64,
 ) -> DataFrame:
     """Route streamed 2024 trips to clean and quarantine tables; return rows per outcome.
@@ -95,7 +116,9 @@ def stream_quarantine_zone_trips(
     routed = streaming.route_zone_trips(trips, zones)
     streaming.append_to_table(routed, f"{base}/table", f"{base}/checkpoint", ["outcome"])
     counts = _read_or_empty(spark, f"{base}/table", routed.schema).groupBy("outcome").agg(F.count(F.lit(1)).alias("rows"))
-    outcomes = spark.range(1).select(F.explode(F.array(F.lit("valid"), F.lit("quarantined"))).alias("outcome"))
+    outcomes = spark.range(1).select(
+        F.explode(F.array(F.lit("valid"), F.lit("quarantined"))).alias("outcome")
+    )
     return outcomes.join(counts, "outcome", "left").select(
         "outcome", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows")
     )

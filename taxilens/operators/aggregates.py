@@ -36,6 +36,16 @@ def sum_count_mean_by(df: DataFrame, keys: Keys, measures: Mapping[str, str | Co
     )
 
 
+def with_grand_total(df: DataFrame, value: str | Column, name: str) -> DataFrame:
+    """Add column ``name``: the sum of ``value`` over all rows of ``df``.
+
+    The total is a one-row aggregate joined back by broadcast, so no task
+    has to hold every row; Spark reuses the work ``df`` shares with it.
+    """
+    total = df.agg(F.sum(value).alias(name)).withColumn("__one", F.lit(1))
+    return df.withColumn("__one", F.lit(1)).join(F.broadcast(total), "__one").drop("__one")
+
+
 def count_by(df: DataFrame, keys: Keys, name: str = "trips") -> DataFrame:
     """Row count per group; a NULL key is its own group."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from taxilens.functions.money import cents, sum_cents
 from taxilens.functions.time import hour_band, in_year, iso_weekday
-from taxilens.operators.aggregates import count_by, exact_quantiles
+from taxilens.operators.aggregates import count_by, exact_quantiles, with_grand_total
 from taxilens.operators.calendar import date_spine, weekday_hour_grid, with_each_date, with_each_month
 from taxilens.operators.lookups import lookup_join
 
@@ -238,8 +238,8 @@ def revenue_by_payment_type(trips: DataFrame) -> DataFrame:
 
 def passenger_count_distribution(trips: DataFrame) -> DataFrame:
     """Trips per recorded passenger count and their share of all rows."""
-    counts = count_by(trips.select("passenger_count"), ["passenger_count"], "trips")
-    return counts.withColumn("share", F.col("trips") / F.sum("trips").over(Window.partitionBy()))
+    counts = with_grand_total(count_by(trips.select("passenger_count"), ["passenger_count"], "trips"), "trips", "__all")
+    return counts.withColumn("share", F.col("trips") / F.col("__all")).drop("__all")
 
 
 def trip_distance_histogram(trips: DataFrame, width_miles: int = 1, overflow: int = 50) -> DataFrame:

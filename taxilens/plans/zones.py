@@ -8,13 +8,14 @@ aggregated in each task before the (small) shuffle by group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxilens.functions.money import sum_cents
 from taxilens.functions.time import hour_start, in_year
 from taxilens.operators.aggregates import (
     approx_quantiles,
+    with_grand_total,
     count_by,
     exact_quantiles,
     ranked_within,
@@ -163,8 +164,7 @@ def trips_per_pickup_zone(trips: DataFrame, zones: DataFrame, year: int = 2024)
     """Every zone with its pickups in ``year`` (0 if none) and its share.
 
     The share's denominator is the number of such trips whose pickup id is
-    in the lookup.  The result has one row per lookup row, so the final
-    window runs over the (fixed-size) lookup, not the trips.
+    in the lookup.
     """
     counts = count_by(trips.where(in_year(F.col(PICKUP), year)), [PU], "trips")
     per_zone = zones.select(ZONE_ID, "Borough", "Zone").join(
@@ -173,10 +173,9 @@ def trips_per_pickup_zone(trips: DataFrame, zones: DataFrame, year: int = 2024)
     per_zone = per_zone.select(
         ZONE_ID, "Borough", "Zone", F.coalesce(F.col("trips"), F.lit(0)).cast("bigint").alias("trips")
     )
-    total = F.sum("trips").over(Window.partitionBy())
-    return per_zone.withColumn(
-        "share", F.when(total > 0, F.col("trips") / total).otherwise(F.lit(0.0))
-    )
+    per_zone = with_grand_total(per_zone, "trips", "__total")
+    share = F.when(F.col("__total") > 0, F.col("trips") / F.col("__total")).otherwise(F.lit(0.0))
+    return per_zone.withColumn("share", share).drop("__total")
 
 
 def top_pickup_zones_per_borough(trips: DataFrame, zones: DataFrame, n: int = 3) -> DataFrame:
@@ -265,16 +264,16 @@ def approx_heavy_zone_pairs(trips: DataFrame, fraction: float = 0.002) -> DataFr
     Pair counts and the grand total come from one grouping-sets aggregate
     over a single scan, partially aggregated in every task; the counts are
     exact, which is within any error the question allows.  The threshold is
-    then applied to the aggregated pairs, whose number is bounded by the
-    square of the zone count.
+    then applied to the aggregated pairs, with the total joined back as a
+    one-row broadcast.
     """
     grouped = (
         trips.select(PU, DO)
         .groupingSets([[PU, DO], []], PU, DO)
         .agg(F.count(F.lit(1)).alias("trips"), F.grouping_id().alias("level"))
     )
-    total = F.max(F.when(F.col("level") > 0, F.col("trips"))).over(Window.partitionBy())
-    with_total = grouped.withColumn("total", total)
+    total = grouped.where(F.col("level") > 0).select(F.col("trips").alias("total"), F.lit(1).alias("__one"))
+    with_total = grouped.withColumn("__one", F.lit(1)).join(F.broadcast(total), "__one")
     return with_total.where(
         (F.col("level") == 0) & (F.col("trips") >= F.lit(fraction) * F.col("total"))
     ).select(PU, DO, "trips")
