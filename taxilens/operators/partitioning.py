@@ -13,7 +13,11 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     at least as many partitions as the session has task slots (any large
     table) are returned unchanged, without a shuffle.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without a local SparkContext (Spark Connect)
+        return df
+    if partitions >= slots:
         return df
     return df.repartition(slots)

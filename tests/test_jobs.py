@@ -230,3 +230,29 @@ def test_streams_over_an_empty_input_return_empty_results(spark, small_dir):
     assert streams.stream_night_trips_per_vendor(spark, data, _fresh("taxilens-e2-")).count() == 0
     routed = {r["outcome"]: r["rows"] for r in streams.stream_quarantine_zone_trips(spark, data, _fresh("taxilens-e3-")).collect()}
     assert routed == {"valid": 0, "quarantined": 0}
+
+
+def test_raw_csv_file_through_the_string_and_line_readers(spark):
+    from taxilens.sources.tables import read_csv_strings, read_lines
+
+    folder = _fresh("taxilens-raw-csv-")
+    path = os.path.join(folder, "trips.csv")
+    # A made-up 2015 trip file: a zero written as "0" and as "0.0", a bad time.
+    rows = [
+        ["1", "2015-01-15 08:00:00", "2015-01-15 08:10:00", "1", "1.0", "-74.0", "40.0"],
+        ["2", "2015-01-15 08:30:00", "2015-01-15 08:40:00", "1", "1.0", "0", "0"],
+        ["2", "2015-01-15 08:45:00", "2015-01-15 08:50:00", "1", "1.0", "0.0", "0.0"],
+        ["1", "yesterday", "2015-01-15 09:10:00", "1", "1.0", "-73.0", "41.0"],
+    ]
+    with open(path, "w") as fh:
+        fh.write(",".join(GEO_TRIP_HEADER.split(",")[:7]) + "\n")
+        for r in rows:
+            fh.write(",".join(r + [""] * 12) + "\n")
+    text = read_csv_strings(spark, path)
+    assert dict(text.dtypes)["pickup_latitude"] == "string"
+    got = {r["hour"]: (r["avg_latitude"], r["avg_longitude"]) for r in coordinates.hourly_pickup_centroid_text(text).collect()}
+    assert got == {None: (41.0, -73.0), 8: (20.0, -37.0)}
+    header = ",".join(GEO_TRIP_HEADER.split(",")[:7]) + "," * 12
+    lines = read_lines(spark, path)
+    got_lines = {r["hour"]: (r["avg_latitude"], r["avg_longitude"]) for r in coordinates.hourly_pickup_centroid_lines(lines, header).collect()}
+    assert got_lines == {8: (40.0, -74.0)}

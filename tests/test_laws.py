@@ -216,3 +216,19 @@ def test_saved_model_scores_new_trips(spark, small_dir, tmp_path_factory):
     scored = models.score_trips(path, trips.limit(50), lookup, "duration_min")
     assert scored.where(F.col("prediction").isNull()).count() == 0
     assert scored.count() > 0
+
+
+def test_hotspot_points_sit_in_their_nearest_cluster(spark, small_dir):
+    geo = read_table(spark, small_dir, "geo_trips")
+    clusters = models.pickup_hotspot_clusters(geo).collect()
+    centres = np.array([[r["center_latitude"], r["center_longitude"]] for r in clusters])
+    sizes = {i: r["trips"] for i, r in enumerate(clusters)}
+    points = np.array(
+        geo.where(on_earth(F.col("pickup_latitude"), F.col("pickup_longitude")))
+        .select("pickup_latitude", "pickup_longitude")
+        .collect()
+    )
+    nearest = np.argmin(((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2), axis=1)
+    counts = np.bincount(nearest, minlength=len(centres))
+    moved = sum(abs(int(counts[i]) - sizes[i]) for i in sizes) / 2
+    assert moved <= 0.01 * len(points)
