@@ -27,14 +27,14 @@ from taxilens.session import work_path
 def _step(
     ranks: DataFrame, transitions: DataFrame, node_ids: DataFrame, n: int, damping: float, small: bool
 ) -> DataFrame:
-    side = F.broadcast(ranks) if small else ranks
+    # Each block starts from tables read back from storage, which carry
+    # their true sizes, so Spark's own size threshold picks the join
+    # strategy (broadcasting the rank table while it is small).
     contrib = (
-        transitions.join(side, transitions["src"] == side["id"])
+        transitions.join(ranks, transitions["src"] == ranks["id"])
         .groupBy("dst")
         .agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
     )
-    # contrib has at most one row per node, like the rank table.
-    contrib = F.broadcast(contrib) if small else contrib
     raw = node_ids.join(contrib, node_ids["id"] == contrib["dst"], "left").select(
         "id", ((1.0 - damping) / n + damping * F.coalesce(F.col("c"), F.lit(0.0))).alias("raw")
     )
