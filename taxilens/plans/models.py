@@ -20,7 +20,7 @@ from taxilens.functions.geo import on_earth
 from taxilens.functions.time import duration_minutes, hour_start, in_year, iso_weekday
 from taxilens.operators.aggregates import count_by
 from taxilens.operators.graph import pagerank
-from taxilens.operators.lookups import lookup_join
+from taxilens.operators.lookups import lookup_join, semi_join_known
 
 PU, DO, ZONE_ID = "PULocationID", "DOLocationID", "LocationID"
 PICKUP, DROPOFF = "tpep_pickup_datetime", "tpep_dropoff_datetime"
@@ -35,10 +35,9 @@ def zone_flow_pagerank(trips: DataFrame, zones: DataFrame, damping: float = 0.85
     """
     known = zones.select(F.col(ZONE_ID).alias("id"))
     pairs = count_by(trips.select(PU, DO), [PU, DO], "weight")
-    edges = (
-        pairs.join(F.broadcast(known.withColumnRenamed("id", "__a")), F.col(PU) == F.col("__a"), "left_semi")
-        .join(F.broadcast(known.withColumnRenamed("id", "__b")), F.col(DO) == F.col("__b"), "left_semi")
-        .select(F.col(PU).cast("bigint").alias("src"), F.col(DO).cast("bigint").alias("dst"), "weight")
+    between_known = semi_join_known(semi_join_known(pairs, zones, PU, ZONE_ID), zones, DO, ZONE_ID)
+    edges = between_known.select(
+        F.col(PU).cast("bigint").alias("src"), F.col(DO).cast("bigint").alias("dst"), "weight"
     )
     ranks = pagerank(known, edges, damping=damping)
     return ranks.select(F.col("id").alias(ZONE_ID), "pagerank")
@@ -114,15 +113,16 @@ def _fit_and_score(
         labelCol=label, featuresCol="features", maxIter=max_iter, maxDepth=5, maxBins=64, seed=11
     )
     model = Pipeline(stages=[assembler, gbt]).fit(train)
-    mean_label = train.agg(F.avg(label)).first()[0]
+    # Two numbers about the training rows: their count and mean label.
+    train_rows, mean_label = train.agg(F.count(F.lit(1)), F.avg(label)).first()
     scored = model.transform(test)
     scores = scored.agg(
+        F.lit(train_rows).cast("bigint").alias("train_rows"),
         F.count(F.lit(1)).alias("test_rows"),
         F.sqrt(F.avg(F.pow(F.col(label) - F.lit(mean_label), 2))).alias("baseline_rmse"),
         F.sqrt(F.avg(F.pow(F.col(label) - F.col("prediction"), 2))).alias("rmse"),
     )
-    train_rows = train.agg(F.count(F.lit(1)).alias("train_rows"))
-    return Regression(model, train_rows.join(scores))
+    return Regression(model, scores)
 
 
 def tip_model_data(trips: DataFrame, zones: DataFrame, year: int = 2024) -> tuple[DataFrame, list[str]]:
