@@ -114,9 +114,15 @@ def known_key_flag(
 ) -> DataFrame:
     """Add boolean ``flag``: whether ``fact_key`` occurs among ``dim_key``.
 
-    Every fact row is kept.  The dimension keys are made distinct first, so
-    a repeated key cannot multiply fact rows.
+    Every fact row is kept exactly once, however often a key repeats in the
+    dimension.  Written as a correlated ``EXISTS``, which Spark plans as an
+    existence join: broadcast when the dimension is small by Spark's own
+    size threshold, shuffled otherwise.  Streams, which take no correlated
+    subqueries, use a left join with the distinct keys instead.
     """
+    if not fact.isStreaming:
+        found = dim.where(F.col(dim_key) == F.col(fact_key).outer()).exists()
+        return fact.select("*", found.alias(flag))
     key = f"__{flag}_key"
     keys = dim.select(F.col(dim_key).alias(key)).where(F.col(key).isNotNull()).distinct()
     keys = keys.withColumn(flag, F.lit(True))
