@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from taxilens.functions.money import cents, sum_cents
 from taxilens.functions.time import hour_band, in_year, iso_weekday
 from taxilens.operators.aggregates import count_by, exact_quantiles, with_grand_total
-from taxilens.operators.calendar import date_spine, weekday_hour_grid, with_each_date, with_each_month
+from taxilens.operators.calendar import dates_of_year, date_spine, fill_slots, weekday_hour_grid
 from taxilens.operators.lookups import lookup_join
 
 PU, DO, ZONE_ID = "PULocationID", "DOLocationID", "LocationID"
@@ -98,18 +98,11 @@ def rolling_weekly_trips_by_borough(trips: DataFrame, zones: DataFrame, year: in
     """
     located = _borough_of_pickup(_in_year(trips, year), zones, PICKUP)
     per_day = count_by(located, ["Borough", F.to_date(PICKUP).alias("pickup_date")], "trips")
-    boroughs = per_day.select("Borough").distinct()
-    grid = with_each_date(boroughs, year)
-    joined = grid.join(
-        per_day.withColumnRenamed("Borough", "__b").withColumnRenamed("pickup_date", "__d"),
-        F.col("Borough").eqNullSafe(F.col("__b")) & (F.col("pickup_date") == F.col("__d")),
-        "left",
-    )
-    daily = joined.select(
-        "Borough", "pickup_date", F.coalesce(F.col("trips"), F.lit(0)).cast("bigint").alias("trips")
-    )
+    daily = fill_slots(per_day, ["Borough"], "pickup_date", "trips", dates_of_year(year))
     week = Window.partitionBy("Borough").orderBy("pickup_date").rowsBetween(-6, 0)
-    return daily.withColumn("trips_7d", F.sum("trips").over(week))
+    return daily.withColumn("trips", F.col("trips").cast("bigint")).withColumn(
+        "trips_7d", F.sum("trips").over(week)
+    )
 
 
 def monthly_revenue_change_by_borough(trips: DataFrame, zones: DataFrame, year: int = 2024) -> DataFrame:
@@ -118,23 +111,15 @@ def monthly_revenue_change_by_borough(trips: DataFrame, zones: DataFrame, year:
     Money is carried as whole cents until the end, so the change is exact.
     """
     located = _borough_of_pickup(_in_year(trips, year), zones, PICKUP, "total_amount")
-    monthly = located.groupBy("Borough", F.month(PICKUP).alias("__m")).agg(
+    monthly = located.groupBy("Borough", F.month(PICKUP).alias("pickup_month")).agg(
         F.sum(cents(F.col("total_amount"))).alias("cents")
     )
-    grid = with_each_month(monthly.select(F.col("Borough").alias("__b")).distinct())
-    joined = grid.join(
-        monthly,
-        F.col("__b").eqNullSafe(F.col("Borough")) & (F.col("pickup_month") == F.col("__m")),
-        "left",
-    ).select(
-        F.col("__b").alias("Borough"),
-        F.col("pickup_month").cast("int").alias("pickup_month"),
-        F.coalesce(F.col("cents"), F.lit(0)).alias("cents"),
-    )
+    every_month = F.sequence(F.lit(1), F.lit(12))
+    filled = fill_slots(monthly, ["Borough"], "pickup_month", "cents", every_month, F.lit(0).cast("bigint"))
     by_month = Window.partitionBy("Borough").orderBy("pickup_month")
-    return joined.select(
+    return filled.select(
         "Borough",
-        "pickup_month",
+        F.col("pickup_month").cast("int").alias("pickup_month"),
         (F.col("cents") / 100.0).alias("revenue"),
         ((F.col("cents") - F.lag("cents").over(by_month)) / 100.0).alias("change"),
     )

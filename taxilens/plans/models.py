@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from taxilens.functions.geo import on_earth
 from taxilens.functions.time import duration_minutes, hour_start, in_year, iso_weekday
 from taxilens.operators.aggregates import count_by
+from taxilens.operators.calendar import fill_slots
 from taxilens.operators.graph import pagerank
 from taxilens.operators.lookups import lookup_join, semi_join_known
 
@@ -208,19 +209,13 @@ def hourly_demand_forecast(
     hourly = count_by(located, ["Borough", hour_start(F.col(PICKUP)).alias("hour_start")], "trips")
 
     # Every hour of the year up to the end of the forecast month, per borough.
-    hours = hourly.select("Borough").distinct().withColumn(
-        "hour_start", F.explode(F.sequence(ntz(year, 1), end - one_hour, one_hour))
-    )
-    filled = hours.join(
-        hourly.select(F.col("Borough").alias("__b"), F.col("hour_start").alias("__h"), "trips"),
-        F.col("Borough").eqNullSafe(F.col("__b")) & (F.col("hour_start") == F.col("__h")),
-        "left",
-    ).select(
+    every_hour = F.sequence(ntz(year, 1), end - one_hour, one_hour)
+    filled = fill_slots(hourly, ["Borough"], "hour_start", "trips", every_hour).select(
         "Borough",
         "hour_start",
         iso_weekday(F.col("hour_start")).alias("weekday"),
         F.hour("hour_start").alias("hour"),
-        F.coalesce(F.col("trips"), F.lit(0)).alias("trips"),
+        "trips",
     )
     history = filled.where(F.col("hour_start") < start)
     profile = history.groupBy("Borough", "weekday", "hour").agg(F.avg("trips").alias("profile"))
