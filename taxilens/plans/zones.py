@@ -261,22 +261,14 @@ def zone_pair_counts(trips: DataFrame) -> DataFrame:
 def approx_heavy_zone_pairs(trips: DataFrame, fraction: float = 0.002) -> DataFrame:
     """Zone-id pairs carrying at least ``fraction`` of all trips, in one scan.
 
-    Pair counts and the grand total come from one grouping-sets aggregate
-    over a single scan, partially aggregated in every task; the counts are
-    exact, which is within any error the question allows.  The threshold is
-    then applied to the aggregated pairs, with the total joined back as a
-    one-row broadcast.
+    Pair counts are partially aggregated in every task; the number of trips
+    is their sum, a one-row total joined back by broadcast that Spark
+    computes from the same shuffle, so the trips are read once.  The counts
+    are exact, which is within any error the question allows, and the
+    number of pairs is bounded by the square of the zone count.
     """
-    grouped = (
-        trips.select(PU, DO)
-        .groupingSets([[PU, DO], []], PU, DO)
-        .agg(F.count(F.lit(1)).alias("trips"), F.grouping_id().alias("level"))
-    )
-    total = grouped.where(F.col("level") > 0).select(F.col("trips").alias("total"), F.lit(1).alias("__one"))
-    with_total = grouped.withColumn("__one", F.lit(1)).join(F.broadcast(total), "__one")
-    return with_total.where(
-        (F.col("level") == 0) & (F.col("trips") >= F.lit(fraction) * F.col("total"))
-    ).select(PU, DO, "trips")
+    pairs = with_grand_total(zone_pair_counts(trips), "trips", "__total")
+    return pairs.where(F.col("trips") >= F.lit(fraction) * F.col("__total")).drop("__total")
 
 
 def approx_distinct_zone_pairs(trips: DataFrame, year: int = 2024, rsd: float = 0.01) -> DataFrame:

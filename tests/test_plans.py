@@ -1,9 +1,10 @@
-"""Physical plans: no Python evaluation, broadcast lookups, pushdown and pruning."""
+"""Physical plans: no Python evaluation, broadcast lookups, pushdown, pruning, one scan per table."""
 
 from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -59,3 +60,19 @@ def test_longest_trip_needs_no_window_over_vendors(spark, tiny_dir):
     plan = _plan(batch.longest_trip_per_vendor_typed(spark, tiny_dir))
     assert "Window" not in plan
     assert "partial_max" in plan
+
+
+def _executed_plan(df) -> str:
+    df.collect()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue().split("== Initial Plan ==")[0]
+
+
+@pytest.mark.parametrize("name", BATCH_JOBS)
+def test_each_trip_table_is_read_once(spark, tiny_dir, name):
+    plan = _executed_plan(getattr(batch, name)(spark, tiny_dir))
+    scanned = re.findall(r"FileScan parquet .*?/([a-z_]+)\.parquet", plan)
+    trip_tables = [t for t in scanned if t != "zones"]
+    assert len(trip_tables) == len(set(trip_tables)), scanned
