@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
@@ -14,15 +13,13 @@ from taxilens.jobs import batch
 from taxilens.plans import calendar, coordinates, quality, zones
 from taxilens.schemas import GEO_TRIP_COLUMNS
 from taxilens.sources.tables import read_table
+from tests.oracle import rows_close, spark_rows
 
 
-def _rounded(df, places=9):
-    def norm(v):
-        if isinstance(v, float):
-            return "NaN" if math.isnan(v) else round(v, places)
-        return v
-
-    return sorted((tuple(norm(v) for v in r) for r in df.collect()), key=repr)
+def _same(a, b) -> bool:
+    """Two result lists agree as multisets, floats within 1e-9 relative."""
+    left, right = spark_rows(a), spark_rows(b)
+    return len(left) == len(right) and all(rows_close(x, y) for x, y in zip(left, right))
 
 
 def test_centroid_variants_agree_on_clean_data(spark, small_dir):
@@ -30,9 +27,9 @@ def test_centroid_variants_agree_on_clean_data(spark, small_dir):
     clean = geo.where(on_earth(F.col("pickup_latitude"), F.col("pickup_longitude")))
     text = clean.select(*(F.col(c).cast("string").alias(c) for c in GEO_TRIP_COLUMNS))
     lines = text.select(F.concat_ws(",", *(F.coalesce(F.col(c), F.lit("")) for c in GEO_TRIP_COLUMNS)).alias("value"))
-    typed = _rounded(coordinates.hourly_pickup_centroid(clean))
-    assert typed == _rounded(coordinates.hourly_pickup_centroid_text(text))
-    assert typed == _rounded(coordinates.hourly_pickup_centroid_lines(lines))
+    typed = coordinates.hourly_pickup_centroid(clean)
+    assert _same(typed, coordinates.hourly_pickup_centroid_text(text))
+    assert _same(typed, coordinates.hourly_pickup_centroid_lines(lines))
 
 
 TIME_QUESTIONS = [
@@ -52,12 +49,13 @@ def test_answers_do_not_depend_on_the_session_time_zone(spark, small_dir, name):
     previous = spark.conf.get("spark.sql.session.timeZone")
     try:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-        in_utc = _rounded(job(spark, small_dir))
+        in_utc = spark_rows(job(spark, small_dir))
         spark.conf.set("spark.sql.session.timeZone", "America/New_York")
-        in_new_york = _rounded(job(spark, small_dir))
+        in_new_york = spark_rows(job(spark, small_dir))
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
-    assert in_utc == in_new_york
+    assert len(in_utc) == len(in_new_york)
+    assert all(rows_close(x, y) for x, y in zip(in_utc, in_new_york))
 
 
 @pytest.fixture(scope="module")
