@@ -24,19 +24,16 @@ from taxilens.operators.lookups import BROADCAST_ROW_LIMIT
 from taxilens.session import work_path
 
 
-def _step(
-    ranks: DataFrame, transitions: DataFrame, node_ids: DataFrame, n: int, damping: float, small: bool
-) -> DataFrame:
+def _step(ranks: DataFrame, transitions: DataFrame, n: int, damping: float, small: bool) -> DataFrame:
     # Each block starts from tables read back from storage, which carry
     # their true sizes, so Spark's own size threshold picks the join
     # strategy (broadcasting the rank table while it is small).
-    contrib = (
+    # The transitions hold a zero-weight edge from every node to itself, so
+    # the aggregate by destination has a row for every node.
+    raw = (
         transitions.join(ranks, transitions["src"] == ranks["id"])
-        .groupBy("dst")
-        .agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
-    )
-    raw = node_ids.join(contrib, node_ids["id"] == contrib["dst"], "left").select(
-        "id", ((1.0 - damping) / n + damping * F.coalesce(F.col("c"), F.lit(0.0))).alias("raw")
+        .groupBy(F.col("dst").alias("id"))
+        .agg(((1.0 - damping) / n + damping * F.sum(F.col("rank") * F.col("p"))).alias("raw"))
     )
     if small:
         # The rank table has one row per node and at most the broadcast
@@ -82,20 +79,21 @@ def pagerank(
         # Each step then reads its input twice; materialise every step.
         steps_per_job = 1
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("total"))
-    transitions = materialise(
+    node_ids = materialise(nodes.select("id").distinct(), "nodes")
+    links = (
         edges.join(out_weight, "src")
         .where(F.col("total") > 0)
-        .select("src", "dst", (F.col("weight") / F.col("total")).alias("p")),
-        "transitions",
+        .select("src", "dst", (F.col("weight") / F.col("total")).alias("p"))
     )
-    node_ids = materialise(nodes.select("id").distinct(), "nodes")
+    itself = node_ids.select(F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(0.0).alias("p"))
+    transitions = materialise(links.unionByName(itself), "transitions")
     ranks = node_ids.select("id", F.lit(1.0 / n).alias("rank"))
     done = 0
     while done < max_steps:
         previous = ranks
         for _ in range(max(steps_per_job, 1) - 1):
-            previous = _step(previous, transitions, node_ids, n, damping, small)
-        current = _step(previous, transitions, node_ids, n, damping, small)
+            previous = _step(previous, transitions, n, damping, small)
+        current = _step(previous, transitions, n, damping, small)
         done += steps_per_job
         block = materialise(
             current.join(previous.withColumnRenamed("rank", "before"), "id").select(
