@@ -3,8 +3,9 @@
 The graph is an edge table ``(src, dst, weight)`` and a node table ``(id)``.
 Each power step is a join of the rank table with the normalised edges and
 an aggregate by destination, all distributed.  Dangling nodes spread their
-rank evenly over all nodes; that mass is restored with a one-row aggregate
-joined back by broadcast, so no dangling edges are materialised.  Several
+rank evenly over all nodes: the missing rank mass is added back evenly
+after each step (a total over the rank table, which has one row per node),
+so no edges from dangling nodes are materialised.  Several
 steps are chained into one Spark job and the result is cut from its lineage
 by writing it as a Parquet table in the session's shared folder and reading
 it back.  (A checkpoint would keep the plan's size estimate, which Catalyst
