@@ -235,12 +235,15 @@ def median_fare_by_borough(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def approx_fare_quantiles_by_borough(
-    trips: DataFrame, zones: DataFrame, accuracy: int = 10_000
+    trips: DataFrame, zones: DataFrame, accuracy: int = 1_000
 ) -> DataFrame:
     """Approximate fare quartiles and 99th percentile per pickup borough.
 
     Each value is an actual fare whose rank is within ``n / accuracy`` of
-    the exact rank; the trip count is exact.
+    the exact rank; the trip count is exact.  Every task keeps one small
+    digest per borough and a borough's digests are merged once, so the
+    default accuracy (rank error at most 0.1% of n) keeps that merge cheap
+    even for a borough holding a large share of all trips.
     """
     located = _with_pickup_borough(trips, zones, "fare_amount")
     return approx_quantiles(
