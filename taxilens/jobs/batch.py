@@ -183,11 +183,13 @@ def trips_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_weekly_trips_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
-    return calendar.rolling_weekly_trips_by_borough(_zone_trips(spark, data_dir), _zones(spark, data_dir))
+    trips, lookup = _zone_trips(spark, data_dir), _zones(spark, data_dir)
+    return calendar.rolling_weekly_trips_by_borough(trips, lookup)
 
 
 def monthly_revenue_change_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
-    return calendar.monthly_revenue_change_by_borough(_zone_trips(spark, data_dir), _zones(spark, data_dir))
+    trips, lookup = _zone_trips(spark, data_dir), _zones(spark, data_dir)
+    return calendar.monthly_revenue_change_by_borough(trips, lookup)
 
 
 def trip_duration_percentiles_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,11 +105,14 @@ def validate_trip_text(spark: SparkSession, data_dir: str, out_dir: str | None =
     write_parquet(coordinates.quarantined_trip_text(classified), f"{base}/quarantined")
     valid = spark.read.parquet(f"{base}/valid").agg(F.count(F.lit(1)).alias("rows"))
     valid = valid.select(F.lit(coordinates.VALID).alias("reason"), "rows")
-    bad = spark.read.parquet(f"{base}/quarantined").groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
+    bad = spark.read.parquet(f"{base}/quarantined")
+    bad = bad.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
     return valid.unionByName(bad)
 
 
-def partition_trips_by_month(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def partition_trips_by_month(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Write the 2024 trips partitioned by pickup year and month; return rows per partition.
 
     Reruns replace only the partitions they write (dynamic partition

@@ -115,7 +115,8 @@ def stream_quarantine_zone_trips(
     zones = read_table(spark, data_dir, "zones")
     routed = streaming.route_zone_trips(trips, zones)
     streaming.append_to_table(routed, f"{base}/table", f"{base}/checkpoint", ["outcome"])
-    counts = _read_or_empty(spark, f"{base}/table", routed.schema).groupBy("outcome").agg(F.count(F.lit(1)).alias("rows"))
+    table = _read_or_empty(spark, f"{base}/table", routed.schema)
+    counts = table.groupBy("outcome").agg(F.count(F.lit(1)).alias("rows"))
     outcomes = spark.range(1).select(
         F.explode(F.array(F.lit("valid"), F.lit("quarantined"))).alias("outcome")
     )

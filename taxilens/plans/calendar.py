@@ -115,7 +115,8 @@ def monthly_revenue_change_by_borough(trips: DataFrame, zones: DataFrame, year:
         F.sum(cents(F.col("total_amount"))).alias("cents")
     )
     every_month = F.sequence(F.lit(1), F.lit(12))
-    filled = fill_slots(monthly, ["Borough"], "pickup_month", "cents", every_month, F.lit(0).cast("bigint"))
+    zero = F.lit(0).cast("bigint")
+    filled = fill_slots(monthly, ["Borough"], "pickup_month", "cents", every_month, zero)
     by_month = Window.partitionBy("Borough").orderBy("pickup_month")
     return filled.select(
         "Borough",
@@ -223,7 +224,8 @@ def revenue_by_payment_type(trips: DataFrame) -> DataFrame:
 
 def passenger_count_distribution(trips: DataFrame) -> DataFrame:
     """Trips per recorded passenger count and their share of all rows."""
-    counts = with_grand_total(count_by(trips.select("passenger_count"), ["passenger_count"], "trips"), "trips", "__all")
+    counts = count_by(trips.select("passenger_count"), ["passenger_count"], "trips")
+    counts = with_grand_total(counts, "trips", "__all")
     return counts.withColumn("share", F.col("trips") / F.col("__all")).drop("__all")
 
 
@@ -235,7 +237,8 @@ def trip_distance_histogram(trips: DataFrame, width_miles: int = 1, overflow: in
         .when(d >= overflow, F.lit(overflow))
         .when(d >= 0, F.floor(d / width_miles) * width_miles)
     ).cast("int")
-    return count_by(trips.select(bucket.alias("bucket")).where(F.col("bucket").isNotNull()), ["bucket"], "trips")
+    buckets = trips.select(bucket.alias("bucket")).where(F.col("bucket").isNotNull())
+    return count_by(buckets, ["bucket"], "trips")
 
 
 # ---------------------------------------------------------------------------

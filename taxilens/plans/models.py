@@ -160,7 +160,9 @@ def tip_amount_model(trips: DataFrame, zones: DataFrame, max_iter: int = 40) ->
     return _fit_and_score(data, "tip_amount", features, (1, 9), max_iter)
 
 
-def duration_model_data(trips: DataFrame, zones: DataFrame, year: int = 2024) -> tuple[DataFrame, list[str]]:
+def duration_model_data(
+    trips: DataFrame, zones: DataFrame, year: int = 2024
+) -> tuple[DataFrame, list[str]]:
     """Ordinary trips of ``year`` with duration features (nothing from the drop-off time)."""
     minutes = duration_minutes(F.col(PICKUP), F.col(DROPOFF))
     kept = trips.where(

@@ -213,7 +213,9 @@ def fare_per_mile_by_borough(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return sums.withColumn("fare_per_mile", F.col("fare") / F.col("miles"))
 
 
-def airport_pickups_by_vendor(trips: DataFrame, zones: DataFrame, service_zone: str = "Airports") -> DataFrame:
+def airport_pickups_by_vendor(
+    trips: DataFrame, zones: DataFrame, service_zone: str = "Airports"
+) -> DataFrame:
     """Per vendor, trips picked up in airport zones and their recorded revenue."""
     airports = zones.where(F.col("service_zone") == service_zone)
     picked = semi_join_known(trips.select("VendorID", PU, "total_amount"), airports, PU, ZONE_ID)

@@ -99,7 +99,9 @@ def hourly_trip_counts(trips: DataFrame) -> DataFrame:
     )
 
 
-def night_trips_per_vendor(trips: DataFrame, year: int = 2024, start: int = 23, end: int = 6) -> DataFrame:
+def night_trips_per_vendor(
+    trips: DataFrame, year: int = 2024, start: int = 23, end: int = 6
+) -> DataFrame:
     """Running night-trip counts per vendor."""
     night = trips.where(in_year(F.col(PICKUP), year) & hour_band(F.hour(PICKUP), start, end))
     return count_by(night.select("VendorID"), ["VendorID"], "NightTrips")
