@@ -13,19 +13,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def cents(c: Column) -> Column:
-    """The amount in whole cents as a long.
+def cents(c: Column, scale: int = 2) -> Column:
+    """The amount in units of ``10 ** -scale`` (whole cents by default) as a long.
 
     ``rint`` rounds to the nearest integer in floating point; for amounts
-    held as whole cents it gives the same integer as decimal rounding
+    held at that scale it gives the same integer as decimal rounding
     without the cost of ``round``, which goes through ``BigDecimal``.
+    Amounts with more decimals than ``scale`` are rounded to it.
     """
-    return F.rint(c * 100.0).cast("bigint")
+    return F.rint(c * float(10**scale)).cast("bigint")
 
 
-def sum_cents(c: Column) -> Column:
-    """Exact sum of an amount column, back in dollars as a double.
+def sum_cents(c: Column, scale: int = 2) -> Column:
+    """Exact sum of an amount column at ``scale`` decimals, back as a double.
 
     NULLs are skipped; a sum over only NULLs is NULL.
     """
-    return F.sum(cents(c)) / 100.0
+    return F.sum(cents(c, scale)) / float(10**scale)

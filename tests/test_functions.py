@@ -147,3 +147,9 @@ def test_sum_cents_is_exact_and_null_when_all_null(spark):
     df = spark.createDataFrame([(1, 0.1), (1, 0.2), (1, -0.3), (2, None)], "k int, x double")
     got = dict(df.groupBy("k").agg(sum_cents(F.col("x")).alias("s")).collect())
     assert got == {1: 0.0, 2: None}
+
+
+def test_sum_scale_is_a_parameter(spark):
+    df = spark.createDataFrame([(0.001,), (0.002,), (0.0004,)], "x double")
+    assert df.agg(sum_cents(F.col("x"))).first()[0] == 0.0
+    assert df.agg(sum_cents(F.col("x"), scale=3)).first()[0] == 0.003
