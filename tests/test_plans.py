@@ -35,7 +35,13 @@ def test_no_python_evaluation(spark, tiny_dir, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["revenue_by_pickup_borough", "top_zone_pairs", "trips_with_both_zones", "borough_flow_matrix"],
+    [
+        "revenue_by_pickup_borough",
+        "top_zone_pairs",
+        "trips_with_both_zones",
+        "borough_flow_matrix",
+        "intra_borough_trips_sql",
+    ],
 )
 def test_zone_lookups_are_broadcast(spark, tiny_dir, name):
     plan = _plan(getattr(batch, name)(spark, tiny_dir))
