@@ -56,17 +56,28 @@ def lookup_join(
 
     ``columns`` maps output names to dimension columns.  With ``how="inner"``
     a NULL or unmatched key drops the fact row; dimension keys are expected
-    to be unique, otherwise a fact row repeats once per match.
+    to be unique, otherwise a fact row repeats once per match.  A dimension
+    key held as text (a lookup read from CSV) is parsed as an integer first,
+    as in :func:`lookup_join_text_key`.
     """
     key = f"__{fact_key}_lookup_key"
     side = dim.select(
-        F.col(dim_key).alias(key), *(F.col(src).alias(out) for out, src in columns.items())
+        _typed_key(fact, dim, fact_key, dim_key).alias(key),
+        *(F.col(src).alias(out) for out, src in columns.items()),
     )
     if fits_broadcast(dim, max_broadcast_rows):
         side = F.broadcast(side)
     return fact.join(side, F.col(fact_key) == F.col(key), how).drop(key)
 
 
+def _typed_key(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str) -> Column:
+    """The dimension key, parsed as an integer when it is text and the fact key is not."""
+    fact_type = dict(fact.dtypes)[fact_key]
+    if dict(dim.dtypes)[dim_key] == "string" and fact_type != "string":
+        return int_from_text(F.col(dim_key), "bigint")
+    return F.col(dim_key)
+
+
 def endpoint_join(
     trips: DataFrame,
     zones: DataFrame,
@@ -121,10 +132,11 @@ def known_key_flag(
     subqueries, use a left join with the distinct keys instead.
     """
     if not fact.isStreaming:
-        found = dim.where(F.col(dim_key) == F.col(fact_key).outer()).exists()
+        found = dim.where(_typed_key(fact, dim, fact_key, dim_key) == F.col(fact_key).outer()).exists()
         return fact.select("*", found.alias(flag))
     key = f"__{flag}_key"
-    keys = dim.select(F.col(dim_key).alias(key)).where(F.col(key).isNotNull()).distinct()
+    keys = dim.select(_typed_key(fact, dim, fact_key, dim_key).alias(key))
+    keys = keys.where(F.col(key).isNotNull()).distinct()
     keys = keys.withColumn(flag, F.lit(True))
     if fits_broadcast(dim):
         keys = F.broadcast(keys)
@@ -134,7 +146,7 @@ def known_key_flag(
 
 def semi_join_known(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str) -> DataFrame:
     """Keep fact rows whose key occurs in the dimension (no columns added)."""
-    keys = dim.select(F.col(dim_key).alias("__semi_key"))
+    keys = dim.select(_typed_key(fact, dim, fact_key, dim_key).alias("__semi_key"))
     if fits_broadcast(dim):
         keys = F.broadcast(keys)
     return fact.join(keys, F.col(fact_key) == F.col("__semi_key"), "left_semi")

@@ -131,3 +131,14 @@ def test_calendar_grids(spark):
     assert date_spine(spark, 2023).count() == 365
     grid = weekday_hour_grid(spark)
     assert grid.count() == 168 and grid.distinct().count() == 168
+
+
+def test_lookups_read_from_csv_join_by_parsed_ids(spark):
+    fact = spark.createDataFrame([(7,), (8,), (9,)], "k int")
+    # A made-up lookup as read from CSV: every column text, one id padded, one not a number.
+    dim = spark.createDataFrame([("07", "x"), (" 8", "y"), ("n/a", "z")], "id string, name string")
+    joined = lookups.lookup_join(fact, dim, "k", "id", {"name": "name"})
+    assert sorted(tuple(r) for r in joined.collect()) == [(7, "x"), (8, "y")]
+    flagged = lookups.known_key_flag(fact, dim, "k", "id", "known")
+    assert sorted(tuple(r) for r in flagged.collect()) == [(7, True), (8, True), (9, False)]
+    assert sorted(r[0] for r in lookups.semi_join_known(fact, dim, "k", "id").collect()) == [7, 8]
