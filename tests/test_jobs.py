@@ -256,3 +256,18 @@ def test_raw_csv_file_through_the_string_and_line_readers(spark):
     lines = read_lines(spark, path)
     got_lines = {r["hour"]: (r["avg_latitude"], r["avg_longitude"]) for r in coordinates.hourly_pickup_centroid_lines(lines, header).collect()}
     assert got_lines == {8: (40.0, -74.0)}
+
+
+def test_zone_lookup_read_from_csv_gives_the_same_reports(spark, small_dir):
+    from taxilens.sources.tables import read_csv_strings
+
+    folder = _fresh("taxilens-zones-csv-")
+    lookup = read_table(spark, small_dir, "zones")
+    lookup.coalesce(1).write.option("header", "true").csv(os.path.join(folder, "zones"))
+    text_lookup = read_csv_strings(spark, os.path.join(folder, "zones"))
+    assert dict(text_lookup.dtypes)["LocationID"] == "string"
+    trips = read_table(spark, small_dir, "zone_trips")
+    assert _same_multiset(
+        zones.revenue_by_pickup_borough(trips, text_lookup), zones.revenue_by_pickup_borough(trips, lookup)
+    )
+    assert _same_multiset(zones.top_zone_pairs(trips, text_lookup), zones.top_zone_pairs(trips, lookup))
