@@ -14,7 +14,6 @@ from taxilens.functions.geo import haversine_km, on_earth
 from taxilens.functions.text import (
     decimal_from_text,
     int_from_text,
-    is_decimal_text,
     lenient_time,
     strict_time,
 )
@@ -261,9 +260,9 @@ def text_row_reason() -> Column:
     bad_time = strict_time(F.col(PICKUP)).isNull() | strict_time(F.col(DROPOFF)).isNull()
     bad_number = F.lit(False)
     for c in GEO_DOUBLE_COLUMNS:
-        bad_number = bad_number | (
-            F.col(c).isNotNull() & ~is_decimal_text(F.col(c), allow_special=False)
-        )
+        value = decimal_from_text(F.col(c), allow_special=False)
+        finite = value.isNotNull() & (F.abs(value) < F.lit(float("inf")))
+        bad_number = bad_number | (F.col(c).isNotNull() & ~finite)
     for c in GEO_INT_COLUMNS:
         bad_number = bad_number | (F.col(c).isNotNull() & int_from_text(F.col(c)).isNull())
     return (
@@ -497,8 +496,9 @@ def _sql_reason() -> str:
         f"{_sql_strict_time(PICKUP)} IS NULL OR {_sql_strict_time(DROPOFF)} IS NULL"
     )
     bad_numbers = [
-        f"({c} IS NOT NULL AND NOT regexp_full_match(trim({c}), "
-        f"'[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?'))"
+        f"({c} IS NOT NULL AND NOT coalesce(regexp_full_match(trim({c}), "
+        f"'[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+        f"AND isfinite(try_cast(trim({c}) AS DOUBLE)), false))"
         for c in GEO_DOUBLE_COLUMNS
     ] + [f"({c} IS NOT NULL AND {_sql_int(c)} IS NULL)" for c in GEO_INT_COLUMNS]
     return (

@@ -204,3 +204,30 @@ def test_text_key_lookup_matches_padded_ids(spark, zone_tables):
     )
     got = _rows(zones.trips_with_pickup_zone_text_key(trips, text_lookup).select("PULocationID", "PickupZone"))
     assert got == [(1, "Alpha"), (1, "Alpha"), (1, "Alpha"), (2, "Beta"), (5, "N/A")]
+
+
+def test_text_validation_reasons(spark):
+    base = ["1", "2015-01-15 08:00:00", "2015-01-15 08:10:00", "1", "1.0", "-74.0", "40.0",
+            "1", "N", "-73.9", "40.7", "1", "10.0", "0.5", "0.5", "2.0", "0", "0.3", "13.3"]
+
+    def row(**changes):
+        values = dict(zip(GEO_TRIP_COLUMNS, base))
+        values.update(changes)
+        return tuple(values[c] for c in GEO_TRIP_COLUMNS)
+
+    # Made-up text rows, each breaking one rule (or none).
+    rows = [
+        row(),
+        row(VendorID=None),
+        row(tpep_dropoff_datetime="2015-01-15T08:10:00"),
+        row(fare_amount="1e999"),
+        row(tip_amount="nan"),
+        row(payment_type="1.0"),
+        row(passenger_count=" 2 ", trip_distance=" 3.5"),
+        row(VendorID=None, fare_amount="x"),
+    ]
+    text = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in GEO_TRIP_COLUMNS))
+    reasons = [r["reason"] for r in coordinates.classify_trip_text(text).collect()]
+    assert reasons == [
+        "valid", "missing_field", "bad_time", "bad_number", "bad_number", "bad_number", "valid", "missing_field",
+    ]
