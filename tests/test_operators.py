@@ -142,3 +142,43 @@ def test_lookups_read_from_csv_join_by_parsed_ids(spark):
     flagged = lookups.known_key_flag(fact, dim, "k", "id", "known")
     assert sorted(tuple(r) for r in flagged.collect()) == [(7, True), (8, True), (9, False)]
     assert sorted(r[0] for r in lookups.semi_join_known(fact, dim, "k", "id").collect()) == [7, 8]
+
+
+def test_simple_filters(spark):
+    df = spark.sql(
+        "SELECT * FROM VALUES"
+        " (TIMESTAMP_NTZ'2024-01-01 23:30:00', 'a', 'a', 0.0, 1.0, '0'),"
+        " (TIMESTAMP_NTZ'2024-06-01 12:00:00', 'a', 'b', 1.0, 1.0, '0.0'),"
+        " (TIMESTAMP_NTZ'2023-12-31 05:00:00', NULL, 'b', NULL, 2.0, NULL)"
+        " AS t(ts, x, y, lat, lon, txt)"
+    )
+    assert filters.filter_year(df, "ts", 2024).count() == 2
+    assert filters.filter_hour_band(df, "ts", 23, 6).count() == 2
+    assert filters.filter_same_endpoints(df, "x", "y").count() == 1
+    assert filters.filter_different_endpoints(df, "x", "y").count() == 1
+    assert filters.filter_nonzero_coords(df, "lat", "lon").count() == 1
+    assert filters.filter_text_sentinel(df, ["txt"]).count() == 1
+    lines = spark.createDataFrame([("h",), ("x",), ("h",), ("",)], "value string")
+    assert [r[0] for r in filters.drop_header_lines(lines, "h").collect()] == ["x", ""]
+
+
+def test_count_sum_and_pair_aggregates(spark):
+    df = spark.createDataFrame(
+        [("a", "b", 0.1), ("a", "b", 0.2), ("b", "a", None), (None, "a", 0.3)], "o string, d string, x double"
+    )
+    pairs = {(r[0], r[1]): r[2] for r in aggregates.pair_counts(df, "o", "d").collect()}
+    assert pairs == {("a", "b"): 2, ("b", "a"): 1, (None, "a"): 1}
+    exact = {r[0]: r[1] for r in aggregates.sum_by(df, ["o"], {"s": "x"}).collect()}
+    assert exact == {"a": 0.3, "b": None, None: 0.3}
+    loose = {r[0]: r[1] for r in aggregates.sum_by(df, ["o"], {"s": "x"}, exact_cents=False).collect()}
+    assert abs(loose["a"] - 0.3) < 1e-12
+    counted = {r[0]: r[1] for r in aggregates.count_by(df, ["o"], "n").collect()}
+    assert counted == {"a": 2, "b": 1, None: 1}
+    totals = aggregates.with_grand_total(aggregates.count_by(df, ["o"], "n"), "n", "all")
+    assert {r["all"] for r in totals.collect()} == {4}
+
+
+def test_approx_quantiles_return_actual_values(spark):
+    df = spark.createDataFrame([("g", float(v)) for v in range(1, 101)], "k string, v double")
+    row = aggregates.approx_quantiles(df, ["k"], "v", {"p50": 0.5, "p90": 0.9}, count_name="n").first()
+    assert row["n"] == 100 and row["p50"] in (50.0, 51.0) and row["p90"] in (90.0, 91.0)
