@@ -111,13 +111,20 @@ def validate_trip_text(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def partition_trips_by_month(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_month: int | None = None,
 ) -> DataFrame:
     """Write the 2024 trips partitioned by pickup year and month; return rows per partition.
 
     Reruns replace only the partitions they write (dynamic partition
     overwrite), so a rerun or a restart after a stop leaves one copy of
-    every row.
+    every row.  By default each task writes the months it holds, which
+    needs no shuffle; with ``files_per_month`` the rows are first shuffled
+    by month and a deterministic hash of the row, so every month is written
+    as at most that many files and a busy month is still split over that
+    many tasks.
     """
     path = _out(spark, "partition_trips_by_month", data_dir, out_dir)
     trips = read_table(spark, data_dir, "zone_trips").select(*ZONE_TRIP_COLUMNS)
@@ -127,6 +134,9 @@ def partition_trips_by_month(
             "pickup_month": F.month("tpep_pickup_datetime"),
         }
     )
+    if files_per_month:
+        spread = F.pmod(F.xxhash64(*ZONE_TRIP_COLUMNS), F.lit(files_per_month))
+        keyed = keyed.repartition("pickup_year", "pickup_month", spread)
     write_partitioned(keyed, path, ["pickup_year", "pickup_month"])
     table = spark.read.parquet(path)
     return table.groupBy(

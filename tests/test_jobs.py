@@ -271,3 +271,13 @@ def test_zone_lookup_read_from_csv_gives_the_same_reports(spark, small_dir):
         zones.revenue_by_pickup_borough(trips, text_lookup), zones.revenue_by_pickup_borough(trips, lookup)
     )
     assert _same_multiset(zones.top_zone_pairs(trips, text_lookup), zones.top_zone_pairs(trips, lookup))
+
+
+def test_partitioned_write_with_bounded_files_per_month(spark, small_dir):
+    out = _fresh("taxilens-months-bounded-")
+    counts = {tuple(r[:2]): r[2] for r in outputs.partition_trips_by_month(spark, small_dir, out, 2).collect()}
+    table = spark.read.parquet(out).select(*ZONE_TRIP_COLUMNS)
+    assert _same_multiset(table, read_table(spark, small_dir, "zone_trips").select(*ZONE_TRIP_COLUMNS))
+    assert sum(counts.values()) == table.count()
+    month = os.path.join(out, "pickup_year=2024", "pickup_month=1")
+    assert len([f for f in os.listdir(month) if f.endswith(".parquet")]) <= 2
