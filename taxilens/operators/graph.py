@@ -63,7 +63,10 @@ def pagerank(
     step of size ``s`` the distance to the exact solution is at most
     ``s d / (1 - d)``; iteration stops once that bound is below
     ``tolerance`` times the smallest rank, which bounds every rank's
-    relative error by ``tolerance``.
+    relative error by ``tolerance``.  Graphs with several closed groups of
+    nodes keep an error component that shrinks by exactly ``d`` per step;
+    when the steps show that rate, the last step is extrapolated
+    geometrically, which removes that component at once.
     """
     spark = nodes.sparkSession
     run = work_path(spark, "pagerank", uuid.uuid4().hex)
@@ -90,6 +93,7 @@ def pagerank(
     transitions = materialise(links.unionByName(itself), "transitions")
     ranks = node_ids.select("id", F.lit(1.0 / n).alias("rank"))
     done = 0
+    last_step = None
     while done < max_steps:
         previous = ranks
         for _ in range(max(steps_per_job, 1) - 1):
@@ -98,12 +102,27 @@ def pagerank(
         done += steps_per_job
         block = materialise(
             current.join(previous.withColumnRenamed("rank", "before"), "id").select(
-                "id", "rank", F.abs(F.col("rank") - F.col("before")).alias("delta")
+                "id", "rank", (F.col("rank") - F.col("before")).alias("change")
             ),
             f"step-{done}",
         )
-        stats = block.agg(F.sum("delta").alias("step"), F.min("rank").alias("smallest")).first()
+        stats = block.agg(
+            F.sum(F.abs("change")).alias("step"), F.min("rank").alias("smallest")
+        ).first()
         ranks = block.select("id", "rank")
         if stats["step"] * damping / (1.0 - damping) <= tolerance * stats["smallest"]:
             break
+        # When the steps shrink by the damping factor, the remaining error
+        # lies along directions the map scales by exactly d, and
+        # extrapolating the last step geometrically removes it.  The test
+        # above still decides when to stop, so this only saves steps.
+        ratio = stats["step"] / last_step if last_step else None
+        last_step = stats["step"]
+        if ratio is not None and abs(ratio - damping**steps_per_job) <= 0.02 * damping**steps_per_job:
+            ahead = damping / (1.0 - damping)
+            ranks = materialise(
+                block.select("id", (F.col("rank") + ahead * F.col("change")).alias("rank")),
+                f"extrapolated-{done}",
+            )
+            last_step = None
     return ranks.select("id", F.col("rank").alias("pagerank"))
