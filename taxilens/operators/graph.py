@@ -93,36 +93,53 @@ def pagerank(
     transitions = materialise(links.unionByName(itself), "transitions")
     ranks = node_ids.select("id", F.lit(1.0 / n).alias("rank"))
     done = 0
-    last_step = None
+    extrapolate = True
+    undo = None
     while done < max_steps:
-        previous = ranks
-        for _ in range(max(steps_per_job, 1) - 1):
-            previous = _step(previous, transitions, n, damping, small)
+        before_last = ranks
+        for _ in range(max(steps_per_job, 2) - 2):
+            before_last = _step(before_last, transitions, n, damping, small)
+        previous = _step(before_last, transitions, n, damping, small)
         current = _step(previous, transitions, n, damping, small)
-        done += steps_per_job
+        done += max(steps_per_job, 2)
         block = materialise(
-            current.join(previous.withColumnRenamed("rank", "before"), "id").select(
-                "id", "rank", (F.col("rank") - F.col("before")).alias("change")
+            current.join(previous.withColumnRenamed("rank", "before"), "id")
+            .join(before_last.withColumnRenamed("rank", "earlier"), "id")
+            .select(
+                "id",
+                "rank",
+                (F.col("rank") - F.col("before")).alias("change"),
+                (F.col("before") - F.col("earlier")).alias("last_change"),
             ),
             f"step-{done}",
         )
         stats = block.agg(
-            F.sum(F.abs("change")).alias("step"), F.min("rank").alias("smallest")
+            F.sum(F.abs("change")).alias("step"),
+            F.min("rank").alias("smallest"),
+            F.sum(F.col("change") * F.col("last_change")).alias("along"),
+            F.sum(F.col("last_change") * F.col("last_change")).alias("last_size"),
+            F.sum(F.col("change") * F.col("change")).alias("size"),
         ).first()
+        if undo is not None and stats["step"] >= undo[1]:
+            # The extrapolation did not help: go back and stop extrapolating.
+            ranks, extrapolate, undo = undo[0], False, None
+            continue
+        undo = None
         ranks = block.select("id", "rank")
         if stats["step"] * damping / (1.0 - damping) <= tolerance * stats["smallest"]:
             break
-        # When the steps shrink by the damping factor, the remaining error
-        # lies along directions the map scales by exactly d, and
+        # When each step is the previous one scaled by exactly d, the
+        # remaining error lies along directions the map scales by d, and
         # extrapolating the last step geometrically removes it.  The test
         # above still decides when to stop, so this only saves steps.
-        ratio = stats["step"] / last_step if last_step else None
-        last_step = stats["step"]
-        if ratio is not None and abs(ratio - damping**steps_per_job) <= 0.02 * damping**steps_per_job:
-            ahead = damping / (1.0 - damping)
-            ranks = materialise(
-                block.select("id", (F.col("rank") + ahead * F.col("change")).alias("rank")),
-                f"extrapolated-{done}",
-            )
-            last_step = None
+        if extrapolate and stats["last_size"] > 0:
+            ratio = stats["along"] / stats["last_size"]
+            aligned = stats["along"] ** 2 >= 0.9999 * stats["size"] * stats["last_size"]
+            if aligned and abs(ratio - damping) <= 1e-3 * damping:
+                ahead = damping / (1.0 - damping)
+                undo = (ranks, stats["step"])
+                ranks = materialise(
+                    block.select("id", (F.col("rank") + ahead * F.col("change")).alias("rank")),
+                    f"extrapolated-{done}",
+                )
     return ranks.select("id", F.col("rank").alias("pagerank"))

@@ -182,3 +182,25 @@ def test_approx_quantiles_return_actual_values(spark):
     df = spark.createDataFrame([("g", float(v)) for v in range(1, 101)], "k string, v double")
     row = aggregates.approx_quantiles(df, ["k"], "v", {"p50": 0.5, "p90": 0.9}, count_name="n").first()
     assert row["n"] == 100 and row["p50"] in (50.0, 51.0) and row["p90"] in (90.0, 91.0)
+
+
+def test_pagerank_on_a_made_up_graph_matches_an_exact_solve(spark):
+    from taxilens.operators.graph import pagerank
+
+    rng = random.Random(3)
+    n = 30
+    # Made-up weighted edges: nodes 25-27 are dangling, 28-29 form a closed pair, 24 is isolated.
+    edges = [(a, b, float(rng.randint(1, 9))) for a in range(24) for b in range(24) if rng.random() < 0.2]
+    edges += [(28, 29, 2.0), (29, 28, 1.0), (3, 28, 4.0), (5, 25, 1.0), (6, 26, 2.0), (7, 27, 3.0)]
+    nodes = spark.createDataFrame([(i,) for i in range(n)], "id bigint")
+    edge_df = spark.createDataFrame(edges, "src bigint, dst bigint, weight double")
+    got = {r["id"]: r["pagerank"] for r in pagerank(nodes, edge_df).collect()}
+    w = np.zeros((n, n))
+    for a, b, x in edges:
+        w[a, b] += x
+    m = np.zeros((n, n))
+    for a in range(n):
+        m[:, a] = w[a] / w[a].sum() if w[a].sum() > 0 else 1.0 / n
+    exact = np.linalg.solve(np.eye(n) - 0.85 * m, np.full(n, 0.15 / n))
+    assert abs(sum(got.values()) - 1.0) < 1e-9
+    assert all(abs(got[i] - exact[i]) <= 1e-6 * exact[i] for i in range(n))
