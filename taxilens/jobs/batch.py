@@ -1,9 +1,15 @@
-"""Read-only questions as jobs of ``(spark, data_dir)``."""
+"""Read-only questions as jobs of ``(spark, data_dir)``.
+
+Jobs that parse raw lines spread a table stored as few large row groups
+over all task slots first (a no-op for tables that already arrive in many
+partitions), since splitting and parsing lines is the costly part.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from taxilens.operators.partitioning import spread_small_input
 from taxilens.plans import calendar, coordinates, quality, zones
 from taxilens.sources.tables import read_table
 
@@ -43,7 +49,7 @@ def hourly_pickup_centroid_text(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def hourly_pickup_centroid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return coordinates.hourly_pickup_centroid_lines(_lines(spark, data_dir))
+    return coordinates.hourly_pickup_centroid_lines(spread_small_input(_lines(spark, data_dir)))
 
 
 def drop_header_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +57,7 @@ def drop_header_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_pickup_fields_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return coordinates.parse_pickup_fields_from_lines(_lines(spark, data_dir))
+    return coordinates.parse_pickup_fields_from_lines(spread_small_input(_lines(spark, data_dir)))
 
 
 def parse_pickup_time_strict(spark: SparkSession, data_dir: str) -> DataFrame:
