@@ -3,11 +3,44 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from taxilens.llm.mixing import mix_sources
 from taxilens.llm.near_duplicates import near_duplicate_components
+from taxilens.llm.packing import pack_best_fit
+from taxilens.llm.scratch import saved
+from taxilens.llm.secrets import find_secrets
+from taxilens.llm.tokens import token_pieces, with_checksum
 from taxilens.sources.tables import read_table
 
+BASIC_KINDS = ("assign", "access", "hex")
+
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents grouped by links of at least 90% shared three-word shingles."""
     return near_duplicate_components(read_table(spark, data_dir, "documents"), words=3, percent=90)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: counts by kind, all spans, and a digest of the three basic kinds."""
+    found = find_secrets(read_table(spark, data_dir, "documents"))
+    of_kind = lambda kind: F.filter("secrets", lambda s: s["kind"] == kind)
+    joined = lambda spans: F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+    return found.select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in BASIC_KINDS),
+        F.sha2(joined(F.filter("secrets", lambda s: s["kind"].isin(*BASIC_KINDS))), 256).alias("base_sha256"),
+        joined(F.col("secrets")).alias("spans"),
+    )
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents as token pieces, packed into sequences of 1,024 tokens."""
+    pieces = with_checksum(token_pieces(read_table(spark, data_dir, "documents")))
+    return pack_best_fit(saved(pieces, "pieces"))
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a weighted mix of all sources takes."""
+    mix = mix_sources(read_table(spark, data_dir, "documents"))
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("times") * F.col("size")).alias("taken"))
