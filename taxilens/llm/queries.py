@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from taxilens.llm.languages import fit_languages, predicted_language
 from taxilens.llm.mixing import mix_sources
 from taxilens.llm.near_duplicates import near_duplicate_components
 from taxilens.llm.packing import pack_best_fit
 from taxilens.llm.scratch import saved
 from taxilens.llm.secrets import find_secrets
+from taxilens.llm.shards import place_on_shards
 from taxilens.llm.tokens import token_pieces, with_checksum
 from taxilens.sources.tables import read_table
 
@@ -44,3 +46,18 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a weighted mix of all sources takes."""
     mix = mix_sources(read_table(spark, data_dir, "documents"))
     return mix.select("doc_id", "size", "source_size", "target", (F.col("times") * F.col("size")).alias("taken"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted language of every document, learned from three quarters of the labelled ones."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = fit_languages(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), predicted_language("text", model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training shard of every document, out of 64."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "n_chars")
+    return place_on_shards(docs, ["doc_id"], [f"shard-{i:02}" for i in range(64)])
