@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxilens.llm.languages import fit_languages, predicted_language
+from taxilens.llm.licenses import license_notices
 from taxilens.llm.mixing import mix_sources
 from taxilens.llm.near_duplicates import near_duplicate_components
 from taxilens.llm.packing import pack_best_fit
 from taxilens.llm.scratch import saved
 from taxilens.llm.secrets import find_secrets
 from taxilens.llm.shards import place_on_shards
-from taxilens.llm.tokens import token_pieces, with_checksum
+from taxilens.llm.tokens import token_pieces
 from taxilens.sources.tables import read_table
 
 BASIC_KINDS = ("assign", "access", "hex")
@@ -38,7 +39,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents as token pieces, packed into sequences of 1,024 tokens."""
-    pieces = with_checksum(token_pieces(read_table(spark, data_dir, "documents")))
+    pieces = token_pieces(read_table(spark, data_dir, "documents")).drop("ids")
     return pack_best_fit(saved(pieces, "pieces"))
 
 
@@ -61,3 +62,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training shard of every document, out of 64."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "n_chars")
     return place_on_shards(docs, ["doc_id"], [f"shard-{i:02}" for i in range(64)])
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices in all documents, with their place and how much of the notice is there."""
+    return license_notices(read_table(spark, data_dir, "documents"))
