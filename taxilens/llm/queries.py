@@ -9,11 +9,13 @@ from taxilens.llm.languages import fit_languages, predicted_language
 from taxilens.llm.licenses import license_notices
 from taxilens.llm.mixing import mix_sources
 from taxilens.llm.near_duplicates import near_duplicate_components
+from taxilens.llm.neighbours import nearest
 from taxilens.llm.packing import pack_best_fit
 from taxilens.llm.scratch import saved
 from taxilens.llm.secrets import find_secrets
 from taxilens.llm.shards import place_on_shards
 from taxilens.llm.tokens import token_pieces
+from taxilens.llm.urls import judge_urls
 from taxilens.sources.tables import read_table
 
 BASIC_KINDS = ("assign", "access", "hex")
@@ -67,3 +69,13 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices in all documents, with their place and how much of the notice is there."""
     return license_notices(read_table(spark, data_dir, "documents"))
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's address is allowed or blocked, and by which rule or path template."""
+    return judge_urls(read_table(spark, data_dir, "pages"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector, found through layered graphs."""
+    return nearest(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, 20)
