@@ -9,7 +9,7 @@ it is broadcast, and a row finds its shard by one hash and one lookup.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from hashlib import blake2b
 from operator import or_
@@ -21,16 +21,19 @@ from pyspark.sql import functions as F
 SLOTS = 65_537
 
 
+def _preferences(shard: str, slots: int) -> Iterator[int]:
+    """All slots, in an order that only the shard's name decides."""
+    digest = blake2b(shard.encode(), digest_size=16).digest()
+    first, step = int.from_bytes(digest[:8]) % slots, int.from_bytes(digest[8:]) % (slots - 1) + 1
+    return ((first + i * step) % slots for i in range(slots))
+
+
 def shard_table(shards: Sequence[str], slots: int = SLOTS) -> list[str]:
     """The shard of each slot.  ``slots`` is a prime; ``shards`` are distinct names, in any order."""
     if not 0 < len(set(shards)) == len(shards) <= slots:
         raise ValueError("give at least one shard, no name twice, and no more shards than slots")
     names = sorted(shards)
-    preferences = []
-    for name in names:
-        digest = blake2b(name.encode(), digest_size=16).digest()
-        first, step = int.from_bytes(digest[:8]) % slots, int.from_bytes(digest[8:]) % (slots - 1) + 1
-        preferences.append((first + i * step) % slots for i in range(slots))
+    preferences = [_preferences(name, slots) for name in names]
     table: list[str | None] = [None] * slots
     for turn in range(slots):
         shard = turn % len(names)
