@@ -11,14 +11,17 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from taxilens.llm.words import U64, mixed
 
 #: Characters in a k-gram, and k-grams in a window.
 GRAM, WINDOW = 12, 24
+#: Texts of a column that a task holds at once.
+TEXTS_AT_ONCE = 200
 BASE = 0x9E3779B97F4A7C15
 
 
@@ -72,19 +75,30 @@ def winnow(text: str | None, gram: int = GRAM, window: int = WINDOW) -> tuple[np
     return places[(last - (least & last)).astype(np.int64)], (least >> U64(32)).astype(np.int64)
 
 
+def _arrays(marks: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
+    offsets = np.concatenate([[0], np.cumsum([len(m) for m in marks])]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([np.empty(0, np.int64), *marks]).astype(np.int64)).cast(kind))
+
+
 def with_fingerprints(df: DataFrame, *texts: str, gram: int = GRAM, window: int = WINDOW) -> DataFrame:
     """Replace each text column by its fingerprint, a struct of ``positions`` and ``hashes``.
 
     Other columns stay.  Equal texts have equal fingerprints; null counts as
     an empty text, whose arrays are empty.
     """
-
-    def marks(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame([winnow(text, gram, window) for text in batch], columns=["positions", "hashes"])
-
-    fingerprint = F.pandas_udf(marks, "positions array<int>, hashes array<long>")
-    return df.withColumns({text: fingerprint(text) for text in texts})
+    fingerprint = StructType().add("positions", ArrayType(IntegerType())).add("hashes", ArrayType(LongType()))
+    schema = StructType([StructField(f.name, fingerprint if f.name in texts else f.dataType) for f in df.schema])
+
+    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (b.slice(i, TEXTS_AT_ONCE) for b in batches for i in range(0, len(b), TEXTS_AT_ONCE)):
+            columns = dict(zip(batch.schema.names, batch.columns, strict=True))
+            for name in texts:
+                marks = [winnow(text, gram, window) for text in columns[name].to_pylist()]
+                parts = [_arrays([m[0] for m in marks], pa.int32()), _arrays([m[1] for m in marks], pa.int64())]
+                columns[name] = pa.StructArray.from_arrays(parts, ["positions", "hashes"])
+            yield pa.record_batch(columns)
+
+    return df.mapInArrow(marked, schema)
 
 
 def likeness(a: str, b: str) -> Column:
