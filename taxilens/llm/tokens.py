@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import json
 import os
-import re
 import zlib
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 #: How byte-level BPE splits a text before merging bytes.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Distinct words whose ids a task remembers; beyond that it starts afresh.
-REMEMBERED_WORDS = 400_000
+#: Documents whose ids a task holds at once.
+DOCUMENTS_AT_ONCE = 500
 
 
 def byte_ranks(vocabulary: dict[str, int]) -> dict[bytes, int]:
@@ -32,43 +32,12 @@ def byte_ranks(vocabulary: dict[str, int]) -> dict[bytes, int]:
     return {bytes(byte[c] for c in word): i for word, i in vocabulary.items()}
 
 
-class _Words(dict):
-    """Ids of space-led words as little-endian unsigned 32-bit numbers, encoded when first seen."""
-
-    def __init__(self, encoding: tiktoken.Encoding):
-        self.encoding = encoding
-
-    def encode(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self[word] = self.encode(" " + word)
-        return ids
-
-
-class Encoder:
-    """Byte-level BPE ids of texts.
-
-    No token reaches across a single space between two other characters, so
-    texts are cut there and each distinct word is encoded once.  Texts with
-    longer white space are encoded whole.
-    """
-
-    def __init__(self, tokenizer: str):
-        model = json.loads(tokenizer)
-        special = {t["content"] for t in model["added_tokens"] if t["special"]}
-        ranks = byte_ranks({w: i for w, i in model["model"]["vocab"].items() if w not in special})
-        self.words = _Words(tiktoken.Encoding("bytes", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={}))
-        self.loose = re.compile(r" \s|\s ")
-
-    def __call__(self, text: str) -> bytes:
-        """Ids as little-endian unsigned 32-bit numbers."""
-        if self.loose.search(text):
-            return self.words.encode(text)
-        if len(self.words) > REMEMBERED_WORDS:
-            self.words.clear()
-        first, *rest = text.split(" ")
-        return self.words.encode(first) + b"".join(map(self.words.__getitem__, rest))
+def load_encoding(tokenizer: str) -> tiktoken.Encoding:
+    """Encoder for the byte-level BPE model of a tokenizer file's text; special tokens count as plain text."""
+    model = json.loads(tokenizer)
+    special = {t["content"] for t in model["added_tokens"] if t["special"]}
+    ranks = byte_ranks({w: i for w, i in model["model"]["vocab"].items() if w not in special})
+    return tiktoken.Encoding("bytes", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def default_tokenizer() -> str:
@@ -83,47 +52,42 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int =
     that the caller can read.  A document of more than ``capacity`` ids is cut
     into pieces of exactly ``capacity`` ids, except that the first piece may
     be shorter.  Returns ``doc_id``, ``piece`` (from 0), ``start`` (the
-    document's ids before the piece), ``length`` and ``ids``.  A null or empty
-    text gives the one id ``end_id``.
+    document's ids before the piece), ``length``, ``ids`` and ``ids_crc32``
+    (over the ids as little-endian 32-bit numbers).  A null or empty text gives
+    the one id ``end_id``.
     """
     with open(tokenizer or default_tokenizer(), encoding="utf-8") as file:
-        model = docs.sparkSession.sparkContext.broadcast(file.read())
-    last = np.array([end_id], "<u4").tobytes()
+        shared = docs.sparkSession.sparkContext.broadcast({"tokenizer": file.read()})
+    last = np.array([end_id], "<u4")
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = Encoder(model.value)
-        for batch in batches:
-            rows, piece, start, length, found = [], [], [], [], []
+        # A Python worker keeps the broadcast value, and so the encoding, between tasks.
+        encoding = shared.value.get("encoding") or load_encoding(shared.value["tokenizer"])
+        shared.value["encoding"] = encoding
+        for batch in (b.slice(i, DOCUMENTS_AT_ONCE) for b in batches for i in range(0, len(b), DOCUMENTS_AT_ONCE)):
+            rows, piece, start, length, found, sums = [], [], [], [], [], []
             for row, text in enumerate(batch.column("text").to_pylist()):
-                ids = encode(text or "") + last
-                total = len(ids) // 4
-                found.append(ids)
+                ids = np.append(encoding.encode_to_numpy(text or "", disallowed_special=()), last).astype("<u4")
+                total = len(ids)
                 cuts = [0, *range(total % capacity or capacity, total + 1, capacity)]
-                rows += [row] * (len(cuts) - 1)
-                piece += range(len(cuts) - 1)
-                start += cuts[:-1]
-                length += np.diff(cuts).tolist()
+                for i, (a, b) in enumerate(pairwise(cuts)):
+                    rows.append(row)
+                    piece.append(i)
+                    start.append(a)
+                    length.append(b - a)
+                    sums.append(zlib.crc32(ids[a:b]))
+                found.append(ids)
             offsets = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
-            ids = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(found), "<u4").view(np.int32))
-            columns = [batch.column("doc_id").take(pa.array(rows, pa.int64())), pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(length, pa.int64()), ids]
-            yield pa.record_batch(columns, names=["doc_id", "piece", "start", "length", "ids"])
+            columns = {
+                "doc_id": batch.column("doc_id").take(pa.array(rows, pa.int64())),
+                "piece": pa.array(piece, pa.int32()),
+                "start": pa.array(start, pa.int64()),
+                "length": pa.array(length, pa.int64()),
+                "ids": pa.ListArray.from_arrays(offsets, np.concatenate([last[:0], *found]).view("<i4")),
+                "ids_crc32": pa.array(sums, pa.int64()),
+            }
+            yield pa.record_batch(columns)
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        pieces, "doc_id long, piece int, start long, length long, ids array<int>"
+        pieces, "doc_id long, piece int, start long, length long, ids array<int>, ids_crc32 long"
     )
-
-
-def with_checksum(pieces: DataFrame) -> DataFrame:
-    """Replace ``ids`` by ``ids_crc32``, the CRC-32 of the ids as little-endian 32-bit numbers."""
-
-    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("ids")
-            bounds = (ids.offsets.to_numpy() - ids.offsets[0].as_py()) * 4 if len(ids) else [0]
-            data = memoryview(ids.flatten().to_numpy().astype("<i4").tobytes())
-            crc = [zlib.crc32(data[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-            kept = batch.drop_columns(["ids"])
-            yield kept.append_column("ids_crc32", pa.array(crc, pa.int64()))
-
-    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema if f.name != "ids")
-    return pieces.mapInArrow(sums, f"{kept}, ids_crc32 long")
