@@ -3,7 +3,7 @@
 Spark's own casts are more permissive than trip files call for (a double
 cast takes ``1d`` and hexadecimal floats, a timestamp cast takes a bare year
 or a zone suffix), so every parse here is guarded by a regular expression
-that states the accepted text, and the conversion itself is a ``try_cast``
+that states the accepted text up to its very end, and the conversion itself is a ``try_cast``
 or ``try_make_timestamp_ntz`` that yields NULL instead of failing under ANSI
 mode.  Everything stays inside whole-stage code generation.
 """
@@ -14,16 +14,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number with optional sign, fraction and exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Not-a-number and infinities, any letter case, optional sign.
-SPECIAL_PATTERN = r"^(?i)[+-]?(nan|inf|infinity)$"
+SPECIAL_PATTERN = r"^(?i)[+-]?(nan|inf|infinity)\z"
 # An optionally signed integer.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # year-month-day hour:minute:second, four-digit year, other fields one or two digits.
-STRICT_TIME_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+STRICT_TIME_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
 # A date, optionally followed by a time with a space or T and an optional fraction.
 LENIENT_TIME_PATTERN = (
-    r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([ T][0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}(\.[0-9]+)?)?$"
+    r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([ T][0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}(\.[0-9]+)?)?\z"
 )
 
 
@@ -55,9 +55,9 @@ def decimal_from_text(c: Column, dtype: str = "double", allow_special: bool = Tr
     parsed = F.when(t.rlike(DECIMAL_PATTERN), t.try_cast(dtype))
     if allow_special:
         parsed = (
-            parsed.when(lowered.rlike(r"^[+-]?nan$"), F.lit(float("nan")).cast(dtype))
-            .when(lowered.rlike(r"^\+?inf(inity)?$"), F.lit(float("inf")).cast(dtype))
-            .when(lowered.rlike(r"^-inf(inity)?$"), F.lit(float("-inf")).cast(dtype))
+            parsed.when(lowered.rlike(r"^[+-]?nan\z"), F.lit(float("nan")).cast(dtype))
+            .when(lowered.rlike(r"^\+?inf(inity)?\z"), F.lit(float("inf")).cast(dtype))
+            .when(lowered.rlike(r"^-inf(inity)?\z"), F.lit(float("-inf")).cast(dtype))
         )
     return parsed
 

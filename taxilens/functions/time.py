@@ -25,8 +25,7 @@ def in_year(ts: Column, year: int) -> Column:
     """True when ``ts`` lies in calendar ``year``.
 
     Written as a half-open range on the column rather than ``year(ts) =``,
-    so that the predicate reaches the Parquet scan and prunes year
-    partitions.
+    so that the predicate reaches the Parquet scan.
     """
     return (ts >= year_start(year)) & (ts < year_start(year + 1))
 

@@ -9,14 +9,23 @@ lineage of the computation.  Without ``out_dir`` the output goes to
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from taxilens.operators.columns import cast_columns
 from taxilens.plans import calendar, coordinates, quality, zones
-from taxilens.schemas import ZONE_TRIP_COLUMNS
+from taxilens.schemas import (
+    GEO_TRIP_HEADER,
+    ZONE_LOOKUP_HEADER,
+    ZONE_TRIP_COLUMNS,
+    ZONE_TRIP_HEADER,
+    ZONE_TRIP_TYPES,
+)
 from taxilens.session import keyed_name, work_path
-from taxilens.sources.convert import convert_lines_to_parquet
+from taxilens.sources.convert import convert_lines_to_parquet, header_names, split_csv_lines
 from taxilens.sources.tables import read_table, write_parquet, write_partitioned
 
 
@@ -33,6 +42,22 @@ def _written(spark: SparkSession, path: str) -> bool:
     return True
 
 
+def _input_digest(spark: SparkSession, data_dir: str, tables: tuple[str, ...]) -> int:
+    """A number that changes when a file of the tables is added, removed or replaced."""
+    file = ("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    digest = F.sum(F.xxhash64("file_path", "file_size", "file_modification_time").cast("decimal(38,0)"))
+    return hash(tuple(read_table(spark, data_dir, t).select(*file).distinct().agg(digest).first()[0] for t in tables))
+
+
+def _made_from(spark: SparkSession, path: str) -> int | None:
+    """The digest noted at ``path``, if any."""
+    try:
+        row = spark.read.schema("digest long").parquet(path).first()
+    except AnalysisException:
+        return None
+    return row["digest"] if row else None
+
+
 def intra_borough_trips(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write trips within one borough, per borough, and return them largest first."""
     path = _out(spark, "intra_borough_trips", data_dir, out_dir)
@@ -110,39 +135,25 @@ def validate_trip_text(spark: SparkSession, data_dir: str, out_dir: str | None =
     return valid.unionByName(bad)
 
 
-def partition_trips_by_month(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    files_per_month: int | None = None,
-) -> DataFrame:
-    """Write the 2024 trips partitioned by pickup year and month; return rows per partition.
+def partition_trips_by_month(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the 2024 trips partitioned by pickup year and month; return rows per partition written.
 
     Reruns replace only the partitions they write (dynamic partition
     overwrite), so a rerun or a restart after a stop leaves one copy of
-    every row.  By default each task writes the months it holds, which
-    needs no shuffle; with ``files_per_month`` the rows are first shuffled
-    by month and a deterministic hash of the row, so every month is written
-    as at most that many files and a busy month is still split over that
-    many tasks.
+    every row.  Spark's rebalancing gives each month files of the advised
+    size and splits busy months over several tasks.  Partitions that other
+    runs wrote are not reported.
     """
     path = _out(spark, "partition_trips_by_month", data_dir, out_dir)
-    trips = read_table(spark, data_dir, "zone_trips").select(*ZONE_TRIP_COLUMNS)
-    keyed = trips.withColumns(
-        {
-            "pickup_year": F.year("tpep_pickup_datetime"),
-            "pickup_month": F.month("tpep_pickup_datetime"),
-        }
+    months = ["pickup_year", "pickup_month"]
+    trips = read_table(spark, data_dir, "zone_trips").select(
+        *ZONE_TRIP_COLUMNS,
+        F.year("tpep_pickup_datetime").alias("pickup_year"),
+        F.month("tpep_pickup_datetime").alias("pickup_month"),
     )
-    if files_per_month:
-        spread = F.pmod(F.xxhash64(*ZONE_TRIP_COLUMNS), F.lit(files_per_month))
-        keyed = keyed.repartition("pickup_year", "pickup_month", spread)
-    write_partitioned(keyed, path, ["pickup_year", "pickup_month"])
-    table = spark.read.parquet(path)
-    return table.groupBy(
-        F.col("pickup_year").cast("int").alias("pickup_year"),
-        F.col("pickup_month").cast("int").alias("pickup_month"),
-    ).agg(F.count(F.lit(1)).alias("rows"))
+    write_partitioned(trips.hint("rebalance", *months), path, months)
+    table = spark.read.parquet(path).select(*(F.col(m).cast("int").alias(m) for m in months))
+    return table.groupBy(*months).agg(F.count(F.lit(1)).alias("rows")).join(trips.select(*months).distinct(), months, "left_semi")
 
 
 def convert_trip_csv_to_parquet(
@@ -150,7 +161,62 @@ def convert_trip_csv_to_parquet(
 ) -> DataFrame:
     """Convert the raw 2015 trip file to typed Parquet; return the column profile."""
     path = _out(spark, "convert_trip_csv_to_parquet", data_dir, out_dir)
-    return convert_lines_to_parquet(read_table(spark, data_dir, "geo_trip_lines"), path)
+    return convert_lines_to_parquet(read_table(spark, data_dir, "geo_trip_lines"), GEO_TRIP_HEADER, path)
+
+
+# The raw 2024 files: table of lines and header by the name of the typed table.
+RAW_2024_FILES = {
+    "zone_trips": ("zone_trip_lines", ZONE_TRIP_HEADER),
+    "zones": ("zone_lookup_lines", ZONE_LOOKUP_HEADER),
+}
+
+
+def convert_zone_trip_csv_to_parquet(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Convert the raw 2024 trip file and zone lookup file to typed Parquet, one folder each; return their profiles."""
+    base = _out(spark, "convert_zone_trip_csv_to_parquet", data_dir, out_dir)
+    profiles = [
+        convert_lines_to_parquet(read_table(spark, data_dir, lines), header, f"{base}/{name}").select(
+            F.lit(name).alias("table_name"), "*"
+        )
+        for name, (lines, header) in RAW_2024_FILES.items()
+    ]
+    return profiles[0].union(profiles[1])
+
+
+def zone_reports_from_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the four 2024 reports on the raw trip file and the raw zone lookup file.
+
+    The borough and night-trip results are also written, one folder each.
+    """
+    base = _out(spark, "zone_reports_from_csv", data_dir, out_dir)
+    fields = {
+        name: split_csv_lines(read_table(spark, data_dir, lines), header_names(header), header)
+        for name, (lines, header) in RAW_2024_FILES.items()
+    }
+    trips = cast_columns(fields["zone_trips"], ZONE_TRIP_TYPES)
+    lookup = cast_columns(fields["zones"], {"LocationID": "bigint"})
+    write_parquet(zones.intra_borough_trips(trips, lookup), f"{base}/intra_borough_trips")
+    write_parquet(calendar.night_trips_per_vendor(trips), f"{base}/night_trips_per_vendor")
+    no_name, no_trips, no_money = (F.lit(None).cast(t) for t in ("string", "bigint", "double"))
+    reports = (
+        ("intra_borough_trips", spark.read.parquet(f"{base}/intra_borough_trips"), "Borough", no_name, "TotalTrips", no_money),
+        ("night_trips_per_vendor", spark.read.parquet(f"{base}/night_trips_per_vendor"), "VendorID", no_name, "NightTrips", no_money),
+        ("top_zone_pairs", zones.top_zone_pairs(trips, lookup), "PickupZone", F.col("DropoffZone"), "TotalTrips", no_money),
+        ("revenue_by_pickup_borough", zones.revenue_by_pickup_borough(trips, lookup), "Borough", no_name, no_trips, F.col("Total_Revenue")),
+    )
+    rows = [
+        df.select(
+            F.lit(report).alias("report"),
+            F.col(name).cast("string").alias("name"),
+            other.alias("other_name"),
+            (F.col(count) if isinstance(count, str) else count).alias("trips"),
+            money.alias("revenue"),
+        )
+        for report, df, name, other, count, money in reports
+    ]
+    return reduce(DataFrame.union, rows)
 
 
 # The six trip questions run together, each under its own folder.
@@ -186,16 +252,20 @@ def _suite_result(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def trip_report_suite(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the six trip questions, one folder each; return rows written per question.
 
-    A folder already committed by an earlier (possibly interrupted) run of
-    the same input is kept as it is, so a rerun finishes only the missing
-    questions and rewrites nothing.
+    A folder is kept only if it was completed from the very same input files,
+    so a run after a stop finishes the missing questions, and changed input
+    replaces all of them.  What each folder was made from is noted under
+    ``_made_from``, after the folder is complete.
     """
     base = _out(spark, "trip_report_suite", data_dir, out_dir)
+    digest = _input_digest(spark, data_dir, ("zone_trips", "zones", "geo_trips"))
     counts = None
     for name in SUITE:
-        path = f"{base}/{name}"
-        if not _written(spark, path):
+        path, note = f"{base}/{name}", f"{base}/_made_from/{name}"
+        if _made_from(spark, note) != digest or not _written(spark, path):
+            write_parquet(spark.createDataFrame([], "digest long"), note)
             write_parquet(_suite_result(spark, data_dir, name), path)
+            write_parquet(spark.createDataFrame([(digest,)], "digest long"), note)
         written = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
         written = written.select(F.lit(name).alias("report"), "rows")
         counts = written if counts is None else counts.unionByName(written)

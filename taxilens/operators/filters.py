@@ -41,7 +41,13 @@ def filter_text_sentinel(df: DataFrame, columns: Sequence[str], sentinel: str =
 
 
 def filter_year(df: DataFrame, ts: str, year: int) -> DataFrame:
-    """Keep rows whose wall-clock ``ts`` lies in calendar ``year``."""
+    """Keep rows whose wall-clock ``ts`` lies in calendar ``year``.
+
+    A table partitioned by ``pickup_year`` reads only that year's partitions
+    when ``ts`` is the pickup time.
+    """
+    if ts == "tpep_pickup_datetime" and "pickup_year" in df.columns:
+        df = df.where(F.col("pickup_year") == year)
     return df.where(in_year(F.col(ts), year))
 
 

@@ -2,49 +2,34 @@
 
 The graph is an edge table ``(src, dst, weight)`` and a node table ``(id)``.
 Each power step is a join of the rank table with the normalised edges and
-an aggregate by destination, all distributed.  Dangling nodes spread their
-rank evenly over all nodes: the missing rank mass is added back evenly
-after each step (a total over the rank table, which has one row per node),
-so no edges from dangling nodes are materialised.  Several
+an aggregate by destination, all distributed.  A dangling node spreads its
+rank evenly over all nodes, which only scales the solution; so the steps leave
+that rank out, and the result is divided by its total at the end.  Several
 steps are chained into one Spark job and the result is cut from its lineage
 by writing it as a Parquet table in the session's shared folder and reading
 it back.  (A checkpoint would keep the plan's size estimate, which Catalyst
 multiplies at every join, so the estimate would grow without bound from one
-block to the next; a table read back carries its true size.)  Only one
-number per block of steps (the size of the last step) reaches the driver.
+block to the next; a table read back carries its true size.)  A few
+totals per block of steps reach the driver.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taxilens.operators.lookups import BROADCAST_ROW_LIMIT
 from taxilens.session import work_path
 
 
-def _step(ranks: DataFrame, transitions: DataFrame, n: int, damping: float, small: bool) -> DataFrame:
-    # Each block starts from tables read back from storage, which carry
-    # their true sizes, so Spark's own size threshold picks the join
-    # strategy (broadcasting the rank table while it is small).
+def _step(ranks: DataFrame, transitions: DataFrame, n: int, damping: float) -> DataFrame:
     # The transitions hold a zero-weight edge from every node to itself, so
     # the aggregate by destination has a row for every node.
-    raw = (
+    return (
         transitions.join(ranks, transitions["src"] == ranks["id"])
         .groupBy(F.col("dst").alias("id"))
-        .agg(((1.0 - damping) / n + damping * F.sum(F.col("rank") * F.col("p"))).alias("raw"))
-    )
-    if small:
-        # The rank table has one row per node and at most the broadcast
-        # bound of rows, so its total is taken with a window; referencing
-        # it once keeps chained steps linear in plan size.
-        total = F.sum("raw").over(Window.partitionBy())
-        return raw.select("id", (F.col("raw") + (1.0 - total) / n).alias("rank"))
-    missing = raw.agg(((1.0 - F.sum("raw")) / n).alias("fill")).withColumn("__one", F.lit(1))
-    return raw.withColumn("__one", F.lit(1)).join(F.broadcast(missing), "__one").select(
-        "id", (F.col("raw") + F.col("fill")).alias("rank")
+        .agg(((1.0 - damping) / n + damping * F.sum(F.col("rank") * F.col("p"))).alias("rank"))
     )
 
 
@@ -61,9 +46,10 @@ def pagerank(
     Solves ``r(v) = (1 - d)/N + d (sum_a r(a) w(a, v) / W(a) + sum_dangling r(a) / N)``
     by power iteration.  The map contracts L1 distances by ``d``, so after a
     step of size ``s`` the distance to the exact solution is at most
-    ``s d / (1 - d)``; iteration stops once that bound is below
+    ``s d / (1 - d)``; iteration stops once twice that bound is below
     ``tolerance`` times the smallest rank, which bounds every rank's
-    relative error by ``tolerance``.  Graphs with several closed groups of
+    relative error by ``tolerance``.  Raises an error if ``max_steps`` are not
+    enough.  Graphs with several closed groups of
     nodes keep an error component that shrinks by exactly ``d`` per step;
     when the steps show that rate, the last step is extrapolated
     geometrically, which removes that component at once.
@@ -78,10 +64,6 @@ def pagerank(
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("id"), F.lit(0.0).alias("pagerank"))
-    small = n <= BROADCAST_ROW_LIMIT
-    if not small:
-        # Each step then reads its input twice; materialise every step.
-        steps_per_job = 1
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("total"))
     node_ids = materialise(nodes.select("id").distinct(), "nodes")
     links = (
@@ -98,9 +80,9 @@ def pagerank(
     while done < max_steps:
         before_last = ranks
         for _ in range(max(steps_per_job, 2) - 2):
-            before_last = _step(before_last, transitions, n, damping, small)
-        previous = _step(before_last, transitions, n, damping, small)
-        current = _step(previous, transitions, n, damping, small)
+            before_last = _step(before_last, transitions, n, damping)
+        previous = _step(before_last, transitions, n, damping)
+        current = _step(previous, transitions, n, damping)
         done += max(steps_per_job, 2)
         block = materialise(
             current.join(previous.withColumnRenamed("rank", "before"), "id")
@@ -116,6 +98,7 @@ def pagerank(
         stats = block.agg(
             F.sum(F.abs("change")).alias("step"),
             F.min("rank").alias("smallest"),
+            F.sum("rank").alias("total"),
             F.sum(F.col("change") * F.col("last_change")).alias("along"),
             F.sum(F.col("last_change") * F.col("last_change")).alias("last_size"),
             F.sum(F.col("change") * F.col("change")).alias("size"),
@@ -126,8 +109,8 @@ def pagerank(
             continue
         undo = None
         ranks = block.select("id", "rank")
-        if stats["step"] * damping / (1.0 - damping) <= tolerance * stats["smallest"]:
-            break
+        if 2 * stats["step"] * damping / (1.0 - damping) <= tolerance * stats["smallest"]:
+            return ranks.select("id", (F.col("rank") / stats["total"]).alias("pagerank"))
         # When each step is the previous one scaled by exactly d, the
         # remaining error lies along directions the map scales by d, and
         # extrapolating the last step geometrically removes it.  The test
@@ -142,4 +125,4 @@ def pagerank(
                     block.select("id", (F.col("rank") + ahead * F.col("change")).alias("rank")),
                     f"extrapolated-{done}",
                 )
-    return ranks.select("id", F.col("rank").alias("pagerank"))
+    raise RuntimeError(f"ranks did not converge within {max_steps} steps")

@@ -1,15 +1,12 @@
 """Joins of trips to the zone lookup.
 
-The lookup is a dimension keyed by zone id.  It is broadcast to every task
-only after its size has been checked; a lookup larger than the bound joins
-by shuffle instead, and adaptive execution may still switch strategy at run
-time.  Trips are never shuffled for a broadcast lookup, so a zone holding a
-large share of all trips causes no skew.
+The lookup is a dimension keyed by zone id.  Spark chooses how to join from the
+lookup's size in bytes, and adaptive execution may change the choice at run
+time; nothing is counted while a query is built.
 """
 
 from __future__ import annotations
 
-import weakref
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -17,31 +14,6 @@ from pyspark.sql import functions as F
 
 from taxilens.functions.text import int_from_text
 
-# Largest lookup, in rows, that is broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-# Outcome of the size check per lookup DataFrame, so that joining one lookup
-# several times (both ends of a trip) checks it once.
-_checked: weakref.WeakKeyDictionary[DataFrame, dict[int, bool]] = weakref.WeakKeyDictionary()
-
-
-def fits_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """Whether ``dim`` holds at most ``max_rows`` rows.
-
-    Reads at most ``max_rows + 1`` rows of ``dim``; the answer is remembered
-    for the same DataFrame object.
-    """
-    known = _checked.setdefault(dim, {})
-    if max_rows not in known:
-        known[max_rows] = dim.limit(max_rows + 1).count() <= max_rows
-    return known[max_rows]
-
-
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``dim`` with a broadcast hint if it holds at most ``max_rows`` rows."""
-    return F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
-
 
 def lookup_join(
     fact: DataFrame,
@@ -50,7 +22,6 @@ def lookup_join(
     dim_key: str,
     columns: Mapping[str, str],
     how: str = "inner",
-    max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Add dimension attributes to each fact row by an equi-join.
 
@@ -65,8 +36,6 @@ def lookup_join(
         _typed_key(fact, dim, fact_key, dim_key).alias(key),
         *(F.col(src).alias(out) for out, src in columns.items()),
     )
-    if fits_broadcast(dim, max_broadcast_rows):
-        side = F.broadcast(side)
     return fact.join(side, F.col(fact_key) == F.col(key), how).drop(key)
 
 
@@ -115,8 +84,6 @@ def lookup_join_text_key(
     (rather than failing the query under ANSI mode).
     """
     typed = dim.withColumn(dim_key, int_from_text(F.col(dim_key), "bigint"))
-    if fits_broadcast(dim):
-        _checked.setdefault(typed, {})[BROADCAST_ROW_LIMIT] = True
     return lookup_join(fact, typed, fact_key, dim_key, columns, how)
 
 
@@ -138,8 +105,6 @@ def known_key_flag(
     keys = dim.select(_typed_key(fact, dim, fact_key, dim_key).alias(key))
     keys = keys.where(F.col(key).isNotNull()).distinct()
     keys = keys.withColumn(flag, F.lit(True))
-    if fits_broadcast(dim):
-        keys = F.broadcast(keys)
     joined = fact.join(keys, F.col(fact_key) == F.col(key), "left").drop(key)
     return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
@@ -147,8 +112,6 @@ def known_key_flag(
 def semi_join_known(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str) -> DataFrame:
     """Keep fact rows whose key occurs in the dimension (no columns added)."""
     keys = dim.select(_typed_key(fact, dim, fact_key, dim_key).alias("__semi_key"))
-    if fits_broadcast(dim):
-        keys = F.broadcast(keys)
     return fact.join(keys, F.col(fact_key) == F.col("__semi_key"), "left_semi")
 
 

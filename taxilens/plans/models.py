@@ -7,6 +7,7 @@ month, so the score is on later trips than the training ones.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -48,12 +49,16 @@ def pickup_hotspot_clusters(trips: DataFrame, k: int = 40, seed: int = 7) -> Dat
     """Group real pickup positions into ``k`` clusters; each cluster's centre and size.
 
     Uses Spark ML k-means (k-means|| initialisation), distributed over the
-    trips; positions off the earth or at zero are left out.
+    trips; positions off the earth or at zero are left out.  Longitudes are
+    scaled by the cosine of the mean latitude, so that a degree is equally
+    long both ways.
     """
     points = trips.where(on_earth(F.col("pickup_latitude"), F.col("pickup_longitude"))).select(
         "pickup_latitude", "pickup_longitude"
     )
-    assembler = VectorAssembler(inputCols=["pickup_latitude", "pickup_longitude"], outputCol="features")
+    latitude = points.agg(F.avg("pickup_latitude")).first()[0] or 0.0
+    points = points.withColumn("eastward", F.col("pickup_longitude") * math.cos(math.radians(latitude)))
+    assembler = VectorAssembler(inputCols=["pickup_latitude", "eastward"], outputCol="features")
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(
         assembler.transform(points)
     )
@@ -77,7 +82,10 @@ def _zone_features(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Pickup and drop-off zone attributes as numeric codes."""
     coded = zones.select(
         ZONE_ID,
-        F.coalesce(F.xxhash64("Borough") % 1000, F.lit(-1)).cast("double").alias("borough_code"),
+        F.when(F.col("Borough").isNotNull(), F.pmod(F.xxhash64("Borough"), F.lit(2**40)))
+        .otherwise(-1)
+        .cast("double")
+        .alias("borough_code"),
         (
             F.when(F.col("service_zone") == "Airports", 1.0)
             .when(F.col("service_zone") == "Core Zone", 2.0)
@@ -126,18 +134,22 @@ def _fit_and_score(
     return Regression(model, scores)
 
 
-def tip_model_data(trips: DataFrame, zones: DataFrame, year: int = 2024) -> tuple[DataFrame, list[str]]:
-    """Card-paid trips with 0 < fare <= 200 in ``year``, with tip features.
-
-    Features come from the trip and its zones, never from ``tip_amount`` or
-    ``total_amount``.
-    """
-    card = trips.where(
+def tip_training_trips(trips: DataFrame, year: int = 2024) -> DataFrame:
+    """Card-paid trips with 0 < fare <= 200 in ``year``."""
+    return trips.where(
         (F.col("payment_type") == 1)
         & (F.col("fare_amount") > 0)
         & (F.col("fare_amount") <= 200)
         & in_year(F.col(PICKUP), year)
     )
+
+
+def tip_features(trips: DataFrame, zones: DataFrame) -> tuple[DataFrame, list[str]]:
+    """All trips with the features of the tip model, and the features' names.
+
+    Features come from the trip and its zones, never from ``tip_amount`` or
+    ``total_amount``.
+    """
     numeric = [
         "fare_amount", "trip_distance", "extra", "mta_tax", "tolls_amount",
         "improvement_surcharge", "congestion_surcharge", "Airport_fee",
@@ -147,7 +159,7 @@ def tip_model_data(trips: DataFrame, zones: DataFrame, year: int = 2024) -> tupl
         **_time_features(F.col(PICKUP)),
         "minutes": duration_minutes(F.col(PICKUP), F.col(DROPOFF)),
     }
-    data = _zone_features(card, zones).withColumns(
+    data = _zone_features(trips, zones).withColumns(
         {**{c: F.col(c).cast("double") for c in numeric + codes}, **derived}
     )
     features = numeric + codes + list(derived) + ["pu_borough", "pu_service", "do_borough", "do_service"]
@@ -156,24 +168,25 @@ def tip_model_data(trips: DataFrame, zones: DataFrame, year: int = 2024) -> tupl
 
 def tip_amount_model(trips: DataFrame, zones: DataFrame, max_iter: int = 40) -> Regression:
     """Gradient-boosted trees predicting the tip of card trips; test on months 10 to 12."""
-    data, features = tip_model_data(trips, zones)
+    data, features = tip_features(tip_training_trips(trips), zones)
     return _fit_and_score(data, "tip_amount", features, (1, 9), max_iter)
 
 
-def duration_model_data(
-    trips: DataFrame, zones: DataFrame, year: int = 2024
-) -> tuple[DataFrame, list[str]]:
-    """Ordinary trips of ``year`` with duration features (nothing from the drop-off time)."""
-    minutes = duration_minutes(F.col(PICKUP), F.col(DROPOFF))
-    kept = trips.where(
+def duration_training_trips(trips: DataFrame, year: int = 2024) -> DataFrame:
+    """Ordinary trips of ``year`` with their duration in minutes."""
+    return trips.withColumn("duration_min", duration_minutes(F.col(PICKUP), F.col(DROPOFF))).where(
         in_year(F.col(PICKUP), year)
-        & minutes.between(1.0, 180.0)
+        & F.col("duration_min").between(1.0, 180.0)
         & (F.col("trip_distance") > 0)
         & (F.col("trip_distance") < 100)
-    ).withColumn("duration_min", minutes)
+    )
+
+
+def duration_features(trips: DataFrame, zones: DataFrame) -> tuple[DataFrame, list[str]]:
+    """All trips with the features of the duration model (none from the drop-off time), and the features' names."""
     codes = ["VendorID", "RatecodeID", PU, DO, "passenger_count"]
     derived = _time_features(F.col(PICKUP))
-    data = _zone_features(kept, zones).withColumns(
+    data = _zone_features(trips, zones).withColumns(
         {**{c: F.col(c).cast("double") for c in ["trip_distance", *codes]}, **derived}
     )
     features = ["trip_distance", *codes, *derived, "pu_borough", "pu_service", "do_borough", "do_service"]
@@ -182,7 +195,7 @@ def duration_model_data(
 
 def trip_duration_model(trips: DataFrame, zones: DataFrame, max_iter: int = 40) -> Regression:
     """Gradient-boosted trees predicting trip minutes; test on months 10 to 12."""
-    data, features = duration_model_data(trips, zones)
+    data, features = duration_features(duration_training_trips(trips), zones)
     return _fit_and_score(data, "duration_min", features, (1, 9), max_iter)
 
 
@@ -251,11 +264,12 @@ def hourly_demand_forecast(
 
 
 def score_trips(model_path: str, trips: DataFrame, zones: DataFrame, target: str) -> DataFrame:
-    """Score trips with a model saved by the tip or duration job.
+    """Predict ``target`` for every trip with a model saved by the tip or duration job.
 
-    ``target`` is ``tip_amount`` or ``duration_min``; the trips get the same
-    feature columns the model was trained on and a ``prediction`` column.
+    ``target`` is ``tip_amount`` or ``duration_min``.  Trips of any year are
+    scored, for the duration also those without a drop-off time; the result
+    has the model's feature columns and ``prediction``.
     """
-    builders = {"tip_amount": tip_model_data, "duration_min": duration_model_data}
+    builders = {"tip_amount": tip_features, "duration_min": duration_features}
     data, features = builders[target](trips, zones)
     return PipelineModel.load(model_path).transform(data.na.fill(-1.0, subset=features))

@@ -51,6 +51,33 @@ GEO_TRIP_COLUMNS = (
 # The header line of the raw 2015 trip file.
 GEO_TRIP_HEADER = ",".join(GEO_TRIP_COLUMNS)
 
+# The header lines of the raw 2024 trip file and of the zone lookup file.
+ZONE_TRIP_HEADER = ",".join(ZONE_TRIP_COLUMNS)
+ZONE_LOOKUP_HEADER = '"LocationID","Borough","Zone","service_zone"'
+
+# Spark types of the 2024 trips, keyed by column.
+ZONE_TRIP_TYPES = {
+    "VendorID": "int",
+    "tpep_pickup_datetime": "timestamp_ntz",
+    "tpep_dropoff_datetime": "timestamp_ntz",
+    "passenger_count": "bigint",
+    "trip_distance": "double",
+    "RatecodeID": "bigint",
+    "store_and_fwd_flag": "string",
+    "PULocationID": "int",
+    "DOLocationID": "int",
+    "payment_type": "bigint",
+    "fare_amount": "double",
+    "extra": "double",
+    "mta_tax": "double",
+    "tip_amount": "double",
+    "tolls_amount": "double",
+    "improvement_surcharge": "double",
+    "total_amount": "double",
+    "congestion_surcharge": "double",
+    "Airport_fee": "double",
+}
+
 # Spark types of the typed 2015 table, keyed by column.
 GEO_TRIP_TYPES = {
     "VendorID": "int",

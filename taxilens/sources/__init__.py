@@ -1,7 +1,7 @@
 """Readers, writers and format conversion."""
 
+from taxilens.sources.convert import read_csv_inferred
 from taxilens.sources.tables import (
-    read_csv_inferred,
     read_csv_strings,
     read_lines,
     read_parquet,

@@ -5,7 +5,7 @@ Two entry points:
 * :func:`csv_to_parquet` converts CSV files on storage with Spark's own CSV
   reader and schema inference.
 * :func:`convert_lines_to_parquet` converts a CSV file that has already been
-  loaded as a table of raw lines (one row per line, in file order).  It
+  loaded as a table of raw lines (one row per line, in any order).  It
   splits fields with Spark's CSV parser, infers each column's type with one
   distributed aggregate, and writes the typed table.
 """
@@ -19,58 +19,36 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxilens.functions.text import DECIMAL_PATTERN, INTEGER_PATTERN
-from taxilens.operators.partitioning import spread_small_input
-from taxilens.sources.tables import read_csv_inferred, write_parquet
+from taxilens.sources.tables import read_csv_strings, write_parquet
 
 # Candidate column types, narrowest first; a column takes the first one that
 # every non-NULL value parses as, and ``string`` otherwise.
 TYPE_ORDER = ("int", "bigint", "double", "timestamp_ntz")
 # A time with two-digit fields, a space or T, and an optional fraction.
-INFERRED_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
+INFERRED_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
 
 
 def csv_to_parquet(spark: SparkSession, inputs: Mapping[str, str], out_dir: str) -> dict[str, str]:
     """Convert each named CSV file to Parquet at ``out_dir/<name>``.
 
-    Reads with a header and inferred types (times without a zone stay
-    wall-clock ``timestamp_ntz``) and replaces any earlier copy.  Returns
-    the output path of each name.
+    Reads with a header and inferred types (times stay wall-clock
+    ``timestamp_ntz`` in every session) and replaces any earlier copy.
+    Returns the output path of each name.
     """
-    previous = spark.conf.get("spark.sql.timestampType", None)
-    spark.conf.set("spark.sql.timestampType", "TIMESTAMP_NTZ")
-    try:
-        written = {}
-        for name, path in inputs.items():
-            target = f"{out_dir.rstrip('/')}/{name}"
-            write_parquet(read_csv_inferred(spark, path), target)
-            written[name] = target
-        return written
-    finally:
-        if previous is None:
-            spark.conf.unset("spark.sql.timestampType")
-        else:
-            spark.conf.set("spark.sql.timestampType", previous)
+    written = {name: f"{out_dir.rstrip('/')}/{name}" for name in inputs}
+    for name, path in inputs.items():
+        write_parquet(read_csv_inferred(spark, path), written[name])
+    return written
 
 
-def first_line(lines: DataFrame, column: str = "value") -> str | None:
-    """The first line of a Parquet table of lines stored in file order.
+def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV file with a header, each column in the narrowest type that all its values parse as.
 
-    Reads only the first file of the table (by path) and takes its row at
-    position 0, using the row position Spark records for each Parquet row,
-    so the answer does not depend on how the scan is split into tasks.
-    Only one line reaches the driver.
+    Inference costs an extra pass over the file.  Times are wall-clock
+    ``timestamp_ntz``, whether written with a space, a ``T`` or a fraction.
     """
-    files = sorted(lines.inputFiles())
-    if not files:
-        return None
-    first_file = lines.sparkSession.read.parquet(files[0])
-    first = (
-        first_file.select(column, "_metadata.row_index")
-        .where(F.col("row_index") == 0)
-        .limit(1)
-        .collect()
-    )
-    return first[0][0] if first else None
+    fields = read_csv_strings(spark, path)
+    return apply_types(fields, infer_types(fields))
 
 
 def header_names(header: str) -> list[str]:
@@ -99,6 +77,18 @@ def _col(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def _leading_fields(line: Column, count: int) -> Column:
+    """The line without the fields after the first ``count``, so that a very wide line still parses.
+
+    Commas inside double quotes do not end a field.  A line whose quotes do
+    not pair up keeps its first 20,000 comma-separated parts, fewer than the
+    CSV parser takes.
+    """
+    field = r'[^,"]*+(?:"[^"]*+"[^,"]*+)*+'
+    kept = F.regexp_extract(line, rf"^{field}(?:,{field}){{{count - 1}}}(?=,)", 0)
+    return F.when(kept != "", kept).otherwise(F.substring_index(line, ",", 20_000))
+
+
 def split_csv_lines(lines: DataFrame, names: list[str], header: str, column: str = "value") -> DataFrame:
     """Data lines split into string columns ``names``.
 
@@ -108,7 +98,9 @@ def split_csv_lines(lines: DataFrame, names: list[str], header: str, column: str
     """
     schema = ", ".join(f"`c{i}` STRING" for i in range(len(names)))
     data = lines.where((F.col(column) != F.lit(header)) & (F.col(column) != F.lit("")))
-    parsed = data.select(F.from_csv(F.col(column), schema, {"mode": "PERMISSIVE"}).alias("r"))
+    # A doubled quote stands for one, and a backslash for itself.
+    options = {"mode": "PERMISSIVE", "escape": '"'}
+    parsed = data.select(F.from_csv(_leading_fields(F.col(column), len(names)), schema, options).alias("r"))
     return parsed.select(*(F.col(f"r.c{i}").alias(n) for i, n in enumerate(names)))
 
 
@@ -185,17 +177,13 @@ def column_profile(df: DataFrame) -> DataFrame:
     return counts.select(F.inline(rows))
 
 
-def convert_lines_to_parquet(lines: DataFrame, out_path: str, column: str = "value") -> DataFrame:
-    """Convert a table of CSV lines (header first) to a typed Parquet table.
+def convert_lines_to_parquet(lines: DataFrame, header: str, out_path: str, column: str = "value") -> DataFrame:
+    """Convert a table of CSV lines to a typed Parquet table.
 
-    Writes ``out_path``, replacing any earlier copy, and returns the profile
-    of what was written (read back from storage).
+    ``header`` is the line that names the columns, wherever it stands among
+    the others; every copy of it is left out.  Writes ``out_path``, replacing
+    any earlier copy, and returns the profile of what was written.
     """
-    header = first_line(lines, column)
-    if header is None:
-        raise ValueError("the table of lines is empty; there is no header")
-    columns = header_names(header)
-    fields = split_csv_lines(spread_small_input(lines), columns, header, column)
-    typed = apply_types(fields, infer_types(fields))
-    write_parquet(typed, out_path)
+    fields = split_csv_lines(lines, header_names(header), header, column)
+    write_parquet(apply_types(fields, infer_types(fields)), out_path)
     return column_profile(lines.sparkSession.read.parquet(out_path))

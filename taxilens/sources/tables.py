@@ -27,29 +27,13 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """CSV scan with a header line and inferred column types.
-
-    Inference costs an extra pass over the file.  Times without a zone are
-    inferred as ``timestamp_ntz``, so they keep their wall-clock value in
-    every session time zone.
-    """
-    return (
-        spark.read.option("header", "true")
-        .option("inferSchema", "true")
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
-        .option("preferDate", "false")
-        .csv(path)
-    )
-
-
 def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
     """CSV scan with a header line, every column a string.
 
     Columns bind by header name; type them afterwards with the parsers in
     ``taxilens.functions.text``.
     """
-    return spark.read.csv(path, header=True)
+    return spark.read.csv(path, header=True, escape='"')
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -42,7 +42,9 @@ def read_stream(
 ) -> DataFrame:
     """Table ``name`` of ``data_dir`` as a stream of rows.
 
-    The schema is taken from the table's Parquet footers.  The path is
+    The schema is taken from the table's Parquet footers.  Files are read
+    however old they are: by default Spark passes over new files dated more
+    than a week before the newest one already read.  The path is
     written as a one-alternative glob so that the source accepts a table
     stored as a single file as well as a folder of files.
     """
@@ -52,6 +54,7 @@ def read_stream(
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFileAge", "36500d")
         .parquet(f"{head}/{{{leaf}}}")
     )
 

@@ -205,7 +205,7 @@ def test_line_conversion_of_a_small_made_up_file(spark):
         os.path.join(folder, "lines")
     )
     table = spark.read.parquet(os.path.join(folder, "lines"))
-    profile = convert_lines_to_parquet(table, os.path.join(folder, "out")).collect()
+    profile = convert_lines_to_parquet(table, lines[0], os.path.join(folder, "out")).collect()
     assert [(r["column_name"], r["data_type"], r["non_null"]) for r in profile] == [
         ("id0", "int", 4),
         ("when", "timestamp_ntz", 3),
@@ -273,9 +273,9 @@ def test_zone_lookup_read_from_csv_gives_the_same_reports(spark, small_dir):
     assert _same_multiset(zones.top_zone_pairs(trips, text_lookup), zones.top_zone_pairs(trips, lookup))
 
 
-def test_partitioned_write_with_bounded_files_per_month(spark, small_dir):
+def test_partitioned_write_makes_few_files_per_month(spark, small_dir):
     out = _fresh("taxilens-months-bounded-")
-    counts = {tuple(r[:2]): r[2] for r in outputs.partition_trips_by_month(spark, small_dir, out, 2).collect()}
+    counts = {tuple(r[:2]): r[2] for r in outputs.partition_trips_by_month(spark, small_dir, out).collect()}
     table = spark.read.parquet(out).select(*ZONE_TRIP_COLUMNS)
     assert _same_multiset(table, read_table(spark, small_dir, "zone_trips").select(*ZONE_TRIP_COLUMNS))
     assert sum(counts.values()) == table.count()

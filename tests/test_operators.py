@@ -102,17 +102,15 @@ def test_ranked_within_and_sorting(spark):
     assert [r["id"] for r in aggregates.top_k(df, [F.col("n").asc(), F.col("id")], 2).collect()] == [4, 1]
 
 
-def test_lookup_above_the_bound_is_not_broadcast(spark):
+def test_lookup_joins_follow_sparks_size_threshold(spark):
     fact = spark.createDataFrame([(1,), (2,), (3,)], "k int")
     dim = spark.createDataFrame([(1, "x"), (2, "y")], "id bigint, name string")
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        small = lookups.lookup_join(fact, dim, "k", "id", {"name": "name"})
-        large = lookups.lookup_join(fact, dim, "k", "id", {"name": "name"}, max_broadcast_rows=1)
-        assert "BroadcastHashJoin" in _plan(small)
-        assert "BroadcastHashJoin" not in _plan(large)
-        assert sorted(tuple(r) for r in large.collect()) == [(1, "x"), (2, "y")]
+        shuffled = lookups.lookup_join(fact, dim, "k", "id", {"name": "name"})
+        assert "BroadcastHashJoin" not in _plan(shuffled)
+        assert sorted(tuple(r) for r in shuffled.collect()) == [(1, "x"), (2, "y")]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
 
