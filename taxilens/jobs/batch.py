@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taxilens.plans import calendar, coordinates, quality, zones
+from taxilens.plans import calendar, coordinates, fleet, quality, zones
 from taxilens.sources.tables import read_table
 
 
@@ -245,3 +245,13 @@ def zone_trip_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def intra_borough_trips_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips within one borough, computed through SQL over views named trips and zones."""
     return zones.intra_borough_trips_sql(spark, _zone_trips(spark, data_dir), _zones(spark, data_dir))
+
+
+# Fleet questions.
+
+def peak_trips_under_way_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fleet.peak_trips_under_way_by_date(_zone_trips(spark, data_dir))
+
+
+def shareable_trips_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fleet.shareable_trips_by_borough(_zone_trips(spark, data_dir), _zones(spark, data_dir))

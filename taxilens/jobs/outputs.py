@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxilens.operators.columns import cast_columns
-from taxilens.plans import calendar, coordinates, quality, zones
+from taxilens.plans import calendar, coordinates, fleet, quality, zones
 from taxilens.schemas import (
     GEO_TRIP_HEADER,
     ZONE_LOOKUP_HEADER,
@@ -219,6 +219,15 @@ def zone_reports_from_csv(spark: SparkSession, data_dir: str, out_dir: str | Non
     return reduce(DataFrame.union, rows)
 
 
+def combine_trip_years(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the 2015 and 2024 trips as one table with their common columns; compare the years by month."""
+    path = _out(spark, "combine_trip_years", data_dir, out_dir)
+    write_parquet(
+        fleet.combined_trips(read_table(spark, data_dir, "geo_trips"), read_table(spark, data_dir, "zone_trips")), path
+    )
+    return fleet.months_compared(spark.read.parquet(path))
+
+
 # The six trip questions run together, each under its own folder.
 SUITE = (
     "hourly_pickup_centroid",

@@ -9,11 +9,14 @@ from __future__ import annotations
 import pytest
 
 from taxilens.jobs import batch, outputs
-from taxilens.plans import calendar, coordinates, quality, zones
+from taxilens.plans import calendar, coordinates, fleet, quality, zones
 from tests.conftest import scale_dir
 from tests.oracle import assert_same
 
 CASES = {
+    "peak_trips_under_way_by_date": (batch.peak_trips_under_way_by_date, fleet.PEAK_TRIPS_UNDER_WAY_BY_DATE_SQL),
+    "shareable_trips_by_borough": (batch.shareable_trips_by_borough, fleet.SHAREABLE_TRIPS_BY_BOROUGH_SQL),
+    "combine_trip_years": (outputs.combine_trip_years, fleet.COMBINE_TRIP_YEARS_SQL),
     "hourly_pickup_centroid": (batch.hourly_pickup_centroid, coordinates.HOURLY_PICKUP_CENTROID_SQL),
     "hourly_pickup_centroid_by_day": (batch.hourly_pickup_centroid_by_day, coordinates.HOURLY_PICKUP_CENTROID_BY_DAY_SQL),
     "hourly_pickup_centroid_text": (batch.hourly_pickup_centroid_text, coordinates.HOURLY_PICKUP_CENTROID_TEXT_SQL),
