@@ -15,4 +15,4 @@ Layout:
 * ``jobs``       runnable entry points taking ``(spark, data_dir)``
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

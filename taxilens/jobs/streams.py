@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from taxilens.plans import calendar, coordinates
 from taxilens.schemas import ZONE_TRIP_COLUMNS
 from taxilens.session import keyed_name, work_path
 from taxilens.sources.tables import read_table
@@ -69,7 +70,7 @@ def stream_night_trips_per_vendor(
     """Night trips per vendor, maintained over the streamed 2024 trips."""
     base = _base(spark, "stream_night_trips_per_vendor", data_dir, out_dir)
     trips = streaming.read_stream(spark, data_dir, "zone_trips", max_files_per_trigger)
-    return _maintained(spark, base, streaming.night_trips_per_vendor(trips))
+    return _maintained(spark, base, calendar.night_trips_per_vendor(trips))
 
 
 def stream_revenue_by_pickup_borough(
@@ -95,7 +96,7 @@ def stream_hourly_pickup_centroid_lines(
     """Hourly pickup centroid, maintained over the raw 2015 lines read as a stream."""
     base = _base(spark, "stream_hourly_pickup_centroid_lines", data_dir, out_dir)
     lines = streaming.read_stream(spark, data_dir, "geo_trip_lines", max_files_per_trigger)
-    return _maintained(spark, base, streaming.hourly_pickup_centroid_lines(lines)).orderBy("hour")
+    return _maintained(spark, base, coordinates.hourly_pickup_centroid_lines(lines)).orderBy("hour")
 
 
 def stream_quarantine_zone_trips(

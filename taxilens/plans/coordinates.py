@@ -181,9 +181,10 @@ def longest_trip_per_vendor(text: DataFrame) -> DataFrame:
     """Per vendor, the longest trip of positive duration in the text trips.
 
     Coordinates are narrowed to single precision before the distance is
-    computed in double precision; times parse leniently.
+    computed in double precision; times parse leniently.  The parsed row comes
+    out of a generator, so that later filters use it instead of parsing again.
     """
-    typed = text.select(
+    parsed = F.struct(
         int_from_text(F.col("VendorID")).alias("VendorID"),
         lenient_time(F.col(PICKUP)).alias(PICKUP),
         lenient_time(F.col(DROPOFF)).alias(DROPOFF),
@@ -192,7 +193,7 @@ def longest_trip_per_vendor(text: DataFrame) -> DataFrame:
             for c in (PU_LAT, PU_LON, DO_LAT, DO_LON)
         ),
     )
-    return _longest(typed)
+    return _longest(text.select(F.inline(F.array(parsed))))
 
 
 def pickup_grid_density(trips: DataFrame, cells_per_degree: int = 100) -> DataFrame:

@@ -24,17 +24,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxilens.functions.time import hour_band, in_year
-from taxilens.operators.aggregates import count_by, sum_by, sum_count_mean_by
-from taxilens.operators.filters import filter_nonzero_coords
-from taxilens.operators.lookups import known_key_flag, lookup_join
-from taxilens.plans.coordinates import PICKUP as GEO_PICKUP
-from taxilens.plans.coordinates import PU_LAT, PU_LON, parse_pickup_fields_from_lines
+from taxilens.operators.aggregates import sum_by
+from taxilens.operators.lookups import lookup_join
+from taxilens.plans.quality import classify_zone_trips
 from taxilens.schemas import REVENUE_SUMS, ZONE_TRIP_COLUMNS
 from taxilens.sources.tables import table_path
 
-PICKUP, DROPOFF = "tpep_pickup_datetime", "tpep_dropoff_datetime"
-PU, DO, ZONE_ID = "PULocationID", "DOLocationID", "LocationID"
+PICKUP = "tpep_pickup_datetime"
+PU, ZONE_ID = "PULocationID", "LocationID"
 
 
 def read_stream(
@@ -102,49 +99,17 @@ def hourly_trip_counts(trips: DataFrame) -> DataFrame:
     )
 
 
-def night_trips_per_vendor(
-    trips: DataFrame, year: int = 2024, start: int = 23, end: int = 6
-) -> DataFrame:
-    """Running night-trip counts per vendor."""
-    night = trips.where(in_year(F.col(PICKUP), year) & hour_band(F.hour(PICKUP), start, end))
-    return count_by(night.select("VendorID"), ["VendorID"], "NightTrips")
-
-
 def revenue_by_pickup_borough(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Running exact money totals per pickup borough (fixed lookup, broadcast)."""
+    """Running exact money totals per pickup borough, in one aggregate as a stream needs it."""
     money = [c for _, c in REVENUE_SUMS]
     located = lookup_join(trips.select(PU, *money), zones, PU, ZONE_ID, {"Borough": "Borough"})
     return sum_by(located, ["Borough"], dict(REVENUE_SUMS))
 
 
-def hourly_pickup_centroid_lines(lines: DataFrame) -> DataFrame:
-    """Running hourly pickup centroid over streamed raw lines."""
-    points = filter_nonzero_coords(parse_pickup_fields_from_lines(lines), PU_LAT, PU_LON)
-    return sum_count_mean_by(
-        points, [F.hour(GEO_PICKUP).alias("hour")], {"avg_latitude": PU_LAT, "avg_longitude": PU_LON}
-    )
-
-
 def route_zone_trips(trips: DataFrame, zones: DataFrame, year: int = 2024) -> DataFrame:
-    """Streamed trips with ``outcome`` (``valid`` or ``quarantined``) and ``reasons``.
-
-    Validity: pickup in ``year``, drop-off after pickup, both zone ids in the
-    (fixed, broadcast) lookup.
-    """
-    flagged = known_key_flag(trips.select(*ZONE_TRIP_COLUMNS), zones, PU, ZONE_ID, "pu_known")
-    flagged = known_key_flag(flagged, zones, DO, ZONE_ID, "do_known")
-    rules = {
-        f"pickup_outside_{year}": ~in_year(F.col(PICKUP), year),
-        "nonpositive_duration": ~(F.col(DROPOFF) > F.col(PICKUP)),
-        "unknown_pickup_zone": ~F.col("pu_known"),
-        "unknown_dropoff_zone": ~F.col("do_known"),
-    }
-    reasons = F.array_compact(F.array(*(F.when(rule, F.lit(n)) for n, rule in rules.items())))
-    return flagged.select(
-        *ZONE_TRIP_COLUMNS,
-        reasons.alias("reasons"),
-        F.when(F.size(reasons) == 0, "valid").otherwise("quarantined").alias("outcome"),
-    )
+    """Streamed trips with ``outcome`` (``valid`` or ``quarantined``) and the ``reasons`` for it."""
+    outcome = F.when(F.size("reasons") == 0, "valid").otherwise("quarantined")
+    return classify_zone_trips(trips, zones, year).withColumn("outcome", outcome)
 
 
 StreamBuilder = Callable[[DataFrame], DataFrame]
