@@ -228,7 +228,9 @@ def test_hotspot_points_sit_in_their_nearest_cluster(spark, small_dir):
         .select("pickup_latitude", "pickup_longitude")
         .collect()
     )
-    nearest = np.argmin(((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2), axis=1)
+    # A degree of longitude is shorter than one of latitude.
+    scale = np.array([1.0, np.cos(np.radians(points[:, 0].mean()))])
+    nearest = np.argmin((((points[:, None, :] - centres[None, :, :]) * scale) ** 2).sum(axis=2), axis=1)
     counts = np.bincount(nearest, minlength=len(centres))
     moved = sum(abs(int(counts[i]) - sizes[i]) for i in sizes) / 2
     assert moved <= 0.01 * len(points)
