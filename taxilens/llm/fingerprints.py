@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
-from taxilens.llm.words import U64, mixed
+from taxilens.llm.words import U64, in_slices, mixed
 
 #: Characters in a k-gram, and k-grams in a window.
 GRAM, WINDOW = 12, 24
@@ -90,7 +90,7 @@ def with_fingerprints(df: DataFrame, *texts: str, gram: int = GRAM, window: int
     schema = StructType([StructField(f.name, fingerprint if f.name in texts else f.dataType) for f in df.schema])
 
     def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(i, TEXTS_AT_ONCE) for b in batches for i in range(0, len(b), TEXTS_AT_ONCE)):
+        for batch in in_slices(batches, TEXTS_AT_ONCE):
             columns = dict(zip(batch.schema.names, batch.columns, strict=True))
             for name in texts:
                 marks = [winnow(text, gram, window) for text in columns[name].to_pylist()]

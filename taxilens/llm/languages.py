@@ -47,18 +47,18 @@ class LanguageModel(NamedTuple):
     pair_machines: dict[tuple[str, str], Machine]
 
 
-def fit_machine(shares: np.ndarray, positive: np.ndarray, strength: float = 100.0, steps: int = 300) -> Machine:
+def fit_machine(shares: np.ndarray, positive: np.ndarray, strength: float = 100.0, steps: int = 200) -> Machine:
     """Support vector machine with squared hinge loss, by accelerated gradient steps.
 
     Both classes weigh the same, however many rows they have.
     """
-    rows = np.hstack([shares, np.ones((len(shares), 1))])
-    sign = np.where(positive, 1.0, -1.0)
-    cost = strength / np.where(positive, positive.sum(), (~positive).sum())
-    step = 1 / (1 + 2 * (cost * (rows**2).sum(axis=1)).sum())
-    now = before = np.zeros(rows.shape[1])
+    rows = np.hstack([shares, np.ones((len(shares), 1))]).astype(np.float32)
+    sign = np.where(positive, np.float32(1), np.float32(-1))
+    cost = (strength / np.where(positive, positive.sum(), (~positive).sum())).astype(np.float32)
+    step = np.float32(1 / (1 + 2 * (cost * (rows**2).sum(axis=1)).sum()))
+    now = before = np.zeros(rows.shape[1], np.float32)
     for i in range(steps):
-        ahead = now + i / (i + 3) * (now - before)
+        ahead = now + np.float32(i / (i + 3)) * (now - before)
         short = np.maximum(0, 1 - sign * (rows @ ahead))
         before, now = now, ahead - step * (ahead - 2 * rows.T @ (cost * sign * short))
     return Machine(now[:-1], float(now[-1]))
@@ -94,7 +94,7 @@ def fit_languages(docs: DataFrame, per_language: int = 500) -> LanguageModel:
     chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < part * 1_000_000)
     rows = chosen.select("lang", F.pandas_udf(_shares, "binary")("text").alias("shares")).collect()
     langs = np.array([r["lang"] for r in rows])
-    shares = np.array([np.frombuffer(r["shares"], np.float32) for r in rows], np.float64).reshape(-1, FEATURES)
+    shares = np.array([np.frombuffer(r["shares"], np.float32) for r in rows], np.float32).reshape(-1, FEATURES)
     family_machines = {}
     if len(families) > 1:
         family_machines = {f: fit_machine(shares, np.isin(langs, own)) for f, own in families.items()}

@@ -30,11 +30,15 @@ from pyspark.sql import functions as F
 
 from taxilens.llm.components import connected_components
 from taxilens.llm.scratch import saved
-from taxilens.llm.words import U64, mixed, shingles
+from taxilens.llm.words import U64, in_slices, mixed, shingles
 
 #: Shingles, plus ``ROW_WEIGHT`` for each row, that one side of a block holds.
 BLOCK_WEIGHT = 250_000
 ROW_WEIGHT = 250
+#: Buckets that document ids are hashed to, to find the texts that are still needed.
+ID_BUCKETS = 2**20
+#: Documents that a task holds at once.
+ROWS_AT_ONCE = 500
 #: Columns of the incidence matrix that are multiplied at once.
 COLUMNS_AT_ONCE = 2048
 #: Bounds of the size bands of rows, each half as large again as the one before.
@@ -69,16 +73,19 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
         .groupBy("k1")
         .agg(F.count("*").alias("lone"))
     )
-    possible = (
+    possible = saved(
         classes.join(lone, "k1", "left")
         .where(F.coalesce("lone", F.lit(0)) * 100 <= F.col("n") * (100 - percent))
         .where("row is not null")
-        .select(F.col("row").alias("doc_id"), "k1", "k2")
+        .select(F.col("row").alias("doc_id"), "k1", "k2"),
+        "possible",
     )
-    matrix = saved(
-        texts.join(possible, "doc_id").mapInArrow(_incidence(words), "row long, n long, shingles array<long>"), "matrix"
-    )
-    links = _links(matrix, percent)
+    # Most texts are out by now; a broadcast of at most ``ID_BUCKETS`` numbers spares them the shuffle.
+    bucket = F.pmod(F.xxhash64("doc_id"), F.lit(ID_BUCKETS))
+    buckets = possible.select(bucket.alias("bucket")).distinct()
+    likely = texts.join(F.broadcast(buckets), bucket == F.col("bucket"), "left_semi")
+    matrix = saved(likely.join(possible, "doc_id").mapInArrow(_rows_of(words), "row long, n long, text binary"), "matrix")
+    links = _links(matrix, words, percent)
     found = connected_components(_same_id(rows, links)).withColumnRenamed("id", "row")
     placed = classes.join(found, "row", "left").select("k1", "k2", F.coalesce("component", "row").alias("component"))
     return rows.join(placed, ["k1", "k2"], "left").select(
@@ -106,7 +113,7 @@ def _key(row: np.ndarray) -> tuple[int, int]:
 
 def _row_keys(words: int):
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches, ROWS_AT_ONCE):
             sizes, first, second = [], [], []
             for text in batch.column("text"):
                 row = shingles(text.as_py(), words)
@@ -123,42 +130,42 @@ def _row_keys(words: int):
 
 
 def _sampled_shingles(words: int, percent: int):
-    """A fixed part of the shingle space, twice as large as the share in which linked rows may differ."""
-    part = U64(min(2**32 - 1, 2**32 * 2 * (100 - percent) // 100))
+    """A fixed part of the shingle space, half as large again as the share in which linked rows may differ.
+
+    Shingles are shortened to 48 bits; two that become one only keep a row that might have gone.
+    """
+    part = U64(min(2**32 - 1, 2**32 * 3 * (100 - percent) // 200))
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        seen = set()
+        for batch in in_slices(batches, ROWS_AT_ONCE):
             rows, keys = [np.empty(0, U64)], [np.empty(0, np.int64)]
-            seen = set()
             for text in batch.column("text"):
                 row = shingles(text.as_py(), words)
                 if len(row) and (key := _key(row)[0]) not in seen:
                     seen.add(key)
                     row = row[(row & U64(0xFFFFFFFF)) < part]
-                    rows.append(row)
+                    rows.append(row >> U64(16))
                     keys.append(np.full(len(row), key))
             yield pa.record_batch([np.concatenate(rows).view(np.int64), np.concatenate(keys)], names=["shingle", "k1"])
 
     return sample
 
 
-def _incidence(words: int):
-    """The rows whose set has the expected key, once per task."""
+def _rows_of(words: int):
+    """The texts whose shingle set has the expected key, once per task."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
-        for batch in batches:
-            ids, sets = [], []
+        for batch in in_slices(batches, ROWS_AT_ONCE):
+            found = []
             for doc_id, text, *key in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "k1", "k2")), strict=True):
                 row = shingles(text, words)
                 if (doc_id, *key) not in seen and len(row) and _key(row) == tuple(key):
                     seen.add((doc_id, *key))
-                    ids.append(doc_id)
-                    sets.append(row.view(np.int64))
-            yield pa.record_batch(
-                [pa.array(ids, pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.array(sets, pa.list_(pa.int64()))],
-                names=["row", "n", "shingles"],
-            )
+                    found.append((doc_id, len(row), text))
+            ids, sizes, texts = zip(*found, strict=True) if found else ([],) * 3
+            yield pa.record_batch({"row": pa.array(ids, pa.int64()), "n": pa.array(sizes, pa.int64()), "text": pa.array(texts, pa.binary())})
 
     return rows
 
@@ -202,10 +209,10 @@ def slice_signatures(row: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found) if found else np.empty(0, U64)
 
 
-def _signatures(percent: int):
+def _signatures(words: int, percent: int):
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [slice_signatures(np.array(s, np.int64).view(U64), percent) for s in batch.column("shingles").to_pylist()]
+        for batch in in_slices(batches, ROWS_AT_ONCE):
+            sets = [slice_signatures(shingles(t.as_py(), words), percent) for t in batch.column("text")]
             rows = np.repeat(batch.column("row").to_numpy(), [len(s) for s in sets])
             sizes = np.repeat(batch.column("n").to_numpy(), [len(s) for s in sets])
             flat = np.concatenate([np.empty(0, U64), *sets]).view(np.int64)
@@ -214,9 +221,9 @@ def _signatures(percent: int):
     return signed
 
 
-def _links(matrix: DataFrame, percent: int) -> DataFrame:
+def _links(matrix: DataFrame, words: int, percent: int) -> DataFrame:
     """Links that join all rows which reach the threshold, as columns ``a`` and ``b``."""
-    signed = saved(matrix.mapInArrow(_signatures(percent), "signature long, row long, n long"), "signatures")
+    signed = saved(matrix.mapInArrow(_signatures(words, percent), "signature long, row long, n long"), "signatures")
     shared = signed.groupBy("signature").agg(F.min("row").alias("block"), F.max("row").alias("last")).where("block < last")
     members = saved(signed.join(shared, "signature").select("block", "row", "n").distinct(), "members")
     sides = (
@@ -230,7 +237,7 @@ def _links(matrix: DataFrame, percent: int) -> DataFrame:
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("sides") - 1)))
         .select("block", "row", "side", F.least("side", other).alias("x"), F.greatest("side", other).alias("y"))
     )
-    return dealt.join(matrix, "row").groupBy("block", "x", "y").applyInArrow(_block_links(percent), "a long, b long")
+    return dealt.join(matrix, "row").groupBy("block", "x", "y").applyInArrow(_block_links(words, percent), "a long, b long")
 
 
 def overlaps(rows: np.ndarray, columns: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -267,15 +274,14 @@ def _forest(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> Iterator
             yield from ((left[start], left[i]) for i in edge)
 
 
-def _block_links(percent: int):
+def _block_links(words: int, percent: int):
     def links(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
         ids, side, size = (table.column(c).to_numpy() for c in ("row", "side", "n"))
-        sets = table.column("shingles").combine_chunks()
+        sets = [shingles(t.as_py(), words) for t in table.column("text")]
         cells = np.repeat(np.arange(len(ids)), size)
         x, y = table.column("x")[0].as_py(), table.column("y")[0].as_py()
         left, right = np.flatnonzero(side == x), np.flatnonzero(side == y)
-        shared = overlaps(cells, sets.flatten().to_numpy(), left, right)
+        shared = overlaps(cells, np.concatenate(sets), left, right)
         union = size[left][:, None] + size[right][None, :] - shared
         found = [(a, b) for a, b in _forest(100 * shared >= percent * union, ids[left], ids[right]) if a != b]
         a, b = np.array(found, np.int64).reshape(-1, 2).T

@@ -14,6 +14,8 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from taxilens.llm.words import in_slices
+
 #: How byte-level BPE splits a text before merging bytes.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Documents whose ids a task holds at once.
@@ -57,14 +59,12 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int =
     the one id ``end_id``.
     """
     with open(tokenizer or default_tokenizer(), encoding="utf-8") as file:
-        shared = docs.sparkSession.sparkContext.broadcast({"tokenizer": file.read()})
+        model = docs.sparkSession.sparkContext.broadcast(file.read())
     last = np.array([end_id], "<u4")
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A Python worker keeps the broadcast value, and so the encoding, between tasks.
-        encoding = shared.value.get("encoding") or load_encoding(shared.value["tokenizer"])
-        shared.value["encoding"] = encoding
-        for batch in (b.slice(i, DOCUMENTS_AT_ONCE) for b in batches for i in range(0, len(b), DOCUMENTS_AT_ONCE)):
+        encoding = load_encoding(model.value)
+        for batch in in_slices(batches, DOCUMENTS_AT_ONCE):
             rows, piece, start, length, found, sums = [], [], [], [], [], []
             for row, text in enumerate(batch.column("text").to_pylist()):
                 ids = np.append(encoding.encode_to_numpy(text or "", disallowed_special=()), last).astype("<u4")

@@ -6,8 +6,11 @@ feed and carriage return; this is how ``bytes.split`` cuts a text.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,6 +29,13 @@ def word_count(text: str) -> Column:
     return _words_in(F.col(text).cast("binary"))
 
 
+def in_slices(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of at most ``rows`` rows, to bound what a task holds at once."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit numbers so that every bit depends on all others."""
     x = (x ^ (x >> U64(30))) * U64(0xBF58476D1CE4E5B9)
