@@ -165,7 +165,8 @@ def _rows_of(words: int):
                     seen.add((doc_id, *key))
                     found.append((doc_id, len(row), text))
             ids, sizes, texts = zip(*found, strict=True) if found else ([],) * 3
-            yield pa.record_batch({"row": pa.array(ids, pa.int64()), "n": pa.array(sizes, pa.int64()), "text": pa.array(texts, pa.binary())})
+            columns = {"row": pa.array(ids, pa.int64()), "n": pa.array(sizes, pa.int64()), "text": pa.array(texts, pa.binary())}
+            yield pa.record_batch(columns)
 
     return rows
 

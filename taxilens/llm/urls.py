@@ -48,7 +48,8 @@ def matching_rule(rules: Sequence[tuple[str, str]]) -> Column:
     for action, prefix in sorted(rules, key=lambda r: -len(r[1])):
         host, slash, path = prefix.partition("/")
         own = (F.col("host") == host) | F.endswith("host", F.lit("." + host))
-        found.append(F.when(own & F.startswith("path", F.lit(slash + path)), F.struct(F.lit(prefix).alias("rule"), F.lit(action).alias("verdict"))))
+        fits = own & F.startswith("path", F.lit(slash + path))
+        found.append(F.when(fits, F.struct(F.lit(prefix).alias("rule"), F.lit(action).alias("verdict"))))
     return F.coalesce(*found, F.lit(None).cast("struct<rule:string,verdict:string>"))
 
 

@@ -19,7 +19,8 @@ def test_small_tables_are_answered_exactly(spark):
     rows += [(i, [1.0, 2.0, 3.0, 4.0]) for i in range(100, 140)]
     rows = [(i, v) for i, v in rows if any(v)]
     odd = [(200, None), (201, [0.0] * 4), (202, [1.0, None, 1.0, 1.0]), (203, [float("nan"), 1.0, 1.0, 1.0]), (204, [float("inf")] * 4)]
-    table = spark.createDataFrame([(*r, 1) for r in rows + odd + [(300, [1.0]), (301, [2.0])]], "vec_id long, embedding array<double>, shard int")
+    short = [(300, [1.0]), (301, [2.0])]
+    table = spark.createDataFrame([(*r, 1) for r in rows + odd + short], "vec_id long, embedding array<double>, shard int")
     found = nearest(table, F.col("vec_id") % 10 == 0, 5).collect()
     for query_id in [i for i, _ in rows if i % 10 == 0]:
         answer = sorted((r.rank, r.vec_id, r.score) for r in found if r.query_id == query_id)

@@ -13,7 +13,10 @@ from taxilens.llm.packing import pack_best_fit, plan_slots
 from taxilens.llm.scratch import saved
 from taxilens.llm.tokens import default_tokenizer, token_pieces
 
-TEXTS = ["", None, "one", "a  b\n\n c ", "it's  ok don't", "<|endoftext|> x", "x y 　z", "é ñ 漢字 😀", "word " * 3000, "\x85 a\x1c b", "a.b,c 12 34x"]
+TEXTS = [
+    "", None, "one", "a  b\n\n c ", "it's  ok don't",
+    "<|endoftext|> x", "x y 　z", "é ñ 漢字 😀", "word " * 3000, "\x85 a\x1c b", "a.b,c 12 34x",
+]
 
 
 def test_pieces_hold_the_tokenizer_ids(spark, small_dir):
