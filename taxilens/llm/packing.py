@@ -63,18 +63,18 @@ def pack_best_fit(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
 
     ``pieces`` has ``length`` (1 to ``capacity``, else an error); pass a saved
     table, as it is read several times.  Adds ``sequence_id`` (from 0) and
-    ``offset``; the pieces of a sequence follow each other without gaps from
-    offset 0.  Which of several pieces of equal length takes which slot is
-    arbitrary but balanced by a hash of the row.  No pieces give no sequences.
+    ``offset``, replacing columns of these names; the pieces of a sequence
+    follow each other without gaps from offset 0.  Pieces of equal length take
+    their slots in the order of a hash of the row.  No pieces give no sequences.
     """
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     slots = pieces.sparkSession.createDataFrame(
-        plan_slots(counts, capacity), "length long, first_rank long, count long, first_sequence long, offset long"
+        plan_slots(counts, capacity), "_length long, _first long, _count long, _sequence long, _offset long"
     )
+    pieces = pieces.drop("sequence_id", "offset")
     ranked = rank_in_group(pieces, ["length"], F.xxhash64(*pieces.columns), "_rank")
-    inside = (F.col("_rank") >= F.col("first_rank")) & (F.col("_rank") < F.col("first_rank") + F.col("count"))
-    return (
-        ranked.join(F.broadcast(slots.withColumnRenamed("length", "_length")), (F.col("length") == F.col("_length")) & inside)
-        .withColumn("sequence_id", F.col("first_sequence") + F.col("_rank") - F.col("first_rank"))
-        .select(*pieces.columns, "sequence_id", "offset")
+    into = F.col("_rank") - F.col("_first")
+    fits = (F.col("length") == F.col("_length")) & (into >= 0) & (into < F.col("_count"))
+    return ranked.join(F.broadcast(slots), fits).select(
+        *pieces.columns, (F.col("_sequence") + into).alias("sequence_id"), F.col("_offset").alias("offset")
     )

@@ -42,7 +42,7 @@ def shard_table(shards: Sequence[str], slots: int = SLOTS) -> list[str]:
 
 
 def place_on_shards(df: DataFrame, key: Sequence[str], shards: Sequence[str], slots: int = SLOTS) -> DataFrame:
-    """Add ``slot`` and ``shard``, chosen by the ``key`` columns.
+    """Add ``slot`` and ``shard``, chosen by the ``key`` columns, replacing columns of these names.
 
     Rows with equal keys share a shard, except that rows whose key is wholly
     null are spread by their other columns.
@@ -50,5 +50,6 @@ def place_on_shards(df: DataFrame, key: Sequence[str], shards: Sequence[str], sl
     table = df.sparkSession.createDataFrame(list(enumerate(shard_table(shards, slots))), "slot int, shard string")
     keyed = reduce(or_, (F.col(k).isNotNull() for k in key))
     place = F.when(keyed, F.xxhash64(*key)).otherwise(F.xxhash64(*df.columns))
-    slot = F.pmod(place, F.lit(slots)).cast("int")
-    return df.withColumn("slot", slot).join(F.broadcast(table), "slot").select(*df.columns, "slot", "shard")
+    placed = df.withColumn("_slot", F.pmod(place, F.lit(slots)).cast("int")).drop("slot", "shard")
+    kept = [c for c in placed.columns if c != "_slot"]
+    return placed.join(F.broadcast(table), F.col("_slot") == F.col("slot")).select(*kept, "slot", "shard")

@@ -69,8 +69,8 @@ def test_pieces_too_long_are_refused():
 
 def test_packing_keeps_every_piece(spark, monkeypatch):
     monkeypatch.setattr("taxilens.llm.scratch.ROWS_PER_RANKING_TASK", 50)  # so that one length needs several tasks
-    rows = [(i, 5 if i % 3 else 1 + i % 10, "x") for i in range(900)]
-    packed = pack_best_fit(saved(spark.createDataFrame(rows, "doc_id long, length long, offsets string"), "test"), 12).collect()
+    rows = [(i, 5 if i % 3 else 1 + i % 10, 7, 8) for i in range(900)]
+    packed = pack_best_fit(saved(spark.createDataFrame(rows, "doc_id long, length long, offset long, count long"), "test"), 12).collect()
     assert sorted((r.doc_id, r.length) for r in packed) == sorted(r[:2] for r in rows)
     ends = defaultdict(int)
     for r in sorted(packed, key=lambda r: (r.sequence_id, r.offset)):

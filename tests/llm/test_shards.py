@@ -25,7 +25,7 @@ def test_bad_shards_are_refused():
 
 def test_rows_with_equal_keys_stay_together(spark):
     rows = [(i % 50 if i % 3 else None, i) for i in range(3000)]
-    placed = place_on_shards(spark.createDataFrame(rows, "id long, n long"), ["id"], NAMES).collect()
+    placed = place_on_shards(spark.createDataFrame(rows, "id long, shard long"), ["id"], NAMES).collect()
     assert len(placed) == len(rows)
     assert len({(r.id, r.shard) for r in placed if r.id is not None}) == len({r.id for r in placed if r.id is not None})
     without = Counter(r.shard for r in placed if r.id is None)
