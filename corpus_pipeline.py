@@ -56,8 +56,13 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token pieces of all documents with their place in sequences of 1,024 tokens."""
-    return pack_best_fit(saved(token_pieces(docs), "pieces"))
+    """Token pieces of all documents with their place in sequences of 1,024 tokens.
+
+    Pieces are placed by length alone; their ids move once, to join their place.
+    """
+    pieces = saved(token_pieces(docs).withColumn("_row", F.monotonically_increasing_id()), "pieces")
+    placed = pack_best_fit(pieces.drop("ids"))
+    return placed.join(pieces.select("_row", "ids"), "_row").drop("_row")
 
 
 STAGES = [
