@@ -27,6 +27,14 @@ class Rule(NamedTuple):
     least: int = 1
 
 
+#: A private key from its BEGIN line through its END line.  Where END is missing, the key ends with its base64 lines:
+#: lines of nothing else, or runs of 32 characters and more with a few quotes, prefixes or spaces between them.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:"
+    r"[^-]*(?:-(?!----)[^-]*){0,999}-----END [A-Z ]*PRIVATE KEY-----"
+    r"|(?:[\x20\t\r\n]+(?:Proc-Type|DEK-Info):[^\r\n]*)*"
+    r"(?:[^A-Za-z0-9/=]{1,12}[A-Za-z0-9+/=]{32,}|(?:\r?\n|\\n)[\x20\t]*[A-Za-z0-9+/=]+(?![^\r\n\\])){0,999})"
+)
 #: Rules in order of precedence among spans that start together.
 RULES = (
     Rule(
@@ -37,7 +45,7 @@ RULES = (
     ),
     Rule("access", r"AKIA[A-Z0-9]+", least=20),
     Rule("hex", r"(?<![0-9a-f])[0-9a-f]{24,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
 )
 
