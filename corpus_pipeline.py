@@ -21,8 +21,15 @@ from taxilens.sources.tables import read_table
 
 
 def label_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Fill ``lang`` with the predicted language; documents without any recognisable language go."""
-    found = docs.withColumn("_found", predicted_language("text", fit_languages(docs))["lang"])
+    """Fill ``lang`` with the predicted language; documents without any recognisable language go.
+
+    Without a single labelled document there is no language to predict: all
+    documents with a letter stay, and ``lang`` stays null.
+    """
+    model = fit_languages(docs)
+    if not model.families:
+        return docs.where(F.regexp_like("text", F.lit(r"\p{L}")))
+    found = docs.withColumn("_found", predicted_language("text", model)["lang"])
     return found.where(F.col("_found") != UNKNOWN).withColumn("lang", F.col("_found")).select(*docs.columns)
 
 

@@ -40,6 +40,13 @@ def test_each_stage_takes_effect_and_keeps_the_rest(spark, tmp_path):
     assert sum(r.piece == 0 for r in seen["pack_sequences"]) == len(mixed)
 
 
+def test_unlabelled_corpus_is_kept(spark, tmp_path):
+    rows = [(i, text, None, "s", n) for i, text, _, _, n in corpus()]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    found = corpus_pipeline.label_languages(spark, docs, str(tmp_path)).collect()
+    assert {r.doc_id for r in found} == {*range(80), 100, 101} and all(r.lang is None for r in found)
+
+
 def test_run_takes_the_documents_table(spark, tmp_path):
     schema = "doc_id long, text string, lang string, source string, n_chars long"
     spark.createDataFrame(corpus(), schema).write.parquet(str(tmp_path / "documents.parquet"))
