@@ -4,7 +4,7 @@ The paths of each host form a tree.  A path segment that few of a node's pages
 share is variable and becomes a wildcard, so pages fall into a small number of
 templates.  Templates of a host whose labelled pages are blocked about equally
 often are merged.  A template is blocked when the smoothed share of blocked
-pages among its labelled ones exceeds one half.
+pages among its labelled ones on that host exceeds one half.
 """
 
 from __future__ import annotations
@@ -29,8 +29,8 @@ RULES = (
 LITERAL_SHARE = 0.05
 #: Path segments that a template tells apart; deeper ones count as one.
 DEPTH = 3
-#: Labelled pages that the prior of a template is worth.
-PRIOR_WEIGHT = 4.0
+#: Share of blocked pages that a template without labels is taken to have, and the labelled pages that this is worth.
+PRIOR, PRIOR_WEIGHT = 0.5, 4.0
 #: Standard errors within which two shares count as similar.
 SIMILAR = 1.96
 
@@ -103,9 +103,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> Da
     """The verdict on each page's ``url``: ``allow`` or ``block``.
 
     ``pages`` has ``page_id`` and ``url``.  A rule's verdict also labels its
-    page for the templates.  Where a template has few labelled pages on its
-    host, the share of the same template on all hosts counts, and after that
-    the share of all labelled pages; without any label, pages are allowed.
+    page for the templates.  Labels count on their own host only; pages of a
+    template without labels there are allowed.
     Returns ``page_id``, ``host``, ``path``, ``rule`` (null: none fits),
     ``verdict``, ``template`` and ``purity`` (the template's smoothed share).
     """
@@ -118,12 +117,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> Da
         own.groupBy("host").applyInPandas(merge_similar, "host string, template string, labelled long, blocked long"),
         "templates",
     )
-    share = lambda prior: (F.col("blocked") + PRIOR_WEIGHT * prior) / (F.col("labelled") + PRIOR_WEIGHT)
-    overall = judged.agg(*labels).first()
-    start = F.lit(overall["blocked"] / max(1, overall["labelled"]))
-    common = own.groupBy("template").agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
-    priors = common.select("template", share(start).alias("_prior"))
-    purity = merged.join(priors, "template").select("host", "template", share(F.col("_prior")).alias("purity"))
+    share = (F.col("blocked") + PRIOR_WEIGHT * PRIOR) / (F.col("labelled") + PRIOR_WEIGHT)
+    purity = merged.select("host", "template", share.alias("purity"))
     verdict = F.coalesce("_ruled", F.when(F.col("purity") > 0.5, "block").otherwise("allow"))
     return judged.join(purity, ["host", "template"], "left").select(
         "page_id", "host", "path", "rule", verdict.alias("verdict"), "template", "purity"

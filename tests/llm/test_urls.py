@@ -36,6 +36,12 @@ def test_templates_follow_labels(spark):
     assert all(r.verdict == ("block" if r.page_id % 2 else "allow") for r in found)
 
 
+def test_labels_of_other_hosts_do_not_count(spark):
+    rows = [(i, f"http://{'ab'[i % 2]}.org/en/{i}") for i in range(200)]
+    found = judge_urls(spark.createDataFrame(rows, "page_id long, url string"), [("block", "a.org/en/")]).collect()
+    assert all(r.verdict == ("allow" if r.page_id % 2 else "block") for r in found)
+
+
 def test_depth_and_empty_table(spark):
     pages = spark.createDataFrame([("h", "/a/b/c/d/e"), ("h", "/a/b/c/d/f"), ("h", "/")], "host string, path string")
     assert sorted(r.template for r in with_template(pages).collect()) == ["", "/a/b/c/**", "/a/b/c/**"]
