@@ -1,8 +1,8 @@
 """Judge web addresses by rules, and where no rule fits, by learned path templates.
 
-The paths of each host form a tree.  A path segment that few of a node's pages
-share is variable and becomes a wildcard, so pages fall into a small number of
-templates.  Templates of a host whose labelled pages are blocked about equally
+The paths of each host form a tree.  Where a node has many small branches whose
+labels agree, they are variable and become one wildcard, and so do single pages;
+all other branches keep their names.  Templates of a host whose labelled pages are blocked about equally
 often are merged.  A template is blocked when the smoothed share of blocked
 pages among its labelled ones on that host exceeds one half.
 """
@@ -10,6 +10,7 @@ pages among its labelled ones on that host exceeds one half.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -25,10 +26,8 @@ RULES = (
     ("block", "net/es/"),
     ("block", "net/fr/"),
 )
-#: Least share of its node's pages that keeps a segment literal.
-LITERAL_SHARE = 0.05
-#: Path segments that a template tells apart; deeper ones count as one.
-DEPTH = 3
+#: Branches of a node from which on small ones may be variable.
+MANY_BRANCHES = 20
 #: Share of blocked pages that a template without labels is taken to have, and the labelled pages that this is worth.
 PRIOR, PRIOR_WEIGHT = 0.5, 4.0
 #: Standard errors within which two shares count as similar.
@@ -53,26 +52,51 @@ def matching_rule(rules: Sequence[tuple[str, str]]) -> Column:
     return F.coalesce(*found, F.lit(None).cast("struct<rule:string,verdict:string>"))
 
 
-def with_template(pages: DataFrame) -> DataFrame:
-    """Add ``template``: the path with its variable segments as ``*``, learned for each host."""
+def with_template(pages: DataFrame, blocked: Column | None = None) -> DataFrame:
+    """Add ``template``: the path with its variable segments as ``*``, learned for each host.
+
+    ``blocked`` is the label of a page, null where it has none.  A branch of a
+    node with many branches keeps its name when it has at least as many pages
+    as the node has branches, or when most of its labels say otherwise than
+    most of its siblings' labels.  Levels are added until no two pages share a
+    branch that goes on; what is left of a single page's path is ``*`` or ``**``.
+    """
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
-    deeper = F.when(F.size("_segments") > DEPTH, "/**").otherwise("")
-    pages = pages.withColumn("_segments", segments).withColumn("template", F.lit(""))
-    for level in range(DEPTH):
-        pages = pages.withColumn("_segment", F.get("_segments", F.lit(level)))
-        node = ["host", "template"]
-        counts = pages.where("_segment is not null").groupBy(*node, "_segment").agg(F.count("*").alias("_n"))
-        totals = counts.groupBy(*node).agg(F.sum("_n").alias("_total"))
-        literal = counts.join(totals, node).where((F.col("_n") > 1) & (F.col("_n") >= LITERAL_SHARE * F.col("_total")))
-        pages = pages.join(literal.select(*node, "_segment", F.lit(True).alias("_literal")), [*node, "_segment"], "left")
-        step = F.concat(F.lit("/"), F.when(F.col("_literal"), F.col("_segment")).otherwise("*"))
-        pages = saved(
-            pages.withColumn("template", F.concat("template", F.when(F.col("_segment").isNull(), "").otherwise(step))).drop(
-                "_segment", "_literal"
-            ),
-            "pages",
+    label = F.lit(None).cast("boolean") if blocked is None else blocked
+    going = pages.withColumns({"_segments": segments, "_blocked": label, "template": F.lit("")})
+    node, level, done = ["host", "template"], 0, []
+    while not done or not going.isEmpty():
+        left = F.size("_segments") - level - 1
+        going = going.withColumn("_segment", F.get("_segments", F.lit(level)))
+        branches = (
+            going.where("_segment is not null")
+            .groupBy(*node, "_segment")
+            .agg(
+                F.count("*").alias("_n"),
+                F.count_if(left > 0).alias("_deeper"),
+                F.count("_blocked").alias("_labelled"),
+                F.count_if("_blocked").alias("_bad"),
+            )
+        )
+        shared = (F.col("_n") > 1) | (F.col("_deeper") > 0)
+        nodes = branches.groupBy(*node).agg(
+            F.count_if(shared).alias("_branches"), F.sum("_labelled").alias("_all"), F.sum("_bad").alias("_all_bad")
+        )
+        siblings_bad = 2 * (F.col("_all_bad") - F.col("_bad")) > F.col("_all") - F.col("_labelled")
+        differs = (F.col("_labelled") > 0) & ((2 * F.col("_bad") > F.col("_labelled")) != siblings_bad)
+        large = (F.col("_branches") < MANY_BRANCHES) | (F.col("_n") >= F.col("_branches"))
+        named = branches.where(shared).join(nodes, node).where(large | differs).select(*node, "_segment", "_n")
+        alone = F.coalesce(F.col("_n") == 1, F.lit(False))
+        step = F.when(F.col("_segment").isNull(), "").when(F.col("_n").isNull(), "/*").otherwise(F.concat(F.lit("/"), "_segment"))
+        rest = F.when(alone & (left == 1), "/*").when(alone & (left > 1), "/**").otherwise("")
+        split = going.join(named, [*node, "_segment"], "left").withColumns(
+            {"template": F.concat("template", step, rest), "_going": (left > 0) & ~alone}
         )
-    return pages.withColumn("template", F.concat("template", deeper)).drop("_segments")
+        split = saved(split.drop("_segment", "_n"), "pages")
+        done.append(split.where("not _going").drop("_segments", "_blocked", "_going"))
+        going = split.where("_going").drop("_going")
+        level += 1
+    return reduce(DataFrame.unionByName, done)
 
 
 def merge_similar(templates: pd.DataFrame) -> pd.DataFrame:
@@ -110,7 +134,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> Da
     """
     ruled = with_host_and_path(pages.select("page_id", "url")).drop("url").withColumn("_found", matching_rule(rules))
     ruled = ruled.select("page_id", "host", "path", "_found.rule", F.col("_found.verdict").alias("_ruled"))
-    judged = with_template(ruled)
+    judged = with_template(ruled, F.col("_ruled") == "block")
     labels = [F.count("_ruled").alias("labelled"), F.count_if(F.col("_ruled") == "block").alias("blocked")]
     own = judged.groupBy("host", "template").agg(*labels)
     merged = saved(

@@ -36,6 +36,22 @@ def test_templates_follow_labels(spark):
     assert all(r.verdict == ("block" if r.page_id % 2 else "allow") for r in found)
 
 
+def test_deep_and_equal_sections_have_their_own_verdicts(spark):
+    deep = [f"http://a.org/a/b/c/{'bad' if i % 2 else 'good'}/{i}" for i in range(60)]
+    equal = [f"http://b.org/s{i % 25}/{i}" for i in range(750)]
+    small = [f"http://c.org/s{i % 50}/{i}" for i in range(200)]
+    rules = [(("block" if i % 2 else "allow"), f"a.org/a/b/c/{'bad' if i % 2 else 'good'}/{i}") for i in range(40, 60)]
+    rules += [("block", f"b.org/s7/{i}") for i in range(507, 750, 25)] + [("allow", "b.org/s8/"), ("block", "c.org/s7/7")]
+    rules += [("allow", f"c.org/s{i}/{i}") for i in range(10, 50)]
+    pages = spark.createDataFrame(list(enumerate(deep + equal + small)), "page_id long, url string")
+    found = judge_urls(pages, rules).collect()
+    assert len(found) == 1010
+    for r in found:
+        bad = "/bad/" in r.path or (r.host != "a.org" and r.path.startswith("/s7/"))
+        assert r.verdict == ("block" if bad else "allow"), r
+    assert {r.template for r in found if r.host == "c.org"} == {"/s7/*", "/*/*"}
+
+
 def test_labels_of_other_hosts_do_not_count(spark):
     rows = [(i, f"http://{'ab'[i % 2]}.org/en/{i}") for i in range(200)]
     found = judge_urls(spark.createDataFrame(rows, "page_id long, url string"), [("block", "a.org/en/")]).collect()
@@ -44,7 +60,7 @@ def test_labels_of_other_hosts_do_not_count(spark):
 
 def test_depth_and_empty_table(spark):
     pages = spark.createDataFrame([("h", "/a/b/c/d/e"), ("h", "/a/b/c/d/f"), ("h", "/")], "host string, path string")
-    assert sorted(r.template for r in with_template(pages).collect()) == ["", "/a/b/c/**", "/a/b/c/**"]
+    assert sorted(r.template for r in with_template(pages).collect()) == ["", "/a/b/c/d/*", "/a/b/c/d/*"]
     assert judge_urls(spark.createDataFrame([], "page_id long, url string")).count() == 0
 
 
