@@ -11,14 +11,17 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Wording of common licence notices, by SPDX identifier.
+from taxilens.llm.license_texts import TEXTS
+
+#: One-line notices and their like, by SPDX identifier.
 NOTICES = {
     "MIT": ("Released under the MIT License.",),
     "Apache-2.0": (
@@ -29,15 +32,40 @@ NOTICES = {
     "GPL-3.0": ("This work is licensed under the GNU General Public License, version 3.",),
     "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",),
 }
+#: All wordings that are searched for: one-line notices, full texts and file headers.
+WORDINGS = {name: NOTICES.get(name, ()) + TEXTS.get(name, ()) for name in {**NOTICES, **TEXTS}}
 WORD = re.compile(r"[^\W_]+(?:\.\d+)*")
 
 
+class Template(NamedTuple):
+    """A licence's wording as words, and where those stand that occur once."""
+
+    name: str
+    words: list[str]
+    places: dict[str, int]
+
+
+def templates_of(notices: Mapping[str, tuple[str, ...]]) -> list[Template]:
+    """The wordings of all licences, ready to be searched for."""
+    found = []
+    for name, wordings in notices.items():
+        for words in (words_of(w)[0] for w in wordings):
+            counts = Counter(words)
+            found.append(Template(name, words, {w: j for j, w in enumerate(words) if counts[w] == 1}))
+    return found
+
+
 def words_of(text: str) -> tuple[list[str], list[tuple[int, int]]]:
     """Lower-cased words with their places in the text; version numbers are one word."""
-    found = [(m[0].lower(), m.span()) for m in WORD.finditer(text)]
+    found = [(_plain(m[0]), m.span()) for m in WORD.finditer(text)]
     return [w for w, _ in found], [s for _, s in found]
 
 
+def _plain(word: str) -> str:
+    """A word in lower case; version 3.0 is version 3."""
+    return word.lower().removesuffix(".0")
+
+
 def align(text: list[str], template: list[str]) -> list[tuple[int, int]]:
     """Matching word positions of a text and a template, increasing in both."""
     pairs, open_ = [], [(0, len(text), 0, len(template))]
@@ -74,7 +102,7 @@ def _longest_increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return run[::-1]
 
 
-def find_notices(text: str | None, notices: Mapping[str, tuple[str, ...]], least: float) -> list[tuple[str, int, int, float]]:
+def find_notices(text: str | None, templates: Sequence[Template], least: float) -> list[tuple[str, int, int, float]]:
     """Notices in a text as (licence, start, end, coverage), from left to right.
 
     A stretch of text is aligned wherever enough of a template's words stand
@@ -83,39 +111,43 @@ def find_notices(text: str | None, notices: Mapping[str, tuple[str, ...]], least
     """
     if not text:
         return []
-    templates = [(name, words_of(t)[0]) for name, wordings in notices.items() for t in wordings]
-    wanted = set().union(*(t for _, t in templates))
-    lowered = text.lower()
-    if not any(max(t, key=len) in lowered or sum(w in lowered for w in set(t)) >= least * len(set(t)) for _, t in templates):
+    present = {_plain(w) for w in set(WORD.findall(text))}
+    possible = [t for t in templates if _may_hold(present, t, least)]
+    if not possible:
         return []
     words, spans = words_of(text)
-    hits = [i for i, w in enumerate(words) if w in wanted]
     found = []
-    for name, template in templates:
-        places: dict[str, list[int]] = {}
-        for j, w in enumerate(template):
-            places.setdefault(w, []).append(j)
-        starts = np.sort([i - j for i in hits for j in places.get(words[i], ())])  # where the notice would begin
+    for name, template, places in possible:
+        starts = np.sort([i - places[w] for i, w in enumerate(words) if w in places])  # where the notice would begin
         slack = max(2, int(len(template) * (1 - least)))
-        enough = int(np.ceil(least * len(template) / 2))
+        enough = max(1, int(np.ceil(least * len(places) / 2)))
         done = -1
         for k in np.flatnonzero(starts[enough - 1 :] - starts[: len(starts) - enough + 1] <= slack) if len(starts) >= enough else ():
             first = max(0, int(starts[k]))
             if first <= done:
                 continue
+            done = first
             pairs = align(words[first : first + len(template) + slack], template)
+            if pairs and pairs[0][0] > pairs[0][1]:  # the notice begins later, so its end may have been cut off
+                first += pairs[0][0] - pairs[0][1]
+                pairs = align(words[first : first + len(template) + slack], template)
             if len(pairs) >= least * len(template):
                 a, b = first + pairs[0][0], first + pairs[-1][0]
                 found.append((len(pairs), name, spans[a][0], spans[b][1], len(pairs) / len(template)))
                 done = b
     kept: list[tuple[str, int, int, float]] = []
-    for _, name, start, end, share in sorted(found, key=lambda f: (-f[0], f[2])):
+    for _, name, start, end, share in sorted(found, key=lambda f: (-f[0], -f[4], f[2])):
         if all(end <= s or start >= e for _, s, e, _ in kept):
             kept.append((name, start, end, share))
     return sorted(kept, key=lambda f: f[1])
 
 
-def license_notices(docs: DataFrame, notices: Mapping[str, tuple[str, ...]] = NOTICES, least: float = 0.8) -> DataFrame:
+def _may_hold(present: set[str], template: Template, least: float) -> bool:
+    """Whether a text of these words has enough of the template's words."""
+    return sum(w in present for w in template.words) >= least * len(template.words)
+
+
+def license_notices(docs: DataFrame, notices: Mapping[str, tuple[str, ...]] = WORDINGS, least: float = 0.8) -> DataFrame:
     """All licence notices of all documents.
 
     ``docs`` has ``doc_id`` and ``text``.  Returns one row for each notice that
@@ -123,10 +155,11 @@ def license_notices(docs: DataFrame, notices: Mapping[str, tuple[str, ...]] = NO
     ``start`` and ``end`` (in characters, end exclusive) and ``coverage``.
     Documents without a notice, and null texts, give no row.
     """
+    templates = templates_of(notices)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(i, *n) for i, t in enumerate(batch.column("text")) for n in find_notices(t.as_py(), notices, least)]
+            found = [(i, *n) for i, t in enumerate(batch.column("text")) for n in find_notices(t.as_py(), templates, least)]
             rows, names, starts, ends, shares = zip(*found, strict=True) if found else ([],) * 5
             yield pa.record_batch(
                 {

@@ -2,7 +2,7 @@
 
 import random
 
-from taxilens.llm.licenses import NOTICES, align, license_notices
+from taxilens.llm.licenses import NOTICES, WORDINGS, align, find_notices, license_notices, templates_of
 
 
 def test_alignment_is_increasing_and_matches():
@@ -36,3 +36,24 @@ def test_changed_words_lower_the_coverage(spark):
     (found,) = license_notices(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
     assert found.license == "GPL-3.0" and 0.8 <= found.coverage < 1
     assert license_notices(spark.createDataFrame([(1, "version 3 of the work")], "doc_id long, text string")).count() == 0
+
+
+def test_full_texts_are_found_with_changed_and_inserted_words():
+    rng = random.Random(3)
+    templates = templates_of(WORDINGS)
+    for name, wordings in WORDINGS.items():
+        for wording in (w for w in wordings if len(w.split()) > 30):
+            words = wording.split()
+            for i in rng.sample(range(5, len(words) - 5), len(words) // 20):
+                words[i] = words[i] if any(map(str.isdigit, words[i])) or words[i] in KEPT else "changed"
+            for i in rng.sample(range(5, len(words) - 5), len(words) // 20):
+                words.insert(i, "inserted")
+            before = "lorem ipsum of the work " * 20
+            text = before + " ".join(words) + " and so on in the work" * 20
+            ((found, start, end, coverage),) = find_notices(text, templates, 0.8)
+            assert (found, start) == (name, len(before)) and 0.8 <= coverage < 1
+            assert abs(end - len(before) - len(" ".join(words))) < 30
+
+
+#: Words that tell licences with alike texts apart.
+KEPT = {"GNU", "General", "Lesser", "Affero", "endorse", "appear", "Apache", "Mozilla"}
