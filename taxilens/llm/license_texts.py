@@ -80,6 +80,10 @@ TEXTS = {
     ),
     "GPL-2.0": (*_gnu("General Public License", "2"), "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
     "GPL-3.0": (*_gnu("General Public License", "3"), "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    "LGPL-2.0": (
+        *_gnu("Library General Public License", "2", "library"),
+        "GNU LIBRARY GENERAL PUBLIC LICENSE Version 2, June 1991",
+    ),
     "LGPL-2.1": (
         *_gnu("Lesser General Public License", "2.1", "library"),
         "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
@@ -108,6 +112,7 @@ for _code, _name in {
         )
 for _id, _name in {
     "GPL-2.0": "GNU General Public License, version 2",
+    "LGPL-2.0": "GNU Library General Public License, version 2",
     "LGPL-2.1": "GNU Lesser General Public License, version 2.1",
     "LGPL-3.0": "GNU Lesser General Public License, version 3",
     "AGPL-3.0": "GNU Affero General Public License, version 3",

@@ -34,15 +34,25 @@ NOTICES = {
 }
 #: All wordings that are searched for: one-line notices, full texts and file headers.
 WORDINGS = {name: NOTICES.get(name, ()) + TEXTS.get(name, ()) for name in {**NOTICES, **TEXTS}}
+#: Words that tell a licence from those with alike wordings; a notice is only found with all that its template has.
+NAMING = frozenset(
+    "mit bsd isc apache mozilla gnu general lesser affero cc creative nc sa nd attribution noncommercial sharealike "
+    "noderivatives endorse appear 2 2.1 3 4".split()
+)
+#: Words that make it another licence when they are inserted next to a naming word.
+QUALIFIERS = frozenset(
+    "lesser library affero nc sa nd noncommercial commercial sharealike alike noderivatives noderivs derivatives derivs".split()
+)
 WORD = re.compile(r"[^\W_]+(?:\.\d+)*")
 
 
 class Template(NamedTuple):
-    """A licence's wording as words, and where those stand that occur once."""
+    """A licence's wording as words, where those stand that occur once, and its naming words."""
 
     name: str
     words: list[str]
     places: dict[str, int]
+    naming: frozenset[str]
 
 
 def templates_of(notices: Mapping[str, tuple[str, ...]]) -> list[Template]:
@@ -51,7 +61,7 @@ def templates_of(notices: Mapping[str, tuple[str, ...]]) -> list[Template]:
     for name, wordings in notices.items():
         for words in (words_of(w)[0] for w in wordings):
             counts = Counter(words)
-            found.append(Template(name, words, {w: j for j, w in enumerate(words) if counts[w] == 1}))
+            found.append(Template(name, words, {w: j for j, w in enumerate(words) if counts[w] == 1}, NAMING & set(words)))
     return found
 
 
@@ -117,7 +127,7 @@ def find_notices(text: str | None, templates: Sequence[Template], least: float)
         return []
     words, spans = words_of(text)
     found = []
-    for name, template, places in possible:
+    for name, template, places, naming in possible:
         starts = np.sort([i - places[w] for i, w in enumerate(words) if w in places])  # where the notice would begin
         slack = max(2, int(len(template) * (1 - least)))
         enough = max(1, int(np.ceil(least * len(places) / 2)))
@@ -128,10 +138,10 @@ def find_notices(text: str | None, templates: Sequence[Template], least: float)
                 continue
             done = first
             pairs = align(words[first : first + len(template) + slack], template)
-            if pairs and pairs[0][0] > pairs[0][1]:  # the notice begins later, so its end may have been cut off
-                first += pairs[0][0] - pairs[0][1]
+            if pairs and pairs[0][0] != pairs[0][1]:  # the notice begins elsewhere, so a part may have been cut off
+                first = max(0, first + pairs[0][0] - pairs[0][1])
                 pairs = align(words[first : first + len(template) + slack], template)
-            if len(pairs) >= least * len(template):
+            if len(pairs) >= least * len(template) and _names_it(words[first:], pairs, naming):
                 a, b = first + pairs[0][0], first + pairs[-1][0]
                 found.append((len(pairs), name, spans[a][0], spans[b][1], len(pairs) / len(template)))
                 done = b
@@ -142,16 +152,24 @@ def find_notices(text: str | None, templates: Sequence[Template], least: float)
     return sorted(kept, key=lambda f: f[1])
 
 
+def _names_it(words: list[str], pairs: list[tuple[int, int]], naming: frozenset[str]) -> bool:
+    """Whether all naming words are aligned, and no word between the aligned ones makes it another licence."""
+    aligned = {i for i, _ in pairs}
+    names = {i for i in aligned if words[i] in naming}
+    between = (i for i in range(pairs[0][0], pairs[-1][0]) if i not in aligned and words[i] in QUALIFIERS)
+    return {words[i] for i in names} == naming and not any(i - 1 in names or i + 1 in names for i in between)
+
+
 def _may_hold(present: set[str], template: Template, least: float) -> bool:
     """Whether a text of these words has enough of the template's words."""
-    return sum(w in present for w in template.words) >= least * len(template.words)
+    return template.naming <= present and sum(w in present for w in template.words) >= least * len(template.words)
 
 
 def license_notices(docs: DataFrame, notices: Mapping[str, tuple[str, ...]] = WORDINGS, least: float = 0.8) -> DataFrame:
     """All licence notices of all documents.
 
     ``docs`` has ``doc_id`` and ``text``.  Returns one row for each notice that
-    covers at least ``least`` of a template's words: ``doc_id``, ``license``,
+    covers at least ``least`` of a template's words, its naming words among them: ``doc_id``, ``license``,
     ``start`` and ``end`` (in characters, end exclusive) and ``coverage``.
     Documents without a notice, and null texts, give no row.
     """

@@ -2,7 +2,7 @@
 
 import random
 
-from taxilens.llm.licenses import NOTICES, WORDINGS, align, find_notices, license_notices, templates_of
+from taxilens.llm.licenses import NAMING, NOTICES, WORDINGS, align, find_notices, license_notices, templates_of
 
 
 def test_alignment_is_increasing_and_matches():
@@ -45,7 +45,7 @@ def test_full_texts_are_found_with_changed_and_inserted_words():
         for wording in (w for w in wordings if len(w.split()) > 30):
             words = wording.split()
             for i in rng.sample(range(5, len(words) - 5), len(words) // 20):
-                words[i] = words[i] if any(map(str.isdigit, words[i])) or words[i] in KEPT else "changed"
+                words[i] = words[i] if any(map(str.isdigit, words[i])) or words[i].lower() in NAMING else "changed"
             for i in rng.sample(range(5, len(words) - 5), len(words) // 20):
                 words.insert(i, "inserted")
             before = "lorem ipsum of the work " * 20
@@ -55,5 +55,18 @@ def test_full_texts_are_found_with_changed_and_inserted_words():
             assert abs(end - len(before) - len(" ".join(words))) < 30
 
 
-#: Words that tell licences with alike texts apart.
-KEPT = {"GNU", "General", "Lesser", "Affero", "endorse", "appear", "Apache", "Mozilla"}
+def test_notices_need_the_words_that_name_the_licence():
+    cases = {
+        "Released under the BSD License": [],
+        "Licensed under CC BY 4.0": ["CC-BY-4.0"],
+        "Licensed under CC BY-SA 4.0": ["CC-BY-SA-4.0"],
+        "Licensed under CC BY-NC 4.0": ["CC-BY-NC-4.0"],
+        "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
+        "This work is licensed under the GNU General Public License, version 3.0.": ["GPL-3.0"],
+        "This work is licensed under the GNU Lesser General Public License, version 3.": ["LGPL-3.0"],
+        "Licensed under the Apache License, Version 1.1.": [],
+    }
+    for notices in (WORDINGS, NOTICES):
+        templates = templates_of(notices)
+        for text, names in cases.items():
+            assert [f[0] for f in find_notices(text, templates, 0.8)] == [n for n in names if n in notices], text
