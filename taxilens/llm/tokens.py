@@ -35,11 +35,11 @@ def byte_ranks(vocabulary: dict[str, int]) -> dict[bytes, int]:
 
 
 def load_encoding(tokenizer: str) -> tiktoken.Encoding:
-    """Encoder for the byte-level BPE model of a tokenizer file's text; special tokens count as plain text."""
+    """Encoder for the byte-level BPE model of a tokenizer file's text, with its special tokens."""
     model = json.loads(tokenizer)
-    special = {t["content"] for t in model["added_tokens"] if t["special"]}
+    special = {t["content"]: t["id"] for t in model["added_tokens"]}
     ranks = byte_ranks({w: i for w, i in model["model"]["vocab"].items() if w not in special})
-    return tiktoken.Encoding("bytes", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("bytes", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 def default_tokenizer() -> str:
@@ -55,8 +55,9 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int =
     into pieces of exactly ``capacity`` ids, except that the first piece may
     be shorter.  Returns ``doc_id``, ``piece`` (from 0), ``start`` (the
     document's ids before the piece), ``length``, ``ids`` and ``ids_crc32``
-    (over the ids as little-endian 32-bit numbers).  A null or empty text gives
-    the one id ``end_id``.
+    (over the ids as little-endian 32-bit numbers).  A special token's name in
+    a text gives that token's id.  A null or empty text gives the one id
+    ``end_id``.
     """
     with open(tokenizer or default_tokenizer(), encoding="utf-8") as file:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
@@ -67,7 +68,7 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int =
         for batch in in_slices(batches, DOCUMENTS_AT_ONCE):
             rows, piece, start, length, found, sums = [], [], [], [], [], []
             for row, text in enumerate(batch.column("text").to_pylist()):
-                ids = np.append(encoding.encode_to_numpy(text or "", disallowed_special=()), last).astype("<u4")
+                ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), last).astype("<u4")
                 total = len(ids)
                 cuts = [0, *range(total % capacity or capacity, total + 1, capacity)]
                 for i, (a, b) in enumerate(pairwise(cuts)):

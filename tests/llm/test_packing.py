@@ -15,13 +15,12 @@ from taxilens.llm.tokens import default_tokenizer, token_pieces
 
 TEXTS = [
     "", None, "one", "a  b\n\n c ", "it's  ok don't",
-    "<|endoftext|> x", "x y 　z", "é ñ 漢字 😀", "word " * 3000, "\x85 a\x1c b", "a.b,c 12 34x",
+    "<|endoftext|> x", "a <|endoftext|> b<|endoftext|><|endoftext|", "x y 　z", "é ñ 漢字 😀", "word " * 3000, "\x85 a\x1c b", "a.b,c 12 34x",
 ]
 
 
 def test_pieces_hold_the_tokenizer_ids(spark, small_dir):
     tokenizer = Tokenizer.from_file(default_tokenizer())
-    tokenizer.encode_special_tokens = True
     rows = [*enumerate(TEXTS), (None, "no id")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     sample = spark.read.parquet(os.path.join(small_dir, "documents.parquet")).select("doc_id", "text").where("doc_id >= 100")
