@@ -1,4 +1,4 @@
-"""Intermediate tables, and exact ranks inside groups of any size."""
+"""Intermediate tables, exact ranks inside groups of any size, and joins on hot keys."""
 
 from __future__ import annotations
 
@@ -11,6 +11,8 @@ from taxilens.session import work_path
 
 #: Rows of one group that a single task ranks; a larger group is split over several tasks.
 ROWS_PER_RANKING_TASK = 100_000
+#: Rows of one key that a single task joins; a hotter key is split over several tasks.
+ROWS_PER_JOINING_TASK = 10_000
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
@@ -58,3 +60,23 @@ def rank_in_group(df: DataFrame, group: list[str], order: Column, name: str = "r
         .withColumn(name, (place + F.coalesce("_start", F.lit(0))).cast("long"))
         .drop("_order", "_slices", "_slice", "_start")
     )
+
+
+def split_hot_keys(rows: DataFrame, lookup: DataFrame, key: str, counts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join on ``key`` with a column ``_slice`` to join on as well.
+
+    A key with many ``rows`` is dealt over several slices by ``doc_id``, and
+    its ``lookup`` rows are repeated for each slice, so no task gets much more
+    than ``ROWS_PER_JOINING_TASK`` rows of one key.  ``counts`` has the number
+    of rows ``n`` for each ``key``; the list of hot keys that is broadcast has
+    at most one entry for so many rows.
+    """
+    hot = F.broadcast(
+        counts.where(F.col("n") > ROWS_PER_JOINING_TASK).select(
+            key, F.ceil(F.col("n") / ROWS_PER_JOINING_TASK).alias("_slices")
+        )
+    )
+    slices = F.coalesce("_slices", F.lit(1))
+    dealt = rows.join(hot, key, "left").withColumn("_slice", F.pmod(F.xxhash64("doc_id"), slices))
+    repeated = lookup.join(hot, key, "left").withColumn("_slice", F.explode(F.sequence(F.lit(0).cast("long"), slices - 1)))
+    return dealt.drop("_slices"), repeated.drop("_slices")
