@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -134,7 +136,11 @@ def filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("part", "filter_order", "step", *COUNTS)
 
 
-def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bytes and tokens of every document, and whether it exceeds a sequence of 1,024 tokens."""
-    counts = count_tokens(read_table(spark, data_dir, "documents"), work_path(spark, "llm", "token-counts"))
+def token_counts(spark: SparkSession, data_dir: str, cache: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a sequence of 1,024 tokens.
+
+    Give the folder ``cache`` to reuse the counts of earlier runs; without it every distinct text is encoded.
+    """
+    cache = cache or work_path(spark, "llm", f"token-counts-{uuid4().hex}")
+    counts = count_tokens(read_table(spark, data_dir, "documents"), cache)
     return counts.withColumn("over_limit", F.col("n_tokens") > 1024)

@@ -96,7 +96,8 @@ def count_tokens(docs: DataFrame, cache: str, tokenizer: str | None = None) -> D
     # One row stands for each distinct text, so that copies of a text don't meet in one task.
     row = F.xxhash64("doc_id")
     distinct = rows.groupBy("digest").agg(F.count("*").alias("n"), F.min(row).alias("row"))
-    missing = distinct.join(stored_counts(spark, cache, key), "digest", "left_anti").drop("n")
+    # Written, so that Spark knows its size: where few texts are new, the others don't move.
+    missing = saved(distinct.join(stored_counts(spark, cache, key), "digest", "left_anti").drop("n"), "missing")
     new = texts.withColumn("row", row).join(missing, ["digest", "row"], "left_semi").select("digest", "text")
     counted = new.mapInArrow(count, "digest binary, n_tokens long").withColumn("tokenizer", F.lit(key))
     counted.write.mode("append").partitionBy("tokenizer").parquet(cache)
