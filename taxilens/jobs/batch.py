@@ -255,3 +255,7 @@ def peak_trips_under_way_by_date(spark: SparkSession, data_dir: str) -> DataFram
 
 def shareable_trips_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.shareable_trips_by_borough(_zone_trips(spark, data_dir), _zones(spark, data_dir))
+
+
+def unusual_days_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    return calendar.unusual_days_by_borough(_zone_trips(spark, data_dir), _zones(spark, data_dir))

@@ -15,8 +15,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxilens.operators.columns import cast_columns
-from taxilens.plans import calendar, coordinates, fleet, quality, zones
+from taxilens.operators.columns import cast_columns, with_year
+from taxilens.plans import calendar, coordinates, fleet, quality, refunds, zones
 from taxilens.schemas import (
     GEO_TRIP_HEADER,
     ZONE_LOOKUP_HEADER,
@@ -26,7 +26,7 @@ from taxilens.schemas import (
 )
 from taxilens.session import keyed_name, work_path
 from taxilens.sources.convert import convert_lines_to_parquet, header_names, split_csv_lines
-from taxilens.sources.tables import read_table, write_parquet, write_partitioned
+from taxilens.sources.tables import read_parquet, read_table, write_parquet, write_partitioned
 
 
 def _out(spark: SparkSession, name: str, data_dir: str, out_dir: str | None) -> str:
@@ -120,19 +120,13 @@ def quarantined_rows(spark: SparkSession, path: str) -> DataFrame:
 def validate_trip_text(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write typed valid text trips and quarantined ones; return rows per reason.
 
-    ``valid`` holds rows typed as the typed trips table; ``quarantined``
-    holds the original text of the other rows with their ``reason``.  Each
-    input row lands in exactly one of them.
+    One pass writes one table partitioned by ``outcome``: ``outcome=valid``
+    holds rows typed as the typed trips table, ``outcome=quarantined`` the other
+    rows with their ``reason`` and their ``original`` text.
     """
-    base = _out(spark, "validate_trip_text", data_dir, out_dir)
-    classified = coordinates.classify_trip_text(read_table(spark, data_dir, "geo_trip_text"))
-    write_parquet(coordinates.valid_trip_text(classified), f"{base}/valid")
-    write_parquet(coordinates.quarantined_trip_text(classified), f"{base}/quarantined")
-    valid = spark.read.parquet(f"{base}/valid").agg(F.count(F.lit(1)).alias("rows"))
-    valid = valid.select(F.lit(coordinates.VALID).alias("reason"), "rows")
-    bad = spark.read.parquet(f"{base}/quarantined")
-    bad = bad.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
-    return valid.unionByName(bad)
+    path = _out(spark, "validate_trip_text", data_dir, out_dir)
+    write_parquet_by_outcome(coordinates.split_trip_text(read_table(spark, data_dir, "geo_trip_text")), path)
+    return spark.read.parquet(path).groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def partition_trips_by_month(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -146,11 +140,9 @@ def partition_trips_by_month(spark: SparkSession, data_dir: str, out_dir: str |
     """
     path = _out(spark, "partition_trips_by_month", data_dir, out_dir)
     months = ["pickup_year", "pickup_month"]
-    trips = read_table(spark, data_dir, "zone_trips").select(
-        *ZONE_TRIP_COLUMNS,
-        F.year("tpep_pickup_datetime").alias("pickup_year"),
-        F.month("tpep_pickup_datetime").alias("pickup_month"),
-    )
+    trips = with_year(
+        read_table(spark, data_dir, "zone_trips").select(*ZONE_TRIP_COLUMNS), "tpep_pickup_datetime", "pickup_year"
+    ).withColumn("pickup_month", F.month("tpep_pickup_datetime"))
     write_partitioned(trips.hint("rebalance", *months), path, months)
     table = spark.read.parquet(path).select(*(F.col(m).cast("int").alias(m) for m in months))
     return table.groupBy(*months).agg(F.count(F.lit(1)).alias("rows")).join(trips.select(*months).distinct(), months, "left_semi")
@@ -188,14 +180,16 @@ def convert_zone_trip_csv_to_parquet(
 def zone_reports_from_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the four 2024 reports on the raw trip file and the raw zone lookup file.
 
-    The borough and night-trip results are also written, one folder each.
+    The typed trips are written once for all reports.  The borough and
+    night-trip results are also written, one folder each.
     """
     base = _out(spark, "zone_reports_from_csv", data_dir, out_dir)
     fields = {
         name: split_csv_lines(read_table(spark, data_dir, lines), header_names(header), header)
         for name, (lines, header) in RAW_2024_FILES.items()
     }
-    trips = cast_columns(fields["zone_trips"], ZONE_TRIP_TYPES)
+    write_parquet(cast_columns(fields["zone_trips"], ZONE_TRIP_TYPES), f"{base}/zone_trips")
+    trips = read_parquet(spark, f"{base}/zone_trips")
     lookup = cast_columns(fields["zones"], {"LocationID": "bigint"})
     write_parquet(zones.intra_borough_trips(trips, lookup), f"{base}/intra_borough_trips")
     write_parquet(calendar.night_trips_per_vendor(trips), f"{base}/night_trips_per_vendor")
@@ -228,6 +222,46 @@ def combine_trip_years(spark: SparkSession, data_dir: str, out_dir: str | None =
     return fleet.months_compared(spark.read.parquet(path))
 
 
+def match_refunds_to_trips(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the trips of both deliveries by what their refunds leave of them; return a report per vendor and month.
+
+    The table is partitioned by ``outcome``.  Revenue is the sum over
+    ``standing`` and ``open_refund``; ``cancelled`` keeps the refunds that found
+    their trip, and these trips.
+    """
+    path = _out(spark, "match_refunds_to_trips", data_dir, out_dir)
+    trips = read_table(spark, data_dir, "zone_trips").unionByName(
+        read_table(spark, data_dir, "new_zone_trips"), allowMissingColumns=True
+    )
+    write_parquet_by_outcome(refunds.match_refunds(trips), path)
+    return refunds.refund_report(spark.read.parquet(path))
+
+
+def store_daily_totals(trips: DataFrame, path: str, delivery: str) -> None:
+    """Add the daily zone totals of one delivery of trips to the table at ``path``.
+
+    Each delivery has its own partition, which a repeated load replaces, so a
+    delivery counts once however often its load is started.  No other trips
+    are read.
+    """
+    totals = calendar.daily_zone_totals(trips).withColumn("delivery", F.lit(delivery))
+    write_partitioned(totals, path, ["delivery"])
+
+
+def stored_daily_totals(spark: SparkSession, path: str) -> DataFrame:
+    """Trips and revenue per pickup date and zone over all deliveries stored at ``path``."""
+    table = spark.read.parquet(path).groupBy("pickup_date", "PULocationID")
+    return table.agg(F.sum("trips").alias("trips"), (F.sum("cents") / 100.0).alias("revenue"))
+
+
+def update_daily_zone_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the daily zone totals of the trips, add those of the new delivery, and return the stored totals."""
+    path = _out(spark, "update_daily_zone_totals", data_dir, out_dir)
+    for delivery in ("zone_trips", "new_zone_trips"):
+        store_daily_totals(read_table(spark, data_dir, delivery), path, delivery)
+    return stored_daily_totals(spark, path)
+
+
 # The six trip questions run together, each under its own folder.
 SUITE = (
     "hourly_pickup_centroid",

@@ -113,8 +113,3 @@ def semi_join_known(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str
     """Keep fact rows whose key occurs in the dimension (no columns added)."""
     keys = dim.select(_typed_key(fact, dim, fact_key, dim_key).alias("__semi_key"))
     return fact.join(keys, F.col(fact_key) == F.col("__semi_key"), "left_semi")
-
-
-def equal_strings(a: Column, b: Column) -> Column:
-    """Exact string equality that is false, not NULL, when either is NULL."""
-    return a.isNotNull() & b.isNotNull() & (a == b)

@@ -15,6 +15,7 @@ from taxilens.functions.money import cents, sum_cents
 from taxilens.functions.time import hour_band, in_year, iso_weekday
 from taxilens.operators.aggregates import count_by, exact_quantiles, with_grand_total
 from taxilens.operators.calendar import dates_of_year, date_spine, fill_slots, weekday_hour_grid
+from taxilens.operators.filters import filter_hour_band, filter_year
 from taxilens.operators.lookups import lookup_join
 
 PU, DO, ZONE_ID = "PULocationID", "DOLocationID", "LocationID"
@@ -23,11 +24,11 @@ NIGHT_START, NIGHT_END = 23, 6
 
 
 def _in_year(trips: DataFrame, year: int) -> DataFrame:
-    return trips.where(in_year(F.col(PICKUP), year))
+    return filter_year(trips, PICKUP, year)
 
 
 def _night(trips: DataFrame, year: int, start: int, end: int) -> DataFrame:
-    return trips.where(in_year(F.col(PICKUP), year) & hour_band(F.hour(PICKUP), start, end))
+    return filter_hour_band(_in_year(trips, year), PICKUP, start, end)
 
 
 def night_trips_per_vendor(
@@ -105,6 +106,39 @@ def rolling_weekly_trips_by_borough(trips: DataFrame, zones: DataFrame, year: in
     )
 
 
+def unusual_days_by_borough(
+    trips: DataFrame, zones: DataFrame, year: int = 2024, weeks: int = 4, deviations: float = 6.0
+) -> DataFrame:
+    """Days of ``year`` on which a borough's pickups stray far from its season and weekday.
+
+    Expected are the median pickups of the same weekday in the ``weeks`` before
+    and after; the borough's usual deviation is the median distance from that,
+    at least 1, so a few extreme days change neither.  Every borough with a trip
+    gets every date.
+    """
+    by_zone = count_by(_in_year(trips, year), [PU, F.to_date(PICKUP).alias("pickup_date")], "trips")
+    located = lookup_join(by_zone, zones, PU, ZONE_ID, {"Borough": "Borough"})
+    per_day = located.groupBy("Borough", "pickup_date").agg(F.sum("trips").alias("trips"))
+    daily = fill_slots(per_day, ["Borough"], "pickup_date", "trips", dates_of_year(year), F.lit(0).cast("bigint"))
+    same_weekday = Window.partitionBy("Borough", F.weekday("pickup_date")).orderBy("pickup_date")
+    around = F.sort_array(
+        F.concat(*(F.collect_list("trips").over(same_weekday.rowsBetween(*rows)) for rows in ((-weeks, -1), (1, weeks))))
+    )
+    middle = lambda half: F.get(around, F.floor((F.size(around) - half) / 2).cast("int"))
+    off = F.abs(F.col("trips") - F.col("expected_trips"))
+    usual = F.greatest(F.median(off).over(Window.partitionBy("Borough")), F.lit(1.0))
+    return daily.withColumn("expected_trips", (middle(1) + middle(0)) / 2.0).select(
+        "Borough", "pickup_date", "trips", "expected_trips", (off > deviations * usual).alias("unusual")
+    )
+
+
+def daily_zone_totals(trips: DataFrame) -> DataFrame:
+    """Trips and recorded revenue, in whole cents, per pickup date and pickup zone id."""
+    return trips.groupBy(F.to_date(PICKUP).alias("pickup_date"), PU).agg(
+        F.count(F.lit(1)).alias("trips"), F.sum(cents(F.col("total_amount"))).alias("cents")
+    )
+
+
 def monthly_revenue_change_by_borough(trips: DataFrame, zones: DataFrame, year: int = 2024) -> DataFrame:
     """Recorded revenue per pickup borough and month of ``year``, with month-on-month change.
 
@@ -397,3 +431,34 @@ SELECT CAST(year(tpep_pickup_datetime) AS INTEGER) AS pickup_year,
        CAST(month(tpep_pickup_datetime) AS INTEGER) AS pickup_month, count(*) AS rows
 FROM zone_trips GROUP BY 1, 2
 """
+
+UNUSUAL_DAYS_BY_BOROUGH_SQL = """
+WITH used AS (
+  SELECT Borough, CAST(tpep_pickup_datetime AS DATE) AS d
+  FROM zone_trips JOIN zones ON PULocationID = LocationID
+  WHERE year(tpep_pickup_datetime) = 2024
+), days AS (
+  SELECT Borough, CAST(d AS DATE) AS d
+  FROM (SELECT DISTINCT Borough FROM used), range(DATE '2024-01-01', DATE '2025-01-01', INTERVAL 1 DAY) AS r(d)
+), daily AS (
+  SELECT days.Borough, days.d, count(used.d) AS trips
+  FROM days LEFT JOIN used ON used.Borough IS NOT DISTINCT FROM days.Borough AND used.d = days.d
+  GROUP BY ALL
+), expected AS (
+  SELECT a.Borough, a.d, a.trips, median(b.trips) AS expected_trips
+  FROM daily a JOIN daily b ON a.Borough IS NOT DISTINCT FROM b.Borough
+    AND abs(a.d - b.d) IN (7, 14, 21, 28)
+  GROUP BY ALL
+)
+SELECT Borough, d AS pickup_date, trips, CAST(expected_trips AS DOUBLE) AS expected_trips,
+       abs(trips - expected_trips) > 6 * greatest(1, median(abs(trips - expected_trips)) OVER (PARTITION BY Borough)) AS unusual
+FROM expected
+"""
+
+UPDATE_DAILY_ZONE_TOTALS_SQL = """
+SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_date, PULocationID, count(*) AS trips,
+       sum(CAST(round(total_amount * 100) AS BIGINT)) / 100.0 AS revenue
+FROM (SELECT tpep_pickup_datetime, PULocationID, total_amount FROM zone_trips
+      UNION ALL SELECT tpep_pickup_datetime, PULocationID, total_amount FROM new_zone_trips)
+GROUP BY ALL
+"""

@@ -7,20 +7,31 @@ typing rules, and the hourly-centroid question is answered over all three.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taxilens.functions.geo import haversine_km, on_earth
+from taxilens.functions.geo import on_earth
 from taxilens.functions.text import (
     decimal_from_text,
     int_from_text,
     lenient_time,
     strict_time,
 )
-from taxilens.functions.time import duration_minutes, hour_start
+from taxilens.functions.time import hour_start
 from taxilens.operators.aggregates import mean_by, sort_by_key, sum_count_mean_by, top_row_per_group
 from taxilens.operators.filters import drop_header_lines as _drop_header
-from taxilens.operators.columns import cast_columns
+from taxilens.operators.columns import (
+    cast_columns,
+    project_columns,
+    with_duration_minutes,
+    with_haversine_km,
+    with_hour,
+    with_timestamp,
+    with_timestamp_strict,
+)
 from taxilens.operators.filters import (
     filter_nonzero_coords,
     filter_text_sentinel,
@@ -75,12 +86,8 @@ def hourly_pickup_centroid_by_day(trips: DataFrame) -> DataFrame:
 
 def parse_pickup_time_strict(text: DataFrame) -> DataFrame:
     """The text pickup time, its strict parse and the parsed hour."""
-    parsed = strict_time(F.col(PICKUP))
-    return text.select(
-        F.col(PICKUP).alias("pickup_text"),
-        parsed.alias("pickup_time"),
-        F.hour(parsed).alias("hour"),
-    )
+    parsed = with_timestamp_strict(project_columns(text, pickup_text=PICKUP), "pickup_text", "pickup_time")
+    return with_hour(parsed, "pickup_time")
 
 
 def hourly_pickup_centroid_text(text: DataFrame) -> DataFrame:
@@ -100,6 +107,18 @@ def hourly_pickup_centroid_text(text: DataFrame) -> DataFrame:
     return _centroid(typed, F.col("hour"))
 
 
+def hourly_pickup_centroid_csv(fields: DataFrame) -> DataFrame:
+    """:func:`hourly_pickup_centroid_text` over the fields of a CSV file, found by header name.
+
+    ``fields`` comes from :func:`taxilens.sources.tables.read_csv_strings`.
+    Further copies of the header inside the file are left out, and a quoted
+    empty field is missing like an unquoted one.
+    """
+    header = reduce(and_, (F.col(c).eqNullSafe(F.lit(c)) for c in fields.columns))
+    used = {c: F.nullif(F.col(c), F.lit("")) for c in (PICKUP, PU_LAT, PU_LON)}
+    return hourly_pickup_centroid_text(project_columns(fields.where(~header), **used))
+
+
 def drop_header_lines(lines: DataFrame, header: str = GEO_TRIP_HEADER) -> DataFrame:
     """Every raw line except exact copies of the header."""
     return _drop_header(lines, header)
@@ -137,12 +156,7 @@ def with_duration_and_distance(
     df: DataFrame, distance: str = "haversine_km", duration: str = "duration_min"
 ) -> DataFrame:
     """Add signed wall-clock minutes and great-circle kilometres."""
-    return df.withColumns(
-        {
-            duration: duration_minutes(F.col(PICKUP), F.col(DROPOFF)),
-            distance: haversine_km(F.col(PU_LAT), F.col(PU_LON), F.col(DO_LAT), F.col(DO_LON)),
-        }
-    )
+    return with_haversine_km(with_duration_minutes(df, PICKUP, DROPOFF, duration), PU_LAT, PU_LON, DO_LAT, DO_LON, distance)
 
 
 def trip_duration_and_distance(trips: DataFrame) -> DataFrame:
@@ -221,21 +235,6 @@ def speed_outliers_by_vendor(trips: DataFrame, max_kmh: float = 120.0) -> DataFr
     )
 
 
-def typed_text_columns() -> list[Column]:
-    """Expressions giving text trips the types of the typed table."""
-    out = []
-    for c in GEO_TRIP_COLUMNS:
-        if c in GEO_INT_COLUMNS:
-            out.append(int_from_text(F.col(c)).alias(c))
-        elif c in GEO_DOUBLE_COLUMNS:
-            out.append(decimal_from_text(F.col(c)).alias(c))
-        elif c in GEO_TIME_COLUMNS:
-            out.append(lenient_time(F.col(c)).alias(c))
-        else:
-            out.append(F.col(c))
-    return out
-
-
 def type_trip_text(text: DataFrame) -> DataFrame:
     """Text trips with the column types of the typed table; bad values NULL."""
     return cast_columns(text.select(*GEO_TRIP_COLUMNS), GEO_TRIP_TYPES)
@@ -279,14 +278,18 @@ def classify_trip_text(text: DataFrame) -> DataFrame:
     return text.withColumn("reason", text_row_reason())
 
 
-def valid_trip_text(classified: DataFrame) -> DataFrame:
-    """Valid rows of :func:`classify_trip_text`, typed as the typed table."""
-    return classified.where(F.col("reason") == VALID).select(*typed_text_columns())
-
+def split_trip_text(text: DataFrame) -> DataFrame:
+    """Text trips typed as the typed table, with ``outcome``, ``reason`` and the ``original`` text.
 
-def quarantined_trip_text(classified: DataFrame) -> DataFrame:
-    """Invalid rows of :func:`classify_trip_text`, original text and reason."""
-    return classified.where(F.col("reason") != VALID)
+    ``outcome`` is ``valid`` or ``quarantined``.  A quarantined row keeps what
+    could be typed and its original fields; a valid one needs no original.
+    """
+    bad = F.col("reason") != VALID
+    original = F.when(bad, F.struct(*GEO_TRIP_COLUMNS))
+    kept = classify_trip_text(text).select(*GEO_TRIP_COLUMNS, "reason", original.alias("original"))
+    others = {c: t for c, t in GEO_TRIP_TYPES.items() if c not in GEO_TIME_COLUMNS}
+    typed = with_timestamp(with_timestamp(cast_columns(kept, others), PICKUP), DROPOFF)
+    return typed.withColumn("outcome", F.when(bad, "quarantined").otherwise("valid"))
 
 
 # ---------------------------------------------------------------------------

@@ -263,6 +263,21 @@ def hourly_demand_forecast(
     )
 
 
+def predict_tip_and_duration(trips: DataFrame, zones: DataFrame, tip_model: str, duration_model: str) -> DataFrame:
+    """Add ``predicted_tip`` and ``predicted_duration_min``, from the models that the two training jobs saved.
+
+    Every trip gets both, whatever its year, payment type and missing fields:
+    the tip in dollars as if paid by card, the duration also without a drop-off
+    time.  The duration's features are among those of the tip, so one set of
+    columns serves both models.
+    """
+    data, features = tip_features(trips, zones)
+    scored = data.na.fill(-1.0, subset=features)
+    for path, name in ((tip_model, "predicted_tip"), (duration_model, "predicted_duration_min")):
+        scored = PipelineModel.load(path).transform(scored).withColumnRenamed("prediction", name).drop("features")
+    return scored
+
+
 def score_trips(model_path: str, trips: DataFrame, zones: DataFrame, target: str) -> DataFrame:
     """Predict ``target`` for every trip with a model saved by the tip or duration job.
 

@@ -11,20 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxilens.functions.money import sum_cents
-from taxilens.functions.time import hour_start, in_year
+from taxilens.functions.time import in_year
 from taxilens.operators.aggregates import (
     approx_quantiles,
     with_grand_total,
     count_by,
     exact_quantiles,
+    pair_counts,
     ranked_within,
     sort_by_measure,
     sum_by,
     top_k,
 )
+from taxilens.operators.filters import filter_different_endpoints, filter_same_endpoints
 from taxilens.operators.lookups import (
     endpoint_join,
-    equal_strings,
     known_key_flag,
     lookup_join,
     lookup_join_text_key,
@@ -45,7 +46,7 @@ def intra_borough_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
     trips count and a placeholder borough is an ordinary value.
     """
     ends = endpoint_join(zone_pair_counts(trips), zones, {"Borough": "Borough"})
-    same = ends.where(equal_strings(F.col("PickupBorough"), F.col("DropoffBorough")))
+    same = filter_same_endpoints(ends, "PickupBorough", "DropoffBorough")
     counted = same.groupBy(F.col("PickupBorough").alias("Borough")).agg(F.sum("trips").alias("TotalTrips"))
     return sort_by_measure(counted, "TotalTrips", "Borough")
 
@@ -78,11 +79,7 @@ def zone_name_pair_counts(trips: DataFrame, zones: DataFrame) -> DataFrame:
     between them vanish; NULL names are left out.
     """
     ends = endpoint_join(zone_pair_counts(trips), zones, {"Zone": "Zone"})
-    differ = ends.where(
-        F.col("PickupZone").isNotNull()
-        & F.col("DropoffZone").isNotNull()
-        & (F.col("PickupZone") != F.col("DropoffZone"))
-    )
+    differ = filter_different_endpoints(ends, "PickupZone", "DropoffZone")
     return differ.groupBy("PickupZone", "DropoffZone").agg(F.sum("trips").alias("TotalTrips"))
 
 
@@ -264,7 +261,7 @@ def approx_fare_quantiles_by_borough(
 
 def zone_pair_counts(trips: DataFrame) -> DataFrame:
     """The full directed origin-destination matrix by zone id."""
-    return count_by(trips.select(PU, DO), [PU, DO], "trips")
+    return pair_counts(trips, PU, DO)
 
 
 def approx_heavy_zone_pairs(trips: DataFrame, fraction: float = 0.002) -> DataFrame:
@@ -323,12 +320,6 @@ def busiest_hour_per_pickup_zone(trips: DataFrame) -> DataFrame:
     )
 
 
-def pickup_hour_counts(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Pickups per borough and wall-clock hour, for demand modelling."""
-    located = _with_pickup_borough(trips, zones, PICKUP)
-    return count_by(located, ["Borough", hour_start(F.col(PICKUP)).alias("hour_start")], "trips")
-
-
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) stating what the questions above return.
 

@@ -19,8 +19,6 @@ boroughs), not with the rows.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -110,6 +108,3 @@ def route_zone_trips(trips: DataFrame, zones: DataFrame, year: int = 2024) -> Da
     """Streamed trips with ``outcome`` (``valid`` or ``quarantined``) and the ``reasons`` for it."""
     outcome = F.when(F.size("reasons") == 0, "valid").otherwise("quarantined")
     return classify_zone_trips(trips, zones, year).withColumn("outcome", outcome)
-
-
-StreamBuilder = Callable[[DataFrame], DataFrame]

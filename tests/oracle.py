@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("zones", "zone_trips", "geo_trips", "geo_trip_text", "geo_trip_lines")
+TABLES = ("zones", "zone_trips", "new_zone_trips", "geo_trips", "geo_trip_text", "geo_trip_lines")
 
 
 def duck(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:

@@ -141,7 +141,10 @@ def test_text_validation_writes_each_row_once(spark, small_dir):
     counts = {r["reason"]: r["rows"] for r in outputs.validate_trip_text(spark, small_dir, out).collect()}
     total = read_table(spark, small_dir, "geo_trip_text").count()
     assert sum(counts.values()) == total
-    valid = spark.read.parquet(os.path.join(out, "valid"))
+    bad = spark.read.parquet(out).where("outcome = 'quarantined'")
+    typed_bad = bad.select("original.*").subtract(read_table(spark, small_dir, "geo_trip_text"))
+    assert typed_bad.count() == 0 and bad.count() == total - counts["valid"]
+    valid = spark.read.parquet(os.path.join(out, "outcome=valid"))
     assert dict(valid.dtypes)["tpep_pickup_datetime"] == "timestamp_ntz"
     assert dict(valid.dtypes)["VendorID"] == "int"
     assert valid.count() == counts["valid"]

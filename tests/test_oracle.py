@@ -9,11 +9,14 @@ from __future__ import annotations
 import pytest
 
 from taxilens.jobs import batch, outputs
-from taxilens.plans import calendar, coordinates, fleet, quality, zones
+from taxilens.plans import calendar, coordinates, fleet, quality, refunds, zones
 from tests.conftest import scale_dir
 from tests.oracle import assert_same
 
 CASES = {
+    "match_refunds_to_trips": (outputs.match_refunds_to_trips, refunds.MATCH_REFUNDS_TO_TRIPS_SQL),
+    "unusual_days_by_borough": (batch.unusual_days_by_borough, calendar.UNUSUAL_DAYS_BY_BOROUGH_SQL),
+    "update_daily_zone_totals": (outputs.update_daily_zone_totals, calendar.UPDATE_DAILY_ZONE_TOTALS_SQL),
     "peak_trips_under_way_by_date": (batch.peak_trips_under_way_by_date, fleet.PEAK_TRIPS_UNDER_WAY_BY_DATE_SQL),
     "shareable_trips_by_borough": (batch.shareable_trips_by_borough, fleet.SHAREABLE_TRIPS_BY_BOROUGH_SQL),
     "combine_trip_years": (outputs.combine_trip_years, fleet.COMBINE_TRIP_YEARS_SQL),
