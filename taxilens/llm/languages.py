@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 FEATURES = 4096
@@ -79,19 +79,23 @@ def _shares(texts: pd.Series) -> pd.Series:
 def fit_languages(docs: DataFrame, per_language: int = 500) -> LanguageModel:
     """Learn from labelled documents: ``doc_id``, ``text`` and ``lang``.
 
-    Rows with a null text or ``lang`` are left out.  About ``per_language``
-    documents of each language are used, chosen by a hash of their id; the
-    others are only counted.
+    Rows with a null text or ``lang`` are left out.  At most ``per_language``
+    documents of each language are used, at least one, and about so many of a
+    large one; they are chosen by a hash of id and text, and the others are only
+    counted.  Ids may be null or repeated.
     """
-    labelled = docs.where("lang is not null and text is not null")
-    found = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    order = F.pmod(F.xxhash64("doc_id", "text"), F.lit(2**40))
+    labelled = docs.where("lang is not null and text is not null").select("lang", "text", order.alias("place"))
+    counts = labelled.groupBy("lang").agg(F.count("*").alias("n"), F.min("place").alias("first")).collect()
+    found = {r["lang"]: max(r["first"] + 1, 2**40 * per_language // r["n"]) for r in counts}
     families: dict[str, list[str]] = {}
     for lang in sorted(found):
         families.setdefault(next((f for f, langs in FAMILIES.items() if lang in langs), lang), []).append(lang)
     if len(found) < 2:
         return LanguageModel(families, {}, {})
-    part = F.create_map(*(F.lit(x) for lang, n in found.items() for x in (lang, per_language / n)))[F.col("lang")]
-    chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < part * 1_000_000)
+    end = F.create_map(*(F.lit(x) for item in found.items() for x in item))[F.col("lang")]
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("place"))
+    chosen = labelled.where(F.col("place") < end).withColumn("rank", rank).where(F.col("rank") <= per_language)
     rows = chosen.select("lang", F.pandas_udf(_shares, "binary")("text").alias("shares")).collect()
     langs = np.array([r["lang"] for r in rows])
     shares = np.array([np.frombuffer(r["shares"], np.float32) for r in rows], np.float32).reshape(-1, FEATURES)

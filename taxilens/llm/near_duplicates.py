@@ -193,9 +193,9 @@ def slice_signatures(row: np.ndarray, percent: int) -> np.ndarray:
     """
     found = []
     band = int(np.searchsorted(BANDS, len(row), "right")) - 1
-    for label in (band, band + 1):
+    for label in range(band, len(BANDS) - 1):
         if label > band and len(row) * 100 < percent * BANDS[label]:
-            break  # no partner is as large
+            break  # no partner is as large, nor larger
         differ, count = _slices(label, percent)
         if not differ:
             continue  # only equal sets link

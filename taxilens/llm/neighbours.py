@@ -229,11 +229,12 @@ def nearest(table: DataFrame, queries: Column, count: int = 20) -> DataFrame:
     graphs = build_index(vectors, count + 1)
     asked = saved(vectors.where(queries), "queries")
     blocks = max(1, -(-asked.count() // QUERIES_AT_ONCE))
+    # One row for each ``SHARD_SIZE`` vectors; sent to the queries, which mostly share one width.
     shards = graphs.select("width", F.col("shard").alias("_shard"))
     block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
     sent = (
         asked.withColumn("width", F.size("vector"))
-        .join(shards, "width")
+        .join(F.broadcast(shards), "width")
         .select("vec_id", "vector", "width", F.col("_shard").alias("shard"), block.alias("block"))
     )
     dealt = graphs.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))

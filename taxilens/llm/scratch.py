@@ -27,6 +27,14 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores in front as it takes to differ from all columns of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def rank_in_group(df: DataFrame, group: list[str], order: Column, name: str = "rank") -> DataFrame:
     """Number the rows of each group from 0, in an order that spreads groups of any size.
 

@@ -15,6 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from taxilens.llm.scratch import unused_name
 from taxilens.llm.trigrams import trigram_query
 
 
@@ -29,11 +30,12 @@ class Rule(NamedTuple):
 
 #: A private key from its BEGIN line through its END line.  Where END is missing, the key ends with its base64 lines:
 #: lines of nothing else, or runs of 32 characters and more with a few quotes, prefixes or spaces between them.
+#: The groups are possessive: the matcher then needs no stack for each line of a long key.
 PRIVATE_KEY = (
     r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:"
-    r"[^-]*(?:-(?!----)[^-]*){0,999}-----END [A-Z ]*PRIVATE KEY-----"
-    r"|(?:[\x20\t\r\n]+(?:Proc-Type|DEK-Info):[^\r\n]*)*"
-    r"(?:[^A-Za-z0-9/=]{1,12}[A-Za-z0-9+/=]{32,}|(?:\r?\n|\\n)[\x20\t]*[A-Za-z0-9+/=]+(?![^\r\n\\])){0,999})"
+    r"[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]*PRIVATE KEY-----"
+    r"|(?:[\x20\t\r\n]++(?:Proc-Type|DEK-Info):[^\r\n]*+)*+"
+    r"(?:[^A-Za-z0-9/=]{1,12}[A-Za-z0-9+/=]{32,}+|(?:\r?\n|\\n)[\x20\t]*+[A-Za-z0-9+/=]++(?![^\r\n\\]))*+)"
 )
 #: Rules in order of precedence among spans that start together.
 RULES = (
@@ -57,8 +59,8 @@ def trigram_postings(docs: DataFrame, trigrams: Sequence[str]) -> DataFrame:
     return lowered.select("doc_id", F.explode(F.array_compact(F.array(*present))).alias("trigram"))
 
 
-def _candidates(docs: DataFrame, queries: dict[str, list[frozenset[str]]]) -> DataFrame:
-    """For each document, the kinds of rules whose trigram query it satisfies."""
+def _candidates(docs: DataFrame, queries: dict[str, list[frozenset[str]]], name: str) -> DataFrame:
+    """For each document, the kinds of rules whose trigram query it satisfies, in column ``name``."""
     clauses = [
         (trigram, kind, i, 1 << bit, (1 << len(clause)) - 1)
         for kind, query in queries.items()
@@ -73,7 +75,7 @@ def _candidates(docs: DataFrame, queries: dict[str, list[frozenset[str]]]) -> Da
         .agg(F.bit_or("bit").alias("present"))
         .where("present = every")
         .groupBy("doc_id")
-        .agg(F.collect_set("kind").alias("_kinds"))
+        .agg(F.collect_set("kind").alias(name))
     )
 
 
@@ -100,8 +102,8 @@ def _spans(text: Column, rule: Rule, order: int) -> Column:
     return F.when(F.regexp_like(text, pattern), found).otherwise(none)
 
 
-def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """Add ``secrets``: the spans of each text that a rule matches.
+def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, name: str = "secrets") -> DataFrame:
+    """Add ``secrets`` (or another ``name``): the spans of each text that a rule matches.
 
     ``docs`` has ``doc_id`` and ``text``; its other columns stay.  A span has
     ``start`` and ``end`` (in characters, end exclusive), ``kind`` and the
@@ -109,20 +111,21 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     never overlap, those of different rules may.  A null text has no spans.
     Rows with a null or repeated ``doc_id`` are matched like all others.
     """
+    kinds = unused_name(docs, "kinds")
     queries = {r.kind: q for r in rules if (q := trigram_query(r.pattern))}
     if queries:
-        docs = docs.join(_candidates(docs, queries), "doc_id", "left")
+        docs = docs.join(_candidates(docs, queries, kinds), "doc_id", "left")
     else:
-        docs = docs.withColumn("_kinds", F.lit(None).cast("array<string>"))
+        docs = docs.withColumn(kinds, F.lit(None).cast("array<string>"))
     text = F.coalesce("text", F.lit(""))
     found = []
     for order, rule in enumerate(rules):
         spans = _spans(text, rule, order)
         if rule.kind in queries:
-            possible = F.col("doc_id").isNull() | F.coalesce(F.array_contains("_kinds", rule.kind), F.lit(False))
+            possible = F.col("doc_id").isNull() | F.coalesce(F.array_contains(kinds, rule.kind), F.lit(False))
             spans = F.when(possible, spans).otherwise(F.array().cast("array<struct<start:int,order:int,end:int,kind:string>>"))
         found.append(spans)
-    return docs.withColumn("secrets", F.array_sort(F.concat(*found))).drop("_kinds")
+    return docs.withColumn(name, F.array_sort(F.concat(*found))).drop(kinds)
 
 
 def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -136,5 +139,6 @@ def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
     end = lambda s: F.concat(s["out"], F.substring("text", s["at"] + 1, F.length("text")))
-    clean = F.when(F.size("secrets") > 0, F.aggregate("secrets", start, step, end)).otherwise(F.col("text"))
-    return find_secrets(docs, rules).withColumn("text", clean).drop("secrets")
+    spans = unused_name(docs, "secrets")
+    clean = F.when(F.size(spans) > 0, F.aggregate(spans, start, step, end)).otherwise(F.col("text"))
+    return find_secrets(docs, rules, spans).withColumn("text", clean).drop(spans)

@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from taxilens.llm.scratch import saved
 
@@ -57,3 +59,21 @@ def test_empty_corpus(spark, tmp_path):
     schema = "doc_id long, text string, lang string, source string, n_chars long"
     spark.createDataFrame([], schema).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_extra_columns_pass_whatever_their_names(spark, tmp_path):
+    docs = spark.createDataFrame(corpus(), "doc_id long, text string, lang string, source string, n_chars long")
+    extra = ["secrets", "kinds", "_kinds", "found", "_found", "copy", "_copy", "times", "_times"]
+    docs = docs.select("*", *(F.col("doc_id").alias(name) for name in extra))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = saved(stage(spark, docs, str(tmp_path)), "test")
+        wrong = [f"{c} is distinct from doc_id" for c in extra]
+        assert docs.count() and docs.where(" or ".join(wrong)).count() == 0, name
+    assert corpus_pipeline.pack_sequences(spark, docs, str(tmp_path)).count() >= docs.count()
+
+
+def test_given_labels_stay_and_missing_ones_are_filled(spark, tmp_path):
+    docs = spark.createDataFrame(corpus(), "doc_id long, text string, lang string, source string, n_chars long")
+    odd = docs.withColumn("lang", F.expr("if(doc_id = 2, 'en', if(doc_id = 4, null, lang))"))
+    found = {r.doc_id: r.lang for r in corpus_pipeline.label_languages(spark, odd, str(tmp_path)).collect()}
+    assert found[2] == "en" and found[4] == "fr"

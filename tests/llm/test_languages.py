@@ -41,3 +41,13 @@ def test_three_related_languages_and_one_other(spark):
     model = fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
     assert len(model.pair_machines) == 3 and len(model.family_machines) == 2
     assert all(identify(w * 3, model)[0] == lang for lang, w in words.items())
+
+
+def test_languages_with_shared_or_missing_ids_are_learned(spark):
+    words = {"en": ("the of and ", 1), "de": ("der und das ", None), "nl": ("het een van ", 7)}
+    rows = [(doc_id, w * (i % 40 + 1), lang) for i in range(3000) for lang, (w, doc_id) in words.items()]
+    rows += [(3, "le la et ", "fr")] * 3000
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = fit_languages(docs, per_language=50)
+    assert all(identify(w * 3, model)[0] == lang for lang, (w, _) in words.items())
+    assert identify("le la et le", model)[0] == "fr"
