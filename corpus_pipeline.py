@@ -14,14 +14,14 @@ from taxilens.llm.languages import UNKNOWN, fit_languages, predicted_language
 from taxilens.llm.mixing import mix_sources
 from taxilens.llm.near_duplicates import near_duplicate_components
 from taxilens.llm.packing import pack_best_fit
-from taxilens.llm.scratch import saved
+from taxilens.llm.scratch import saved, unused_name
 from taxilens.llm.secrets import redact_secrets
 from taxilens.llm.tokens import token_pieces
 from taxilens.sources.tables import read_table
 
 
 def label_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Fill ``lang`` with the predicted language; documents without any recognisable language go.
+    """Fill missing ``lang`` with the predicted language; documents without any recognisable language go.
 
     Without a single labelled document there is no language to predict: all
     documents with a letter stay, and ``lang`` stays null.
@@ -29,8 +29,9 @@ def label_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     model = fit_languages(docs)
     if not model.families:
         return docs.where(F.regexp_like("text", F.lit(r"\p{L}")))
-    found = docs.withColumn("_found", predicted_language("text", model)["lang"])
-    return found.where(F.col("_found") != UNKNOWN).withColumn("lang", F.col("_found")).select(*docs.columns)
+    name = unused_name(docs, "found")
+    found = docs.withColumn(name, predicted_language("text", model)["lang"]).where(F.col(name) != UNKNOWN)
+    return found.withColumn("lang", F.coalesce("lang", name)).drop(name)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -42,7 +43,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     groups = near_duplicate_components(docs, words=5, percent=80)
     first = groups.where("doc_id = component_id").select("doc_id").distinct()
     copy = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
-    kept = docs.join(first, "doc_id", "left_semi").withColumn("_copy", copy).where("_copy = 1")
+    name = unused_name(docs, "copy")
+    kept = docs.join(first, "doc_id", "left_semi").withColumn(name, copy).where(F.col(name) == 1)
     return kept.select(*docs.columns).union(docs.where("doc_id is null"))
 
 
@@ -56,9 +58,10 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
     Rows that share a ``doc_id`` are taken equally often; rows without one once.
     """
-    times = mix_sources(docs).where("times > 0").groupBy("doc_id").agg(F.max("times").alias("_times"))
-    copies = F.when(F.col("doc_id").isNull(), 1).otherwise(F.coalesce("_times", F.lit(0)))
-    repeated = docs.join(times, "doc_id", "left").withColumn("_copy", F.explode(F.array_repeat(F.lit(1), copies)))
+    taken, copy = unused_name(docs, "times"), unused_name(docs, "copy")
+    times = mix_sources(docs).where("times > 0").groupBy("doc_id").agg(F.max("times").alias(taken))
+    copies = F.when(F.col("doc_id").isNull(), 1).otherwise(F.coalesce(taken, F.lit(0)))
+    repeated = docs.join(times, "doc_id", "left").withColumn(copy, F.explode(F.array_repeat(F.lit(1), copies)))
     return repeated.select(*docs.columns)
 
 
