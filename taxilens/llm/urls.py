@@ -10,7 +10,6 @@ pages among its labelled ones on that host exceeds one half.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -26,6 +25,8 @@ RULES = (
     ("block", "net/es/"),
     ("block", "net/fr/"),
 )
+#: Stands for a segment that varies; no segment holds a slash.
+OPEN = "/"
 #: Branches of a node from which on small ones may be variable.
 MANY_BRANCHES = 20
 #: Share of blocked pages that a template without labels is taken to have, and the labelled pages that this is worth.
@@ -52,98 +53,124 @@ def matching_rule(rules: Sequence[tuple[str, str]]) -> Column:
     return F.coalesce(*found, F.lit(None).cast("struct<rule:string,verdict:string>"))
 
 
-def with_template(pages: DataFrame, blocked: Column | None = None) -> DataFrame:
-    """Add ``template``: the path with its variable segments as ``*``, learned for each host.
+def path_templates(pages: DataFrame) -> DataFrame:
+    """Each address's ``template``: its path with variable segments as ``*``, learned for each host.
 
-    ``blocked`` is the label of a page, null where it has none.  A branch of a
-    node with many branches keeps its name when it has at least as many pages
-    as the node has branches, or when most of its labels say otherwise than
-    most of its siblings' labels.  Levels are added until no two pages share a
-    branch that goes on; what is left of a single page's path is ``*`` or ``**``.
+    ``pages`` has ``host``, ``path`` and ``blocked``, the label of a page, null
+    where it has none.  Equal addresses count as one.  Returns one row for each
+    address: ``host``, ``path``, ``template``, and how many of its pages are
+    ``labelled`` and ``blocked``.
+
+    A segment's node is the path before it.  Segments that vary at their depth
+    of the host are left open in it, so that pages below different ids meet.
+    What is left of a path that no other address shares is ``*`` or ``**``.
     """
+    labels = [F.count("blocked").alias("labelled"), F.count_if("blocked").alias("blocked")]
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
-    label = F.lit(None).cast("boolean") if blocked is None else blocked
-    going = pages.withColumns({"_segments": segments, "_blocked": label, "template": F.lit("")})
-    node, level, done = ["host", "template"], 0, []
-    while not done or not going.isEmpty():
-        left = F.size("_segments") - level - 1
-        going = going.withColumn("_segment", F.get("_segments", F.lit(level)))
-        branches = (
-            going.where("_segment is not null")
-            .groupBy(*node, "_segment")
-            .agg(
-                F.count("*").alias("_n"),
-                F.count_if(left > 0).alias("_deeper"),
-                F.count("_blocked").alias("_labelled"),
-                F.count_if("_blocked").alias("_bad"),
-            )
-        )
-        shared = (F.col("_n") > 1) | (F.col("_deeper") > 0)
-        nodes = branches.groupBy(*node).agg(
-            F.count_if(shared).alias("_branches"), F.sum("_labelled").alias("_all"), F.sum("_bad").alias("_all_bad")
-        )
-        siblings_bad = 2 * (F.col("_all_bad") - F.col("_bad")) > F.col("_all") - F.col("_labelled")
-        differs = (F.col("_labelled") > 0) & ((2 * F.col("_bad") > F.col("_labelled")) != siblings_bad)
-        large = (F.col("_branches") < MANY_BRANCHES) | (F.col("_n") >= F.col("_branches"))
-        named = branches.where(shared).join(nodes, node).where(large | differs).select(*node, "_segment", "_n")
-        alone = F.coalesce(F.col("_n") == 1, F.lit(False))
-        step = F.when(F.col("_segment").isNull(), "").when(F.col("_n").isNull(), "/*").otherwise(F.concat(F.lit("/"), "_segment"))
-        rest = F.when(alone & (left == 1), "/*").when(alone & (left > 1), "/**").otherwise("")
-        split = going.join(named, [*node, "_segment"], "left").withColumns(
-            {"template": F.concat("template", step, rest), "_going": (left > 0) & ~alone}
-        )
-        split = saved(split.drop("_segment", "_n"), "pages")
-        done.append(split.where("not _going").drop("_segments", "_blocked", "_going"))
-        going = split.where("_going").drop("_going")
-        level += 1
-    return reduce(DataFrame.unionByName, done)
-
-
-def merge_similar(templates: pd.DataFrame) -> pd.DataFrame:
+    addresses = saved(pages.groupBy("host", "path").agg(*labels).withColumn("segments", segments), "addresses")
+    address = ["host", "path", "labelled", "blocked"]
+    left = F.size("segments") - 1 - F.col("depth")
+    steps = addresses.select(*address, "segments", F.posexplode("segments").alias("depth", "segment"))
+    steps = steps.select(*address, "depth", "segment", left.alias("left"))
+    common = named_branches(steps, ["host", "depth"])
+    known = F.when(F.col("n").isNull(), OPEN).otherwise(F.col("segment"))
+    in_order = lambda *columns: F.array_sort(F.collect_list(F.struct("depth", "segment", *columns))).alias("steps")
+    paths = steps.join(common, ["host", "depth", "segment"], "left").groupBy(*address).agg(in_order(known.alias("known")))
+    before = lambda depth: F.xxhash64(F.slice(F.col("steps.known"), F.lit(1), depth))
+    placed = F.transform("steps", lambda s: F.struct(s["depth"], s["segment"], before(s["depth"]).alias("node")))
+    left = F.size("steps") - 1 - F.col("depth")
+    steps = saved(
+        paths.select(*address, "steps", F.inline(placed)).select(*address, "depth", "segment", "node", left.alias("left")), "steps"
+    )
+    node = ["host", "depth", "node"]
+    named = steps.join(named_branches(steps, node), [*node, "segment"], "left").groupBy(*address).agg(in_order("n"))
+    alone = F.array_position(F.transform("steps", lambda s: F.coalesce(s["n"] == 1, F.lit(False))), True).cast("int")
+    shown = F.when(alone > 0, alone).otherwise(F.size("steps"))
+    names = F.transform("steps", lambda s: F.concat(F.lit("/"), F.when(s["n"].isNull(), "*").otherwise(s["segment"])))
+    rest = F.size("steps") - shown
+    rest = F.when(rest == 0, "").when(rest == 1, "/*").otherwise("/**")
+    template = F.concat(F.array_join(F.slice(names, F.lit(1), shown), ""), rest)
+    roots = addresses.where(F.size("segments") == 0).select(*address, F.lit("").alias("template"))
+    return named.select(*address, template.alias("template")).union(roots)
+
+
+def named_branches(steps: DataFrame, node: list[str]) -> DataFrame:
+    """The branches of each node that keep their name, with their number of addresses ``n``.
+
+    A branch of a node with many branches keeps its name when it has at least
+    as many addresses as the node has branches, or when most of its labels say
+    otherwise than most of its siblings' labels.
+    """
+    branches = steps.groupBy(*node, "segment").agg(
+        F.count("*").alias("n"),
+        F.count_if(F.col("left") > 0).alias("deeper"),
+        F.sum("labelled").alias("labelled"),
+        F.sum("blocked").alias("blocked"),
+    )
+    shared = (F.col("n") > 1) | (F.col("deeper") > 0)
+    nodes = branches.groupBy(*node).agg(
+        F.count_if(shared).alias("branches"), F.sum("labelled").alias("all"), F.sum("blocked").alias("all_blocked")
+    )
+    siblings = 2 * (F.col("all_blocked") - F.col("blocked")) > F.col("all") - F.col("labelled")
+    differs = (F.col("labelled") > 0) & ((2 * F.col("blocked") > F.col("labelled")) != siblings)
+    large = (F.col("branches") < MANY_BRANCHES) | (F.col("n") >= F.col("branches"))
+    return branches.where(shared).join(nodes, node).where(large | differs).select(*node, "segment", "n")
+
+
+def merge_similar(counts: pd.DataFrame) -> pd.DataFrame:
     """Pool the labels of a host's templates whose shares of blocked pages do not differ significantly.
 
-    Columns ``labelled`` and ``blocked`` of the result hold the pools' sums.
-    Templates without labels stay by themselves.
+    ``counts`` has a row for each pair of ``labelled`` (above 0) and ``blocked``
+    pages, and the number of ``templates`` with that pair.  The result adds
+    ``share``, the smoothed share of blocked pages in the pair's pool.
     """
-    templates = templates.sort_values(["template"]).reset_index(drop=True)
-    share = templates["blocked"] / templates["labelled"].where(templates["labelled"] > 0)
-    pool, pools = [0, 0], {}
-    for i in share.dropna().sort_values(kind="stable").index:
-        n, k = int(templates["labelled"][i]), int(templates["blocked"][i])
+    counts = counts.assign(_own=counts["blocked"] / counts["labelled"]).sort_values(["_own", "labelled"])
+    pool, pools = [0, 0], []
+    for n, k, templates in zip(counts["labelled"], counts["blocked"], counts["templates"], strict=True):
         if pool[0]:
             both = (pool[1] + k) / (pool[0] + n)
             error = (both * (1 - both) * (1 / pool[0] + 1 / n)) ** 0.5
             if abs(pool[1] / pool[0] - k / n) > SIMILAR * error:
                 pool = [0, 0]
-        pool[0] += n
-        pool[1] += k
-        pools[i] = pool
-    for i, (n, k) in pools.items():
-        templates.loc[i, ["labelled", "blocked"]] = n, k
-    return templates
+        pool[0] += int(n * templates)
+        pool[1] += int(k * templates)
+        pools.append(pool)
+    shares = [(k + PRIOR_WEIGHT * PRIOR) / (n + PRIOR_WEIGHT) for n, k in pools]
+    return counts.drop(columns="_own").assign(share=shares)
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, labels: DataFrame | None = None) -> DataFrame:
     """The verdict on each page's ``url``: ``allow`` or ``block``.
 
     ``pages`` has ``page_id`` and ``url``.  A rule's verdict also labels its
-    page for the templates.  Labels count on their own host only; pages of a
-    template without labels there are allowed.
+    page for the templates.  ``labels`` gives further labelled pages, in
+    ``pages`` or not, as ``url`` and ``blocked`` (boolean; null is no label);
+    they count for their template, and rules stay above them.  Labels count on
+    their own host only; pages of a template without labels there are allowed.
     Returns ``page_id``, ``host``, ``path``, ``rule`` (null: none fits),
-    ``verdict``, ``template`` and ``purity`` (the template's smoothed share).
+    ``verdict``, ``template`` and ``purity`` (the template's smoothed share of
+    blocked pages).
     """
     ruled = with_host_and_path(pages.select("page_id", "url")).drop("url").withColumn("_found", matching_rule(rules))
     ruled = ruled.select("page_id", "host", "path", "_found.rule", F.col("_found.verdict").alias("_ruled"))
-    judged = with_template(ruled, F.col("_ruled") == "block")
-    labels = [F.count("_ruled").alias("labelled"), F.count_if(F.col("_ruled") == "block").alias("blocked")]
-    own = judged.groupBy("host", "template").agg(*labels)
-    merged = saved(
-        own.groupBy("host").applyInPandas(merge_similar, "host string, template string, labelled long, blocked long"),
-        "templates",
+    evidence = ruled.select("host", "path", (F.col("_ruled") == "block").alias("blocked"))
+    if labels is not None:
+        evidence = evidence.union(with_host_and_path(labels.select("url", "blocked")).select("host", "path", "blocked"))
+    addresses = saved(path_templates(evidence), "templates")
+    sums = [F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked")]
+    own = addresses.groupBy("host", "template").agg(*sums).where("labelled > 0")
+    pair = ["host", "labelled", "blocked"]
+    pooled = (
+        own.groupBy(*pair)
+        .agg(F.count("*").alias("templates"))
+        .groupBy("host")
+        .applyInPandas(merge_similar, "host string, labelled long, blocked long, templates long, share double")
+    )
+    shares = own.join(pooled, pair).select("host", "template", "share")
+    purity = addresses.join(shares, ["host", "template"], "left").select(
+        "host", "path", "template", F.coalesce("share", F.lit(PRIOR)).alias("purity")
     )
-    share = (F.col("blocked") + PRIOR_WEIGHT * PRIOR) / (F.col("labelled") + PRIOR_WEIGHT)
-    purity = merged.select("host", "template", share.alias("purity"))
     verdict = F.coalesce("_ruled", F.when(F.col("purity") > 0.5, "block").otherwise("allow"))
-    return judged.join(purity, ["host", "template"], "left").select(
+    return ruled.join(purity, ["host", "path"], "left").select(
         "page_id", "host", "path", "rule", verdict.alias("verdict"), "template", "purity"
     )

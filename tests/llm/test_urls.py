@@ -1,8 +1,9 @@
 """Rules, templates and verdicts for web addresses."""
 
 import pandas as pd
+import pytest
 
-from taxilens.llm.urls import judge_urls, merge_similar, with_template
+from taxilens.llm.urls import judge_urls, merge_similar, path_templates
 
 
 def test_rules_and_parts(spark):
@@ -58,13 +59,50 @@ def test_labels_of_other_hosts_do_not_count(spark):
     assert all(r.verdict == ("allow" if r.page_id % 2 else "block") for r in found)
 
 
+def test_given_labels_change_verdicts_on_their_own_host(spark):
+    rows = [(i, f"http://{'ab'[i % 2]}.org/{'bad' if i % 3 else 'good'}/{i}") for i in range(300)]
+    labels = [(f"http://a.org/{'bad' if i % 3 else 'good'}/x{i}", bool(i % 3)) for i in range(30)] + [("http://b.org/bad/1", None)]
+    found = judge_urls(
+        spark.createDataFrame(rows, "page_id long, url string"), [], spark.createDataFrame(labels, "url string, blocked boolean")
+    ).collect()
+    assert len(found) == 300
+    assert all(r.verdict == ("block" if r.host == "a.org" and r.page_id % 3 else "allow") for r in found)
+
+
+def test_ids_above_each_other_become_wildcards(spark):
+    paths = [f"/user/{i}/{part}/{7 * i + j}" for i in range(100) for part in ("photos", "posts") for j in range(2)]
+    pages = spark.createDataFrame([("h", p, None) for p in paths], "host string, path string, blocked boolean")
+    found = path_templates(pages).collect()
+    assert len(found) == len(set(paths))
+    assert {r.template.rsplit("/", 1)[0] for r in found} == {"/user/*/photos", "/user/*/posts"}
+
+
+@pytest.mark.parametrize("depth", [1, 400])
+def test_work_does_not_grow_with_depth(spark, depth):
+    """Copies of a long address, as crawler traps give them, and two that part at their end."""
+    trap = "/a" * depth
+    pages = [("h", trap, None), ("h", trap, True), ("g", trap + "/x", None), ("g", trap + "/y", None)]
+    tracker = spark.sparkContext.statusTracker()
+    group = f"depth-{depth}"
+    spark.sparkContext.setJobGroup(group, group)
+    found = path_templates(spark.createDataFrame(pages, "host string, path string, blocked boolean")).collect()
+    jobs = len(tracker.getJobIdsForGroup(group))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    templates = {(r.host, r.template, r.labelled, r.blocked) for r in found}
+    alone = "/*" if depth == 1 else "/a/**"
+    assert templates == {("h", alone, 1, 1), ("g", trap + "/*", 0, 0)} and len(found) == 3
+    assert 0 < jobs < 40
+
+
 def test_depth_and_empty_table(spark):
-    pages = spark.createDataFrame([("h", "/a/b/c/d/e"), ("h", "/a/b/c/d/f"), ("h", "/")], "host string, path string")
-    assert sorted(r.template for r in with_template(pages).collect()) == ["", "/a/b/c/d/*", "/a/b/c/d/*"]
+    pages = [("h", "/a/b/c/d/e", None), ("h", "/a/b/c/d/f", None), ("h", "/", None)]
+    found = path_templates(spark.createDataFrame(pages, "host string, path string, blocked boolean")).collect()
+    assert sorted(r.template for r in found) == ["", "/a/b/c/d/*", "/a/b/c/d/*"]
     assert judge_urls(spark.createDataFrame([], "page_id long, url string")).count() == 0
 
 
 def test_similar_templates_share_their_labels():
-    frame = pd.DataFrame({"host": "h", "template": list("abcd"), "labelled": [50, 60, 40, 0], "blocked": [2, 3, 39, 0]})
-    merged = merge_similar(frame).set_index("template")
-    assert merged.labelled.tolist() == [110, 110, 40, 0] and merged.blocked.tolist() == [5, 5, 39, 0]
+    frame = pd.DataFrame({"host": "h", "labelled": [50, 60, 40], "blocked": [2, 3, 39], "templates": [1, 2, 1]})
+    merged = merge_similar(frame).set_index("labelled").share
+    assert merged[50] == merged[60] == (2 + 2 * 3 + 2) / (50 + 2 * 60 + 4)
+    assert merged[40] == (39 + 2) / (40 + 4)
