@@ -3,7 +3,9 @@
 Words that occur once in the template and once in a stretch of text are
 anchors; the longest increasing run of anchors is kept, and the gaps between
 them are aligned in the same way.  The share of the template's words that the
-alignment covers says how much of the notice is there.
+alignment covers says how much of the notice is there.  Headings are aligned
+too, but count only where they fill their lines.  SPDX tags name their
+licences outright.
 """
 
 from __future__ import annotations
@@ -32,6 +34,24 @@ NOTICES = {
     "GPL-3.0": ("This work is licensed under the GNU General Public License, version 3.",),
     "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",),
 }
+#: Titles that stand alone above a licence's text or in a list of licences.
+HEADINGS = {
+    "MIT": ("MIT License", "The MIT License", "The MIT License (MIT)"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "BSD 2-Clause \"Simplified\" License"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "BSD 3-Clause \"New\" or \"Revised\" License"),
+    "ISC": ("ISC License",),
+    "Apache-2.0": ("Apache License 2.0", "Apache License Version 2.0", "Apache License Version 2.0, January 2004"),
+    "MPL-2.0": ("Mozilla Public License 2.0", "Mozilla Public License Version 2.0"),
+    "GPL-2.0": ("GNU General Public License Version 2", "GNU General Public License Version 2, June 1991"),
+    "GPL-3.0": ("GNU General Public License Version 3", "GNU General Public License Version 3, 29 June 2007"),
+    "LGPL-3.0": ("GNU Lesser General Public License Version 3", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    "AGPL-3.0": ("GNU Affero General Public License Version 3", "GNU Affero General Public License Version 3, 19 November 2007"),
+}
+#: An SPDX tag with its licence expression, and one licence in it.
+TAG = re.compile(r"SPDX-License-Identifier:[ \t]*([\w.+()-]+(?:[ \t]+(?:OR|AND|WITH)[ \t]+[\w.+()-]+)*)")
+TAGGED = re.compile(r"(WITH[ \t]+)?\b(?!(?:OR|AND|WITH)\b)(\w[\w.-]*\w)")
+#: Endings that say which later versions may be chosen.
+TAGGED_AS = re.compile(r"-(?:only|or-later)$")
 #: All wordings that are searched for: one-line notices, full texts and file headers.
 WORDINGS = {name: NOTICES.get(name, ()) + TEXTS.get(name, ()) for name in {**NOTICES, **TEXTS}}
 #: Words that tell a licence from those with alike wordings; a notice is only found with all that its template has.
@@ -53,15 +73,16 @@ class Template(NamedTuple):
     words: list[str]
     places: dict[str, int]
     naming: frozenset[str]
+    heading: bool
 
 
-def templates_of(notices: Mapping[str, tuple[str, ...]]) -> list[Template]:
-    """The wordings of all licences, ready to be searched for."""
+def templates_of(notices: Mapping[str, tuple[str, ...]], heading: bool = False) -> list[Template]:
+    """The wordings of all licences, ready to be searched for; headings count only on lines of their own."""
     found = []
     for name, wordings in notices.items():
         for words in (words_of(w)[0] for w in wordings):
             counts = Counter(words)
-            found.append(Template(name, words, {w: j for j, w in enumerate(words) if counts[w] == 1}, NAMING & set(words)))
+            found.append(Template(name, words, {w: j for j, w in enumerate(words) if counts[w] == 1}, NAMING & set(words), heading))
     return found
 
 
@@ -117,17 +138,23 @@ def find_notices(text: str | None, templates: Sequence[Template], least: float)
 
     A stretch of text is aligned wherever enough of a template's words stand
     in about its order.  Of overlapping finds the one that covers most words
-    stays.
+    stays.  Each licence of an SPDX tag is a find of its own.
     """
     if not text:
         return []
+    tags = [
+        (TAGGED_AS.sub("", one[2]), tag.start(1) + one.start(2), tag.start(1) + one.end(2), 1.0)
+        for tag in TAG.finditer(text)
+        for one in TAGGED.finditer(tag[1])
+        if not one[1]
+    ]
     present = {_plain(w) for w in set(WORD.findall(text))}
     possible = [t for t in templates if _may_hold(present, t, least)]
     if not possible:
-        return []
+        return tags
     words, spans = words_of(text)
     found = []
-    for name, template, places, naming in possible:
+    for name, template, places, naming, heading in possible:
         starts = np.sort([i - places[w] for i, w in enumerate(words) if w in places])  # where the notice would begin
         slack = max(2, int(len(template) * (1 - least)))
         enough = max(1, int(np.ceil(least * len(places) / 2)))
@@ -141,22 +168,34 @@ def find_notices(text: str | None, templates: Sequence[Template], least: float)
             if pairs and pairs[0][0] != pairs[0][1]:  # the notice begins elsewhere, so a part may have been cut off
                 first = max(0, first + pairs[0][0] - pairs[0][1])
                 pairs = align(words[first : first + len(template) + slack], template)
-            if len(pairs) >= least * len(template) and _names_it(words[first:], pairs, naming):
+            if len(pairs) >= least * len(template) and _names_it(words, first, pairs, naming):
                 a, b = first + pairs[0][0], first + pairs[-1][0]
+                if heading and not _fills_lines(text, spans, a, b):
+                    continue
                 found.append((len(pairs), name, spans[a][0], spans[b][1], len(pairs) / len(template)))
                 done = b
-    kept: list[tuple[str, int, int, float]] = []
+    kept = [(start, end, name, 1.0) for name, start, end, _ in tags]
     for _, name, start, end, share in sorted(found, key=lambda f: (-f[0], -f[4], f[2])):
-        if all(end <= s or start >= e for _, s, e, _ in kept):
-            kept.append((name, start, end, share))
-    return sorted(kept, key=lambda f: f[1])
+        at = bisect_left(kept, (start,))  # kept finds do not overlap, so only the neighbours can be in the way
+        if (at == 0 or kept[at - 1][1] <= start) and (at == len(kept) or kept[at][0] >= end):
+            kept.insert(at, (start, end, name, share))
+    return [(name, start, end, share) for start, end, name, share in kept]
+
 
+def _fills_lines(text: str, spans: list[tuple[int, int]], a: int, b: int) -> bool:
+    """Whether line breaks part the words from number ``a`` to ``b`` from those around them."""
+    before = a == 0 or "\n" in text[spans[a - 1][1] : spans[a][0]]
+    return before and (b + 1 == len(spans) or "\n" in text[spans[b][1] : spans[b + 1][0]])
 
-def _names_it(words: list[str], pairs: list[tuple[int, int]], naming: frozenset[str]) -> bool:
-    """Whether all naming words are aligned, and no word between the aligned ones makes it another licence."""
-    aligned = {i for i, _ in pairs}
+
+def _names_it(words: list[str], first: int, pairs: list[tuple[int, int]], naming: frozenset[str]) -> bool:
+    """Whether all naming words are aligned, and no word between the aligned ones makes it another licence.
+
+    ``pairs`` count the words of the text from ``first``.
+    """
+    aligned = {first + i for i, _ in pairs}
     names = {i for i in aligned if words[i] in naming}
-    between = (i for i in range(pairs[0][0], pairs[-1][0]) if i not in aligned and words[i] in QUALIFIERS)
+    between = (i for i in range(first + pairs[0][0], first + pairs[-1][0]) if i not in aligned and words[i] in QUALIFIERS)
     return {words[i] for i in names} == naming and not any(i - 1 in names or i + 1 in names for i in between)
 
 
@@ -166,14 +205,14 @@ def _may_hold(present: set[str], template: Template, least: float) -> bool:
 
 
 def license_notices(docs: DataFrame, notices: Mapping[str, tuple[str, ...]] = WORDINGS, least: float = 0.8) -> DataFrame:
-    """All licence notices of all documents.
+    """All licence notices, headings and SPDX tags of all documents.
 
     ``docs`` has ``doc_id`` and ``text``.  Returns one row for each notice that
     covers at least ``least`` of a template's words, its naming words among them: ``doc_id``, ``license``,
     ``start`` and ``end`` (in characters, end exclusive) and ``coverage``.
     Documents without a notice, and null texts, give no row.
     """
-    templates = templates_of(notices)
+    templates = templates_of(notices) + templates_of(HEADINGS, heading=True)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

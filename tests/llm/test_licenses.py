@@ -1,8 +1,10 @@
 """Licence notices placed in made-up texts."""
 
 import random
+import time
+from functools import cache
 
-from taxilens.llm.licenses import NAMING, NOTICES, WORDINGS, align, find_notices, license_notices, templates_of
+from taxilens.llm.licenses import HEADINGS, NAMING, NOTICES, WORDINGS, align, find_notices, license_notices, templates_of
 
 
 def test_alignment_is_increasing_and_matches():
@@ -70,3 +72,49 @@ def test_notices_need_the_words_that_name_the_licence():
         templates = templates_of(notices)
         for text, names in cases.items():
             assert [f[0] for f in find_notices(text, templates, 0.8)] == [n for n in names if n in notices], text
+
+
+def test_tags_and_headings_are_found():
+    templates = templates_of(WORDINGS) + templates_of(HEADINGS, heading=True)
+    cases = {
+        "// SPDX-License-Identifier: MIT\nint main;": ["MIT"],
+        "# SPDX-License-Identifier: (MIT OR Apache-2.0)\n": ["MIT", "Apache-2.0"],
+        "SPDX-License-Identifier: GPL-2.0-or-later WITH Classpath-exception-2.0": ["GPL-2.0"],
+        "SPDX-License-Identifier: ": [],
+        "MIT License\n\nCopyright (c) 2020": ["MIT"],
+        "# BSD 3-Clause license #": ["BSD-3-Clause"],
+        "  Apache License\n  Version 2.0, January 2004\n": ["Apache-2.0"],
+        "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007": ["GPL-3.0"],
+        "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007": ["LGPL-3.0"],
+        "She asked what the MIT License says.": [],
+    }
+    for text, names in cases.items():
+        found = find_notices(text, templates, 0.8)
+        assert [f[0] for f in found] == names, text
+        assert all(text[start:end].strip() for _, start, end, _ in found)
+
+
+def test_time_grows_with_the_notices():
+    templates = templates_of(WORDINGS) + templates_of(HEADINGS, heading=True)
+    seconds = []
+    for count in (4_000, 16_000):
+        text = "Released under the MIT License. Some words between them. " * count
+        start = time.process_time()
+        assert len(find_notices(text, templates, 0.8)) == count
+        seconds.append(time.process_time() - start)
+    assert seconds[1] < 8 * seconds[0]
+
+
+def test_alignment_finds_whole_templates_like_a_longest_common_subsequence():
+    """Where no word repeats, patience alignment covers as much as any alignment can."""
+    rng = random.Random(4)
+    for _ in range(200):
+        a, b = (rng.sample("abcdefghijklmnop", rng.randrange(1, 12)) for _ in range(2))
+
+        @cache
+        def longest(i, j, a=a, b=b):
+            if i == len(a) or j == len(b):
+                return 0
+            return max(longest(i + 1, j), longest(i, j + 1), (a[i] == b[j]) + longest(i + 1, j + 1))
+
+        assert len(align(a, b)) == longest(0, 0)
