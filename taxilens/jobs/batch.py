@@ -34,6 +34,11 @@ def hourly_pickup_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
     return coordinates.hourly_pickup_centroid(_geo(spark, data_dir))
 
 
+def latest_dropoff_near_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When a taxi last became free near each pickup."""
+    return coordinates.latest_dropoff_near_pickup(_geo(spark, data_dir))
+
+
 def hourly_pickup_centroid_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return coordinates.hourly_pickup_centroid_by_day(_geo(spark, data_dir))
 

@@ -20,8 +20,9 @@ from taxilens.functions.text import (
     lenient_time,
     strict_time,
 )
-from taxilens.functions.time import hour_start
+from taxilens.functions.time import duration_minutes, hour_start
 from taxilens.operators.aggregates import mean_by, sort_by_key, sum_count_mean_by, top_row_per_group
+from taxilens.operators.asof import latest_before
 from taxilens.operators.filters import drop_header_lines as _drop_header
 from taxilens.operators.columns import (
     cast_columns,
@@ -224,6 +225,24 @@ def pickup_grid_density(trips: DataFrame, cells_per_degree: int = 100) -> DataFr
     return cells.groupBy("cell_lat", "cell_lon").agg(F.count(F.lit(1)).alias("trips"))
 
 
+def latest_dropoff_near_pickup(trips: DataFrame, cells_per_degree: int = 100) -> DataFrame:
+    """For each pickup at a real position, when a taxi last became free in its grid cell, and how long before.
+
+    One row for each trip, repeated trips included.  Only trips that end after
+    their start free a taxi; a drop-off in the pickup's own second is too late.
+    Without an earlier drop-off in the cell, the last two columns are NULL.
+    """
+    cell = lambda at, name: F.floor(F.col(at) * cells_per_degree).cast("int").alias(name)
+    pickups = trips.where(on_earth(F.col(PU_LAT), F.col(PU_LON))).select(
+        "VendorID", PICKUP, cell(PU_LAT, "cell_lat"), cell(PU_LON, "cell_lon")
+    )
+    freed = trips.where(on_earth(F.col(DO_LAT), F.col(DO_LON)) & (F.col(DROPOFF) > F.col(PICKUP))).select(
+        F.col(DROPOFF).alias("latest_dropoff"), cell(DO_LAT, "cell_lat"), cell(DO_LON, "cell_lon")
+    )
+    found = latest_before(pickups, freed, ["cell_lat", "cell_lon"], PICKUP, "latest_dropoff")
+    return found.withColumn("minutes_before", duration_minutes(F.col("latest_dropoff"), F.col(PICKUP)))
+
+
 def speed_outliers_by_vendor(trips: DataFrame, max_kmh: float = 120.0) -> DataFrame:
     """Per vendor, trips checked and those faster than ``max_kmh`` in a straight line."""
     real = trips.where(on_earth(F.col(PU_LAT), F.col(PU_LON)) & on_earth(F.col(DO_LAT), F.col(DO_LON)))
@@ -465,6 +484,22 @@ FROM geo_trips WHERE {_sql_on_earth('pickup_latitude', 'pickup_longitude')}
 GROUP BY 1, 2
 """
 
+LATEST_DROPOFF_NEAR_PICKUP_SQL = f"""
+WITH pickups AS (
+  SELECT VendorID, tpep_pickup_datetime, CAST(floor(pickup_latitude * 100) AS INTEGER) AS cell_lat,
+         CAST(floor(pickup_longitude * 100) AS INTEGER) AS cell_lon
+  FROM geo_trips WHERE {_sql_on_earth('pickup_latitude', 'pickup_longitude')}
+), freed AS (
+  SELECT DISTINCT CAST(floor(dropoff_latitude * 100) AS INTEGER) AS cell_lat,
+         CAST(floor(dropoff_longitude * 100) AS INTEGER) AS cell_lon, tpep_dropoff_datetime AS latest_dropoff
+  FROM geo_trips
+  WHERE {_sql_on_earth('dropoff_latitude', 'dropoff_longitude')} AND tpep_dropoff_datetime > tpep_pickup_datetime
+)
+SELECT p.*, f.latest_dropoff, {_sql_minutes('f.latest_dropoff', 'p.tpep_pickup_datetime')} AS minutes_before
+FROM pickups p ASOF LEFT JOIN freed f
+  ON p.cell_lat = f.cell_lat AND p.cell_lon = f.cell_lon AND p.tpep_pickup_datetime > f.latest_dropoff
+"""
+
 SPEED_OUTLIERS_BY_VENDOR_SQL = f"""
 WITH m AS (
   SELECT VendorID,

@@ -31,6 +31,7 @@ from taxilens.operators.lookups import (
     lookup_join_text_key,
     semi_join_known,
 )
+from taxilens.operators.paths import cheapest_paths
 from taxilens.schemas import REVENUE_SUMS
 from taxilens.sources.tables import sql_over_tables
 
@@ -305,6 +306,23 @@ def zone_pair_travel_stats(trips: DataFrame, year: int = 2024, max_hours: int =
     )
 
 
+def fastest_zone_routes(trips: DataFrame, zones: DataFrame, year: int = 2024, change_seconds: int = 300) -> DataFrame:
+    """The fastest way by taxi from each zone to each other one, changing taxis where that is quicker.
+
+    A ride takes the mean time of the trips between its two zones, in whole
+    seconds; each change of taxi adds ``change_seconds``.  ``direct_seconds``
+    is NULL where no trip goes straight.  Trips with a zone id outside the
+    lookup are left out, as nobody can tell where to change.
+    """
+    stats = semi_join_known(zone_pair_travel_stats(trips, year), zones, PU, ZONE_ID)
+    seconds = F.round(F.col("avg_duration_min") * 60).cast("long")
+    rides = semi_join_known(stats, zones, DO, ZONE_ID).select(F.col(PU).alias("src"), F.col(DO).alias("dst"), seconds.alias("cost"))
+    direct = rides.withColumnRenamed("cost", "direct_seconds")
+    return cheapest_paths(rides, change_seconds).join(direct, ["src", "dst"], "left").select(
+        F.col("src").alias(PU), F.col("dst").alias(DO), "direct_seconds", F.col("cost").alias("fastest_seconds"), F.col("legs").alias("rides")
+    )
+
+
 def busiest_hour_per_pickup_zone(trips: DataFrame) -> DataFrame:
     """For each pickup id, the hour of day with most pickups (ties to the lower hour)."""
     per_hour = count_by(trips.select(PU, F.hour(PICKUP).alias("hour")), [PU, "hour"], "n")

@@ -33,6 +33,7 @@ CASES = {
     "longest_trip_per_vendor_typed": (batch.longest_trip_per_vendor_typed, coordinates.LONGEST_TRIP_PER_VENDOR_TYPED_SQL),
     "longest_trip_per_vendor_nonzero": (batch.longest_trip_per_vendor_nonzero, coordinates.LONGEST_TRIP_PER_VENDOR_NONZERO_SQL),
     "pickup_grid_density": (batch.pickup_grid_density, coordinates.PICKUP_GRID_DENSITY_SQL),
+    "latest_dropoff_near_pickup": (batch.latest_dropoff_near_pickup, coordinates.LATEST_DROPOFF_NEAR_PICKUP_SQL),
     "speed_outliers_by_vendor": (batch.speed_outliers_by_vendor, coordinates.SPEED_OUTLIERS_BY_VENDOR_SQL),
     "top_zone_pairs": (batch.top_zone_pairs, zones.TOP_ZONE_PAIRS_SQL),
     "zone_name_pair_counts": (batch.zone_name_pair_counts, zones.ZONE_NAME_PAIR_COUNTS_SQL),
