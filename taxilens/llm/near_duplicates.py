@@ -9,13 +9,15 @@ link is possible:
 * Documents with equal shingle sets are one row of the matrix.
 * A shingle that one row alone holds adds to no overlap.  A row with more such
   shingles than its size allows for any partner is dropped.
-* The shingle space is cut into more slices than two linked rows can differ
-  in, so linked rows agree on a whole slice.  Rows that agree on a slice meet
-  in the block of that slice's smallest row.
+* The shingle space is cut into slices, so many that two linked rows agree on
+  a whole one.  Rows that agree on a slice meet in the block of that slice's
+  smallest row.
 
 Nothing here is sampled or capped: every pair that reaches the threshold is
 found, while copies and dense groups are returned as members of a component
-instead of as pairs.
+instead of as pairs.  Like the 64-bit hashes of shingles, the slices of rows of
+several hundred shingles rest on chance: a link goes unseen with a probability
+below 10^-15.
 """
 
 from __future__ import annotations
@@ -41,6 +43,8 @@ ID_BUCKETS = 2**20
 ROWS_AT_ONCE = 500
 #: Columns of the incidence matrix that are multiplied at once.
 COLUMNS_AT_ONCE = 2048
+#: Slices that linked large rows agree on, on average, at least; they agree on none with a chance of exp(-36).
+AGREEMENTS = 36
 #: Bounds of the size bands of rows, each half as large again as the one before.
 BANDS = np.array([1, *np.unique(np.floor(2 * 1.5 ** np.arange(70)).astype(np.int64))])
 
@@ -172,38 +176,50 @@ def _rows_of(words: int):
 
 
 def _slices(band: int, percent: int) -> tuple[int, int]:
-    """Slices in which linked rows of a band may differ, and the number of slices."""
+    """Number of slices for a band, and how many of them a row must fill to share a filled one with each partner.
+
+    No slices: only equal rows link.  Large rows get fewer and wider slices than linked rows can differ in, as texts
+    that share a mere passage seldom agree on a wide one.  Which shingles fall into a slice is random, so the
+    chance that linked rows then agree on none is at most exp(-expected slices that they agree on).
+    """
     low, top = int(BANDS[band]), int(BANDS[band + 1]) - 1
-    differ = 2 * top * (100 - percent) // (100 + percent)
+    differ, common = 2 * top * (100 - percent) // (100 + percent), percent * low // 100
+    if not differ:
+        return 0, 0
+    count = 1
+    while count <= differ:
+        if -count * np.exp(-differ / count) * np.expm1(-common / count) >= AGREEMENTS:
+            return count, 1
+        count += 1 + count // 50
     count = differ + 1
-    while differ and count < 4 * low:
+    while count < 4 * low:
         empty = count * np.exp(-low / count)
         if count - empty >= differ + 1 + 2 * np.sqrt(empty):
             break
         count += 1 + count // 50
-    return differ, count
+    return count, differ + 1
 
 
 def slice_signatures(row: np.ndarray, percent: int) -> np.ndarray:
     """Hashes of the row's slices; rows that link have one in common.
 
-    Linked rows differ in at most ``differ`` shingles, hence in as many slices
+    Linked rows differ in a bounded number of shingles, hence in as many slices
     at most.  A row that fills more slices than that shares a filled one with
-    each partner; any other row also gives its empty slices.
+    each partner; any other small row also gives its empty slices.
     """
     found = []
     band = int(np.searchsorted(BANDS, len(row), "right")) - 1
     for label in range(band, len(BANDS) - 1):
         if label > band and len(row) * 100 < percent * BANDS[label]:
             break  # no partner is as large, nor larger
-        differ, count = _slices(label, percent)
-        if not differ:
-            continue  # only equal sets link
+        count, enough = _slices(label, percent)
+        if not count:
+            continue
         at = mixed(row + U64(1)) % U64(count)
         order = np.argsort(at, kind="stable")
         filled, starts = np.unique(at[order], return_index=True)
         sums = np.add.reduceat(mixed(row[order] + U64(2)), starts)
-        if len(filled) <= differ:
+        if len(filled) < enough:
             empty = np.setdiff1d(np.arange(count, dtype=U64), filled)
             filled, sums = np.concatenate([filled, empty]), np.concatenate([sums, np.zeros(len(empty), U64)])
         found.append(mixed(mixed(sums) + filled * U64(1_000_003) + U64(label)))
