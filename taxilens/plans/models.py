@@ -27,6 +27,9 @@ from taxilens.operators.lookups import lookup_join, semi_join_known
 PU, DO, ZONE_ID = "PULocationID", "DOLocationID", "LocationID"
 PICKUP, DROPOFF = "tpep_pickup_datetime", "tpep_dropoff_datetime"
 
+# Boosting keeps its rows in memory at about 0.5 KB each and reads them 200 times.
+ROWS_PER_TASK = 500_000
+
 
 def zone_flow_pagerank(trips: DataFrame, zones: DataFrame, damping: float = 0.85) -> DataFrame:
     """PageRank of every zone in the graph of trips between known zones.
@@ -109,6 +112,20 @@ def _time_features(ts: Column) -> dict[str, Column]:
     }
 
 
+def _even_partitions(data: DataFrame, rows: int) -> DataFrame:
+    """``data`` in partitions of at most about ``ROWS_PER_TASK`` rows, as many for each core.
+
+    Boosting pairs rows by their position, so a partition that is computed
+    again must have the same order: rows are sorted, by hash as any other order
+    would bring equal values together.
+    """
+    if rows <= ROWS_PER_TASK:
+        return data
+    cores = data.sparkSession.sparkContext.defaultParallelism
+    rounds = math.ceil(rows / ROWS_PER_TASK / cores)
+    return data.repartition(rounds * cores).sortWithinPartitions(F.xxhash64(*data.columns), *data.columns)
+
+
 def _fit_and_score(
     data: DataFrame, label: str, features: list[str], train_months: tuple[int, int], max_iter: int
 ) -> Regression:
@@ -121,9 +138,9 @@ def _fit_and_score(
     gbt = GBTRegressor(
         labelCol=label, featuresCol="features", maxIter=max_iter, maxDepth=5, maxBins=64, seed=11
     )
-    model = Pipeline(stages=[assembler, gbt]).fit(train)
     # Two numbers about the training rows: their count and mean label.
     train_rows, mean_label = train.agg(F.count(F.lit(1)), F.avg(label)).first()
+    model = Pipeline(stages=[assembler, gbt]).fit(_even_partitions(train.select(*features, label), train_rows))
     scored = model.transform(test)
     scores = scored.agg(
         F.lit(train_rows).cast("bigint").alias("train_rows"),

@@ -6,6 +6,7 @@ import shutil
 import time
 
 import pytest
+from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
 from taxilens.functions.text import int_from_text, lenient_time, strict_time
@@ -97,6 +98,21 @@ def test_saved_models_score_new_trips(spark, tiny_dir, tmp_path):
         assert scored.where("prediction IS NOT NULL").count() == trips.count()
 
 
+def test_models_learn_from_bounded_partitions(spark, tiny_dir, monkeypatch):
+    sizes = []
+
+    class Recorded(Pipeline):
+        def fit(self, dataset):
+            sizes.extend(r["count"] for r in dataset.groupBy(F.spark_partition_id()).count().collect())
+            return super().fit(dataset)
+
+    monkeypatch.setattr(models, "Pipeline", Recorded)
+    monkeypatch.setattr(models, "ROWS_PER_TASK", 50, raising=False)
+    trips, zones = read_table(spark, tiny_dir, "zone_trips").coalesce(1), read_table(spark, tiny_dir, "zones")
+    found = models.trip_duration_model(trips, zones, max_iter=1).scores.first()
+    assert sum(sizes) == found["train_rows"] > 500 and max(sizes) <= 50
+
+
 def test_text_parses_to_its_very_end(spark):
     made_up = [("5\n", "2015-01-02 03:04:05\n"), ("5", "2015-01-02 03:04:05")]
     df = spark.createDataFrame(made_up, "n string, t string")
