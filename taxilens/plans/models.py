@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -140,7 +141,13 @@ def _fit_and_score(
     )
     # Two numbers about the training rows: their count and mean label.
     train_rows, mean_label = train.agg(F.count(F.lit(1)), F.avg(label)).first()
-    model = Pipeline(stages=[assembler, gbt]).fit(_even_partitions(train.select(*features, label), train_rows))
+    # Boosting reads the feature vectors several times before it keeps its own copy in memory.
+    dealt = _even_partitions(train.select(*features, label), train_rows)
+    prepared = assembler.transform(dealt).select("features", label).persist(StorageLevel.DISK_ONLY)
+    try:
+        model = PipelineModel([assembler, *Pipeline(stages=[gbt]).fit(prepared).stages])
+    finally:
+        prepared.unpersist()
     scored = model.transform(test)
     scores = scored.agg(
         F.lit(train_rows).cast("bigint").alias("train_rows"),

@@ -113,6 +113,20 @@ def test_models_learn_from_bounded_partitions(spark, tiny_dir, monkeypatch):
     assert sum(sizes) == found["train_rows"] > 500 and max(sizes) <= 50
 
 
+def test_models_prepare_their_training_rows_once(spark, tiny_dir, monkeypatch):
+    seen = []
+
+    class Recorded(Pipeline):
+        def fit(self, dataset):
+            seen.append((dataset, dataset.storageLevel.useDisk))
+            return super().fit(dataset)
+
+    monkeypatch.setattr(models, "Pipeline", Recorded)
+    models.tip_amount_model(read_table(spark, tiny_dir, "zone_trips"), read_table(spark, tiny_dir, "zones"), max_iter=1)
+    ((dataset, stored),) = seen
+    assert stored and not dataset.storageLevel.useDisk  # kept for the training only
+
+
 def test_text_parses_to_its_very_end(spark):
     made_up = [("5\n", "2015-01-02 03:04:05\n"), ("5", "2015-01-02 03:04:05")]
     df = spark.createDataFrame(made_up, "n string, t string")
