@@ -14,13 +14,13 @@ from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxilens.functions.geo import on_earth
 from taxilens.functions.time import duration_minutes, hour_start, in_year, iso_weekday
 from taxilens.operators.aggregates import count_by
+from taxilens.operators.boosting import BoostedTrees
 from taxilens.operators.calendar import fill_slots
 from taxilens.operators.graph import pagerank
 from taxilens.operators.lookups import lookup_join, semi_join_known
@@ -28,8 +28,8 @@ from taxilens.operators.lookups import lookup_join, semi_join_known
 PU, DO, ZONE_ID = "PULocationID", "DOLocationID", "LocationID"
 PICKUP, DROPOFF = "tpep_pickup_datetime", "tpep_dropoff_datetime"
 
-# Boosting keeps its rows in memory at about 0.5 KB each and reads them 200 times.
-ROWS_PER_TASK = 500_000
+# Boosting reads all its rows 200 times, at about 30 bytes each; starting a task takes as long as a million of them.
+ROWS_PER_TASK = 2_000_000
 
 
 def zone_flow_pagerank(trips: DataFrame, zones: DataFrame, damping: float = 0.85) -> DataFrame:
@@ -114,17 +114,12 @@ def _time_features(ts: Column) -> dict[str, Column]:
 
 
 def _even_partitions(data: DataFrame, rows: int) -> DataFrame:
-    """``data`` in partitions of at most about ``ROWS_PER_TASK`` rows, as many for each core.
-
-    Boosting pairs rows by their position, so a partition that is computed
-    again must have the same order: rows are sorted, by hash as any other order
-    would bring equal values together.
-    """
-    if rows <= ROWS_PER_TASK:
+    """``data`` in partitions of at most about ``ROWS_PER_TASK`` rows, as many for each core; small data as it is."""
+    if 10 * rows <= ROWS_PER_TASK:
         return data
     cores = data.sparkSession.sparkContext.defaultParallelism
     rounds = math.ceil(rows / ROWS_PER_TASK / cores)
-    return data.repartition(rounds * cores).sortWithinPartitions(F.xxhash64(*data.columns), *data.columns)
+    return data.repartition(rounds * cores)
 
 
 def _fit_and_score(
@@ -135,17 +130,12 @@ def _fit_and_score(
     month = F.month(PICKUP)
     train = data.where(month.between(*train_months))
     test = data.where(~month.between(*train_months))
-    assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
-    gbt = GBTRegressor(
-        labelCol=label, featuresCol="features", maxIter=max_iter, maxDepth=5, maxBins=64, seed=11
-    )
     # Two numbers about the training rows: their count and mean label.
     train_rows, mean_label = train.agg(F.count(F.lit(1)), F.avg(label)).first()
-    # Boosting reads the feature vectors several times before it keeps its own copy in memory.
-    dealt = _even_partitions(train.select(*features, label), train_rows)
-    prepared = assembler.transform(dealt).select("features", label).persist(StorageLevel.DISK_ONLY)
+    # Boosting reads the features several times before it keeps its own copy in memory.
+    prepared = _even_partitions(train.select(*features, label), train_rows).persist(StorageLevel.DISK_ONLY)
     try:
-        model = PipelineModel([assembler, *Pipeline(stages=[gbt]).fit(prepared).stages])
+        model = Pipeline(stages=[BoostedTrees(features, label, trees=max_iter, depth=5)]).fit(prepared)
     finally:
         prepared.unpersist()
     scored = model.transform(test)
@@ -298,6 +288,7 @@ def predict_tip_and_duration(trips: DataFrame, zones: DataFrame, tip_model: str,
     data, features = tip_features(trips, zones)
     scored = data.na.fill(-1.0, subset=features)
     for path, name in ((tip_model, "predicted_tip"), (duration_model, "predicted_duration_min")):
+        # Models saved by earlier versions leave a column of feature vectors.
         scored = PipelineModel.load(path).transform(scored).withColumnRenamed("prediction", name).drop("features")
     return scored
 
