@@ -84,7 +84,8 @@ def taxi_waiting_time_by_zone(trips: DataFrame, zones: DataFrame, patience: int
     block = F.floor(F.col("second") / BLOCK)
     late = (F.col("arrivals") > 0) & (F.col("second") >= (block + 1) * BLOCK - patience)
     blocks = F.when(late, F.array(block, block + 1)).otherwise(F.array(block))
-    seconds = by_second.withColumn("block", F.explode(blocks))
+    # The join below drops null blocks; said here, both uses of the packed seconds share one plan and one shuffle.
+    seconds = by_second.withColumn("block", F.explode(blocks)).where("block is not null")
 
     in_order = lambda *columns: F.array_sort(F.collect_list(F.struct(*columns)))
     packed = (

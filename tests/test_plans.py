@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from taxilens.jobs import batch
+from taxilens.jobs import batch, models
 
 
 def _plan(df) -> str:
@@ -82,3 +82,9 @@ def test_each_trip_table_is_read_once(spark, tiny_dir, name):
     scanned = re.findall(r"FileScan parquet .*?/([a-z_]+)\.parquet", plan)
     trip_tables = [t for t in scanned if t != "zones"]
     assert len(trip_tables) == len(set(trip_tables)), scanned
+
+
+def test_waiting_times_sort_the_seconds_of_a_zone_once(spark, tiny_dir):
+    plan = _executed_plan(models.taxi_waiting_time_by_zone(spark, tiny_dir))
+    assert plan.count("partial_collect_list(struct(second") == 1
+    assert "ReusedExchange" in plan
