match_refunds_to_trips: match refunds in one narrow shuffle

Symptom: The query wrote and read 296 MB of shuffle data each for 50 MB of trips.
Evidence: Numbering equal records was grouped by trip and sign, counting them by trip alone, so every trip was shuffled twice. The sort hash, the amount and the sign travelled with it.
Fix: Trips are shuffled once by the columns that refund and charge share, and the derived columns are added after that. One sort by time puts refunds before charges and serves both the numbering and the counts.
Effect: at 1 GB of input CPU 440 -> 385 s, shuffle 2.98 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 1615 -> 1291 s, shuffle 17.90 -> 7.57 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 4.25 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 440 -> 377 s, shuffle 2.97 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from taxilens.functions.money import cents
 
 PICKUP, DROPOFF = "tpep_pickup_datetime", "tpep_dropoff_datetime"
-#: Columns in which a refund equals the trip it cancels.
-TRIP = ("VendorID", PICKUP, DROPOFF, "PULocationID", "DOLocationID", "trip_distance")
+#: Columns in which a refund equals the trip it cancels; the times first, as they alone put most trips in order.
+TRIP = (PICKUP, DROPOFF, "PULocationID", "DOLocationID", "trip_distance", "VendorID")
 CANCELLED, OPEN_REFUND, STANDING = "cancelled", "open_refund", "standing"
 
 
@@ -27,18 +27,22 @@ def match_refunds(trips: DataFrame) -> DataFrame:
     matched, the first refund with the first charge and so on.
 
     One shuffle brings the records of a trip together; a trip has a handful of
-    them, however many trips its zone or vendor has.
+    them, however many trips its zone or vendor has.  It carries the columns of
+    ``trips`` alone, as everything derived from them is added after it.
     """
     amount = cents(F.col("total_amount"))
-    trip = [*TRIP, "__amount"]
-    in_line = Window.partitionBy(*trip, "__sign").orderBy(F.xxhash64(*trips.columns))
-    together = Window.partitionBy(*trip)
+    # Without the distance: windows treat 0.0 and -0.0 as one value, so Spark would shuffle once more for a double.
+    near = [c for c in TRIP if c != "trip_distance"]
+    together = Window.partitionBy(*TRIP, "__amount")
+    refunds_first = together.orderBy("__sign", F.xxhash64(*trips.columns))
     placed = (
-        trips.withColumns({"__amount": F.abs(amount), "__sign": F.signum(amount).cast("int")})
-        .withColumn("__place", F.row_number().over(in_line))
+        trips.repartition(*near, F.abs(amount))
+        .withColumns({"__amount": F.abs(amount), "__sign": F.signum(amount).cast("int")})
+        .withColumn("__row", F.row_number().over(refunds_first))
         .withColumns({n: F.count(F.when(F.col("__sign") == s, 1)).over(together) for n, s in (("__charges", 1), ("__refunds", -1))})
     )
-    matched = (F.col("__sign") != 0) & (F.col("__place") <= F.least("__charges", "__refunds"))
+    place = F.when(F.col("__sign") < 0, F.col("__row")).otherwise(F.col("__row") - F.col("__refunds"))
+    matched = (F.col("__sign") != 0) & (place <= F.least("__charges", "__refunds"))
     outcome = F.when(matched, CANCELLED).when(F.col("__sign") < 0, OPEN_REFUND).otherwise(STANDING)
     return placed.withColumn("outcome", outcome).select(*trips.columns, "outcome")
 

@@ -9,6 +9,8 @@ import re
 import pytest
 
 from taxilens.jobs import batch, models
+from taxilens.plans.refunds import match_refunds
+from taxilens.sources.tables import read_table
 
 
 def _plan(df) -> str:
@@ -88,3 +90,9 @@ def test_waiting_times_sort_the_seconds_of_a_zone_once(spark, tiny_dir):
     plan = _executed_plan(models.taxi_waiting_time_by_zone(spark, tiny_dir))
     assert plan.count("partial_collect_list(struct(second") == 1
     assert "ReusedExchange" in plan
+
+
+def test_refunds_are_matched_in_one_shuffle_of_the_trips(spark, tiny_dir):
+    plan = match_refunds(read_table(spark, tiny_dir, "zone_trips"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert "__amount" not in plan[plan.index("Exchange"):]

@@ -42,6 +42,15 @@ def test_each_refund_cancels_one_trip(spark):
     assert report == {1: (4, 5, 3, -17.5), None: (1, 2, 1, -4.1)}
 
 
+def test_of_equal_charges_the_first_by_hash_is_cancelled(spark):
+    rows = [trip(passenger_count=n, trip_distance=d) for n, d in ((1, 0.0), (2, -0.0), (3, 0.0), (3, 0.0), (None, 0.0))]
+    rows += [trip(passenger_count=n, trip_distance=0.0, total_amount=-10.0) for n in (1, None)]
+    trips = spark.createDataFrame(rows, SCHEMA)
+    charges = trips.where("total_amount > 0").orderBy(F.xxhash64(*trips.columns)).limit(2)
+    cancelled = match_refunds(trips).where("outcome = 'cancelled' and total_amount > 0").drop("outcome")
+    assert Counter(map(tuple, cancelled.collect())) == Counter(map(tuple, charges.collect()))
+
+
 def queue(trips, patience):
     """Serve the pickups of every zone one after the other."""
     events = sorted([(t[3], t[1], 0) for t in trips] + [(t[2], t[0], 1) for t in trips])
