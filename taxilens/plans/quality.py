@@ -17,6 +17,8 @@ from taxilens.schemas import TOTAL_PARTS, ZONE_TRIP_COLUMNS
 
 PU, DO, ZONE_ID = "PULocationID", "DOLocationID", "LocationID"
 PICKUP, DROPOFF = "tpep_pickup_datetime", "tpep_dropoff_datetime"
+#: Columns in which nearly every trip differs from the next.
+VARIED = (PICKUP, DROPOFF, PU, DO, "trip_distance", "fare_amount", "tip_amount", "total_amount")
 
 
 def row_copies(trips: DataFrame, columns=ZONE_TRIP_COLUMNS) -> DataFrame:
@@ -26,7 +28,9 @@ def row_copies(trips: DataFrame, columns=ZONE_TRIP_COLUMNS) -> DataFrame:
 
 def dedupe_zone_trips(trips: DataFrame) -> DataFrame:
     """Each distinct row exactly once, all columns unchanged."""
-    return trips.select(*ZONE_TRIP_COLUMNS).dropDuplicates()
+    # Columns that seldom change stand together in the shuffled rows, which then compress better.
+    steady = (c for c in ZONE_TRIP_COLUMNS if c not in VARIED)
+    return row_copies(trips, [*VARIED, *steady]).select(*ZONE_TRIP_COLUMNS)
 
 
 def duplicate_trip_summary(trips: DataFrame) -> DataFrame:

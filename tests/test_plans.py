@@ -9,6 +9,7 @@ import re
 import pytest
 
 from taxilens.jobs import batch, models
+from taxilens.plans.quality import VARIED, dedupe_zone_trips
 from taxilens.plans.refunds import match_refunds
 from taxilens.sources.tables import read_table
 
@@ -96,3 +97,9 @@ def test_refunds_are_matched_in_one_shuffle_of_the_trips(spark, tiny_dir):
     plan = match_refunds(read_table(spark, tiny_dir, "zone_trips"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
     assert "__amount" not in plan[plan.index("Exchange"):]
+
+
+def test_repeated_trips_are_shuffled_with_their_varied_columns_together(spark, tiny_dir):
+    plan = dedupe_zone_trips(read_table(spark, tiny_dir, "zone_trips"))._jdf.queryExecution().executedPlan().toString()
+    shuffled = re.search(r"Exchange hashpartitioning\((.*)\)", plan)[1]
+    assert re.findall(r"([A-Za-z_]+)#", shuffled)[: len(VARIED)] == list(VARIED)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from taxilens.jobs import batch, models, outputs
 from taxilens.plans import waiting
+from taxilens.plans.quality import dedupe_zone_trips
 from taxilens.plans.refunds import match_refunds, refund_report
 from taxilens.schemas import ZONE_TRIP_COLUMNS, ZONE_TRIP_TYPES
 from taxilens.sources.tables import read_table
@@ -51,6 +52,14 @@ def test_of_equal_charges_the_first_by_hash_is_cancelled(spark):
     assert Counter(map(tuple, cancelled.collect())) == Counter(map(tuple, charges.collect()))
 
 
+def test_repeated_trips_with_nulls_and_odd_numbers_count_once(spark):
+    odd = [{}, {"VendorID": None}, {"trip_distance": float("nan")}, {"tip_amount": None, "passenger_count": 1}, {"tip_amount": 1.0}]
+    rows = [trip(**fields) for fields in odd] * 2 + [trip(trip_distance=0.0), trip(trip_distance=-0.0)]
+    found = dedupe_zone_trips(spark.createDataFrame(rows, SCHEMA))
+    assert found.columns == list(ZONE_TRIP_COLUMNS)
+    assert found.count() == len(odd) + 1
+
+
 def queue(trips, patience):
     """Serve the pickups of every zone one after the other."""
     events = sorted([(t[3], t[1], 0) for t in trips] + [(t[2], t[0], 1) for t in trips])
