@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from taxilens.functions.time import in_year
+from taxilens.functions.time import in_year, year_start
 from taxilens.operators.lookups import lookup_join
+from taxilens.plans.quality import dedupe_zone_trips
 from taxilens.schemas import ZONE_TRIP_COLUMNS
 
 PU, DO, ZONE_ID = "PULocationID", "DOLocationID", "LocationID"
@@ -28,9 +29,9 @@ def peak_trips_under_way_by_date(trips: DataFrame, year: int = 2024) -> DataFram
     has 0 at midnight.
     """
     start, end = F.unix_timestamp(PICKUP), F.unix_timestamp(DROPOFF)
+    in_reach = (F.col(DROPOFF) > year_start(year)) & (F.col(PICKUP) < year_start(year + 1))
     spans = (
-        trips.select(*ZONE_TRIP_COLUMNS)
-        .distinct()
+        dedupe_zone_trips(trips.where(in_reach))
         .select(start.alias("start"), end.alias("end"))
         .where((F.col("end") > F.col("start")) & (F.col("end") - F.col("start") <= DAY))
     )
@@ -38,11 +39,17 @@ def peak_trips_under_way_by_date(trips: DataFrame, year: int = 2024) -> DataFram
     days = spans.withColumn("day", F.explode(F.sequence(first, last)))
     begins = F.struct(F.greatest(F.col("start"), F.col("day") * DAY).alias("second"), F.lit(1).alias("change"))
     ends = F.struct(F.col("end").alias("second"), F.lit(-1).alias("change"))
+    day = F.floor(F.col("second") / DAY)
+    # The day follows from the second, so it is added after the shuffles.
+    # Seconds in which as many trips end as begin reach no new peak.
     changes = (
         days.select("day", F.inline(F.array(begins, ends)))
         .where(F.col("second") < (F.col("day") + 1) * DAY)
-        .groupBy("day", "second")
+        .groupBy("second")
         .agg(F.sum("change").alias("change"))
+        .where("change != 0")
+        .repartition(day)
+        .withColumn("day", day)
     )
     so_far = Window.partitionBy("day").orderBy("second").rowsBetween(Window.unboundedPreceding, 0)
     peaks = (

@@ -103,3 +103,10 @@ def test_repeated_trips_are_shuffled_with_their_varied_columns_together(spark, t
     plan = dedupe_zone_trips(read_table(spark, tiny_dir, "zone_trips"))._jdf.queryExecution().executedPlan().toString()
     shuffled = re.search(r"Exchange hashpartitioning\((.*)\)", plan)[1]
     assert re.findall(r"([A-Za-z_]+)#", shuffled)[: len(VARIED)] == list(VARIED)
+
+
+def test_peaks_shuffle_seconds_without_their_day(spark, tiny_dir):
+    plan = batch.peak_trips_under_way_by_date(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Exchange hashpartitioning\(second#\d+L?, \d+\)", plan)
+    assert re.search(r"Exchange hashpartitioning\(FLOOR\(\(cast\(second#", plan)
+    assert not re.search(r"Exchange hashpartitioning\(day#", plan)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from taxilens.jobs import batch, models, outputs
 from taxilens.plans import waiting
+from taxilens.plans.fleet import peak_trips_under_way_by_date
 from taxilens.plans.quality import dedupe_zone_trips
 from taxilens.plans.refunds import match_refunds, refund_report
 from taxilens.schemas import ZONE_TRIP_COLUMNS, ZONE_TRIP_TYPES
@@ -60,6 +61,24 @@ def test_repeated_trips_with_nulls_and_odd_numbers_count_once(spark):
     assert found.count() == len(odd) + 1
 
 
+def test_peaks_at_midnight_at_handovers_and_around_new_year(spark):
+    spans = [
+        ("2023-12-31 23:50:00", "2024-01-01 00:10:00"), ("2023-12-31 23:55:00", "2024-01-01 00:00:00"),
+        ("2024-03-01 10:00:00", "2024-03-01 10:10:00"), ("2024-03-01 10:10:00", "2024-03-01 10:20:00"),
+        ("2024-03-01 10:10:00", "2024-03-01 10:20:00"), ("2024-03-02 08:00:00", "2024-03-02 08:00:00"),
+        ("2024-03-03 09:00:00", "2024-03-04 09:00:00"), ("2024-03-05 09:00:00", "2024-03-06 09:00:01"),
+        ("2024-12-31 23:59:59", "2025-01-01 00:30:00"), ("2025-01-01 00:00:00", "2025-01-01 00:30:00"), ("2024-03-07 09:00:00", None),
+    ]
+    time = lambda text: text and datetime.fromisoformat(text)
+    trips = spark.createDataFrame([trip(tpep_pickup_datetime=time(a), tpep_dropoff_datetime=time(b)) for a, b in spans], SCHEMA)
+    found = peak_trips_under_way_by_date(trips).collect()
+    assert len(found) == 366 and all(r["peak_time"].date() == r["trip_date"] for r in found)
+    assert {str(r["peak_time"]) for r in found if r["peak_trips"]} == {
+        "2024-01-01 00:00:00", "2024-03-01 10:00:00", "2024-03-03 09:00:00", "2024-03-04 00:00:00", "2024-12-31 23:59:59",
+    }
+    assert {r["peak_trips"] for r in found} == {0, 1}
+
+
 def queue(trips, patience):
     """Serve the pickups of every zone one after the other."""
     events = sorted([(t[3], t[1], 0) for t in trips] + [(t[2], t[0], 1) for t in trips])
